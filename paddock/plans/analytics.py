@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, lap_time_ms
+from paddock.plans.current_sql import (CURRENT_LAP_TIMES_SQL, CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL,
+                                       DIMENSIONS_SQL, RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
 
 
 def race_calendar(raw_races: DataFrame) -> DataFrame:
@@ -271,3 +273,146 @@ def approx_distinct_drivers_per_season(results: DataFrame, calendar: DataFrame,
     return (est.join(exact, "race_year", "left")
             .select("race_year", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("drivers"),
                     "starts"))
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in SQL over the raw tables, for checking the plans.
+
+_RESULTS = (RESULTS_BY_DROP_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL)
+
+RACE_WINNERS_SQL = sql_with(*_RESULTS, body="""
+SELECT r.race_id, c.race_year, c.round, c.race_name, r.driver_id, d.driver_name, r.constructor_id, t.team_name
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+LEFT JOIN driver_names d ON r.driver_id = d.driver_id
+LEFT JOIN team_names t ON r.constructor_id = t.constructor_id
+WHERE r.position = 1""")
+
+DRIVER_CAREER_SUMMARY_SQL = sql_with(*_RESULTS, body="""
+SELECT r.driver_id, any_value(d.driver_name) AS driver_name, count(*) AS starts,
+       count(*) FILTER (WHERE r.position = 1) AS wins,
+       count(*) FILTER (WHERE r.position BETWEEN 1 AND 3) AS podiums,
+       count(*) FILTER (WHERE r.grid = 1) AS poles,
+       count(*) FILTER (WHERE r.position IS NULL) AS dnfs,
+       sum(CAST(r.points AS DOUBLE)) AS total_points, min(c.race_year) AS first_year, max(c.race_year) AS last_year
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+LEFT JOIN driver_names d ON r.driver_id = d.driver_id
+WHERE r.driver_id IS NOT NULL GROUP BY r.driver_id""")
+
+TEAM_SEASON_SUMMARY_SQL = sql_with(*_RESULTS, body="""
+SELECT c.race_year, r.constructor_id, any_value(t.team_name) AS team_name, count(*) AS entries,
+       count(*) FILTER (WHERE r.position = 1) AS wins,
+       count(*) FILTER (WHERE r.position BETWEEN 1 AND 3) AS podiums,
+       count(*) FILTER (WHERE r.position IS NULL) AS dnfs,
+       sum(CAST(r.points AS DOUBLE)) AS total_points
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+LEFT JOIN team_names t ON r.constructor_id = t.constructor_id
+WHERE r.constructor_id IS NOT NULL GROUP BY c.race_year, r.constructor_id""")
+
+STANDINGS_PROGRESSION_SQL = sql_with(*_RESULTS, body="""
+SELECT c.race_year, r.race_id, c.race_date, r.driver_id, r.points,
+       sum(coalesce(CAST(r.points AS DOUBLE), 0)) OVER w AS points_to_date,
+       CAST(sum(CASE WHEN r.position = 1 THEN 1 ELSE 0 END) OVER w AS BIGINT) AS wins_to_date
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+WHERE r.driver_id IS NOT NULL
+WINDOW w AS (PARTITION BY c.race_year, r.driver_id ORDER BY c.race_date, r.race_id
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+POSITIONS_GAINED_SQL = sql_with(*_RESULTS, body="""
+SELECT c.race_year, r.driver_id, count(*) AS races, CAST(sum(r.grid - r.position) AS BIGINT) AS total_gained,
+       max(r.grid - r.position) AS best_gain, avg(r.grid - r.position) AS avg_gained
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+WHERE r.driver_id IS NOT NULL AND r.grid > 0 AND r.position IS NOT NULL
+GROUP BY c.race_year, r.driver_id""")
+
+POLE_POSITIONS_SQL = sql_with(CURRENT_QUALIFYING_SQL, DIMENSIONS_SQL, body="""
+SELECT c.race_year, q.driver_id, count(*) AS sessions, count(*) FILTER (WHERE q.position = 1) AS poles,
+       count(*) FILTER (WHERE q.position IN (1, 2)) AS front_rows
+FROM current_qualifying q JOIN calendar c ON q.race_id = c.race_id
+WHERE q.driver_id IS NOT NULL GROUP BY c.race_year, q.driver_id""")
+
+HAT_TRICKS_SQL = sql_with(*_RESULTS, CURRENT_QUALIFYING_SQL, body="""
+SELECT DISTINCT r.race_id, c.race_year, r.driver_id
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+WHERE r.position = 1 AND r.rank = 1 AND EXISTS (
+  SELECT 1 FROM current_qualifying q WHERE q.race_id = r.race_id AND q.driver_id = r.driver_id AND q.position = 1)""")
+
+CIRCUIT_LAP_RECORDS_SQL = sql_with(CURRENT_LAP_TIMES_SQL, DIMENSIONS_SQL, body="""
+SELECT x.circuit_id, ci.name AS circuit_name, x.best_ms, x.race_id, x.driver_id, x.lap FROM (
+  SELECT c.circuit_id, l.milliseconds AS best_ms, l.race_id, l.driver_id, l.lap,
+         row_number() OVER (PARTITION BY c.circuit_id
+                            ORDER BY l.milliseconds, c.race_date, l.race_id, l.driver_id, l.lap) AS rn
+  FROM current_lap_times l JOIN calendar c ON l.race_id = c.race_id
+  WHERE l.milliseconds IS NOT NULL) x
+LEFT JOIN circuits ci ON x.circuit_id = ci.circuitId
+WHERE x.rn = 1""")
+
+NATIONALITY_POINTS_SQL = sql_with(RESULTS_BY_DROP_SQL, DIMENSIONS_SQL, RACE_RESULTS_AFTER_SQL, body="""
+SELECT race_year, driver_nationality, count(DISTINCT driver_name) AS drivers,
+       sum(CAST(points AS DOUBLE)) AS total_points, count(*) FILTER (WHERE position = 1) AS wins
+FROM race_results GROUP BY race_year, driver_nationality""")
+
+DRIVER_SEASON_TEAMS_SQL = sql_with(*_RESULTS, body="""
+SELECT c.race_year, r.driver_id, r.constructor_id, count(*) AS races,
+       min(c.race_date) AS first_race_date, max(c.race_date) AS last_race_date
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+WHERE r.driver_id IS NOT NULL AND r.constructor_id IS NOT NULL
+GROUP BY c.race_year, r.driver_id, r.constructor_id""")
+
+SEASON_CALENDAR_SQL = """
+SELECT ra.raceId AS race_id, ra.year AS race_year, ra.round, ra.date AS race_date, ci.name AS circuit_name,
+       coalesce(rr.n, 0) AS result_rows, coalesce(lr.n, 0) AS lap_rows, coalesce(pr.n, 0) AS pit_rows
+FROM races ra LEFT JOIN circuits ci ON ra.circuitId = ci.circuitId
+LEFT JOIN (SELECT raceId, count(*) AS n FROM results GROUP BY raceId) rr ON rr.raceId = ra.raceId
+LEFT JOIN (SELECT raceId, count(*) AS n FROM lap_times GROUP BY raceId) lr ON lr.raceId = ra.raceId
+LEFT JOIN (SELECT raceId, count(*) AS n FROM pit_stops GROUP BY raceId) pr ON pr.raceId = ra.raceId"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = sql_with(*_RESULTS, body="""
+, entries AS (
+  SELECT r.race_id, c.race_year, r.constructor_id, r.driver_id, r.position
+  FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+  WHERE r.driver_id IS NOT NULL AND r.constructor_id IS NOT NULL),
+per_race AS (
+  SELECT a.race_year, a.race_id, a.driver_id, b.driver_id AS teammate_id,
+         bool_or(a.position IS NOT NULL AND b.position IS NOT NULL) AS both_c, bool_or(a.position < b.position) AS ahead
+  FROM entries a JOIN entries b
+    ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id <> b.driver_id
+  GROUP BY a.race_year, a.race_id, a.driver_id, b.driver_id)
+SELECT race_year, driver_id, teammate_id, count(*) AS shared, count(*) FILTER (WHERE both_c) AS both_classified,
+       count(*) FILTER (WHERE ahead) AS ahead
+FROM per_race GROUP BY race_year, driver_id, teammate_id""").replace("\n\n, entries", ",\nentries")
+
+CIRCUIT_WINNERS_SQL = sql_with(*_RESULTS, body="""
+SELECT c.circuit_id, r.driver_id, count(*) AS wins, max(c.race_year) AS last_win_year
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+WHERE r.position = 1 AND r.driver_id IS NOT NULL GROUP BY c.circuit_id, r.driver_id""")
+
+WINNING_MARGINS_SQL = sql_with(RESULTS_BY_DROP_SQL, CURRENT_RESULTS_SQL, body="""
+SELECT race_id, max(driver_id) FILTER (WHERE position = 1) AS winner_id,
+       max(driver_id) FILTER (WHERE position = 2) AS second_id,
+       max(milliseconds) FILTER (WHERE position = 2) - max(milliseconds) FILTER (WHERE position = 1) AS margin_ms
+FROM current_results WHERE position IN (1, 2) GROUP BY race_id
+HAVING count(*) FILTER (WHERE position = 1) = 1 AND count(*) FILTER (WHERE position = 2) = 1
+   AND max(milliseconds) FILTER (WHERE position = 1) IS NOT NULL
+   AND max(milliseconds) FILTER (WHERE position = 2) IS NOT NULL""")
+
+NAMESAKES_SQL = """
+SELECT kind, name, count(DISTINCT id) AS ids, min(id) AS min_id, max(id) AS max_id FROM (
+  SELECT 'driver' AS kind, name.forename || ' ' || name.surname AS name, driverId AS id FROM drivers
+  UNION ALL SELECT 'team', name, constructorId FROM constructors)
+WHERE name IS NOT NULL AND id IS NOT NULL
+GROUP BY kind, name HAVING count(DISTINCT id) >= 2"""
+
+
+def _lap_ms_sql(c: str) -> str:
+    pattern = r"'^(\d+):([0-5]\d)\.(\d{3})$'"
+    return (f"CASE WHEN regexp_matches({c}, {pattern}) THEN "
+            f"CAST(regexp_extract({c}, {pattern}, 1) AS INTEGER) * 60000 + "
+            f"CAST(regexp_extract({c}, {pattern}, 2) AS INTEGER) * 1000 + "
+            f"CAST(regexp_extract({c}, {pattern}, 3) AS INTEGER) END")
+
+
+QUALIFYING_GAPS_SQL = sql_with(CURRENT_QUALIFYING_SQL, body=f"""
+SELECT qualify_id, race_id, driver_id, best_ms, CAST(best_ms - min(best_ms) OVER (PARTITION BY race_id) AS INTEGER) AS gap_ms
+FROM (SELECT qualify_id, race_id, driver_id,
+             CAST(least({_lap_ms_sql('q1')}, {_lap_ms_sql('q2')}, {_lap_ms_sql('q3')}) AS INTEGER) AS best_ms
+      FROM current_qualifying)""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paddock.operators.quality import any_null, collapse_repeats, COPIES, REASON
 from paddock.plans import ingest, presentation
 from paddock.plans.current import Snapshot
+from paddock.plans.current_sql import CALCULATED_AFTER_SQL, DIMENSIONS_SQL, RESULTS_BY_DROP_SQL, sql_with
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import FACTS, FILE_DATE
 
@@ -208,3 +209,86 @@ def export_processed_parquet(spark: SparkSession, snapshot: Snapshot, root: str)
         write_parquet(snapshot.dimension(ds), path, part)
         counts.append((ds, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in SQL over the raw tables, for checking the plans.
+
+ORPHAN_FACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS missing_id, count(*) AS rows "
+    f"FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN "
+    f"(SELECT {dim_col} FROM {dim} WHERE {dim_col} IS NOT NULL) GROUP BY {col}"
+    for table, refs in REFERENCES.items() for col, dim, dim_col in refs)
+
+_RAW_RESULT_COLUMNS = ("resultId, raceId, driverId, constructorId, number, grid, position, positionText, "
+                       "positionOrder, points, laps, time, milliseconds, fastestLap, rank, fastestLapTime, "
+                       "fastestLapSpeed, statusId, file_date")
+
+QUARANTINE_RESULTS_SQL = f"""
+SELECT file_date, resultId, raceId, driverId, 'null_key' AS reason FROM results
+WHERE resultId IS NULL OR raceId IS NULL
+UNION ALL
+SELECT file_date, resultId, raceId, driverId, 'repeat' FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_RAW_RESULT_COLUMNS}) AS rn FROM results
+  WHERE resultId IS NOT NULL AND raceId IS NOT NULL) WHERE rn > 1
+UNION ALL
+SELECT file_date, resultId, raceId, driverId, 'duplicate_driver' FROM (
+  SELECT *, min(resultId) OVER (PARTITION BY file_date, raceId, driverId) AS lo
+  FROM (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL))
+WHERE resultId > lo
+UNION ALL
+SELECT file_date, resultId, raceId, driverId, 'duplicate_key' FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_date, resultId, raceId
+    ORDER BY driverId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+             position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST,
+             laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST,
+             rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST, statusId NULLS FIRST) AS rn
+  FROM (SELECT *, min(resultId) OVER (PARTITION BY file_date, raceId, driverId) AS lo
+        FROM (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL))
+  WHERE resultId = lo)
+WHERE rn > 1"""
+
+LATE_CORRECTIONS_SQL = sql_with(RESULTS_BY_DROP_SQL, body="""
+SELECT resultId AS result_id, raceId AS race_id, min(file_date) AS first_drop, max(file_date) AS last_drop,
+       count(DISTINCT file_date) AS versions,
+       arg_min({'p': position, 'x': points}, file_date).p AS position_before,
+       arg_max({'p': position, 'x': points}, file_date).p AS position_after,
+       arg_min({'p': position, 'x': points}, file_date).x AS points_before,
+       arg_max({'p': position, 'x': points}, file_date).x AS points_after
+FROM results_by_drop GROUP BY resultId, raceId HAVING count(DISTINCT file_date) >= 2""")
+
+DROP_CHANGE_SUMMARY_SQL = sql_with(RESULTS_BY_DROP_SQL, body="""
+, versions AS (
+  SELECT file_date, v, lag(v) OVER (PARTITION BY resultId, raceId ORDER BY file_date) AS prev FROM (
+    SELECT resultId, raceId, file_date,
+           {'a': driverId, 'b': constructorId, 'c': number, 'd': grid, 'e': position, 'f': positionText,
+            'g': positionOrder, 'h': points, 'i': laps, 'j': time, 'k': milliseconds, 'l': fastestLap,
+            'm': rank, 'n': fastestLapTime, 'o': fastestLapSpeed} AS v
+    FROM results_by_drop)),
+kinds AS (
+  SELECT file_date, count(*) FILTER (WHERE prev IS NULL) AS inserted,
+         count(*) FILTER (WHERE prev IS NOT NULL AND prev IS DISTINCT FROM v) AS updated,
+         count(*) FILTER (WHERE prev IS NOT NULL AND prev IS NOT DISTINCT FROM v) AS unchanged,
+         count(*) AS kept
+  FROM versions GROUP BY file_date),
+raw AS (SELECT file_date, count(*) AS n FROM results GROUP BY file_date)
+SELECT raw.file_date, coalesce(inserted, 0) AS inserted, coalesce(updated, 0) AS updated,
+       coalesce(unchanged, 0) AS unchanged, raw.n - coalesce(kept, 0) AS quarantined
+FROM raw LEFT JOIN kinds ON raw.file_date = kinds.file_date""").replace("\n\n, versions", ",\nversions")
+
+LOAD_AUDIT_COUNTS_SQL = sql_with(RESULTS_BY_DROP_SQL, DIMENSIONS_SQL, CALCULATED_AFTER_SQL, body="""
+, drops AS (SELECT DISTINCT file_date FROM results),
+staged AS (SELECT file_date, count(*) AS n FROM scored_by_drop GROUP BY file_date),
+new_keys AS (SELECT file_date, count(*) AS n FROM (
+  SELECT min(file_date) AS file_date FROM scored_by_drop GROUP BY driver_id, race_id) GROUP BY file_date)
+SELECT d.file_date, coalesce(s.n, 0) AS staged_rows,
+       CAST(sum(coalesce(k.n, 0)) OVER (ORDER BY d.file_date) AS BIGINT) AS stored_rows
+FROM drops d LEFT JOIN staged s ON d.file_date = s.file_date LEFT JOIN new_keys k ON d.file_date = k.file_date
+""").replace("\n\n, drops", ",\ndrops")
+
+
+
+def lap_times_by_drop_pattern_sql(pattern: str) -> str:
+    like = pattern.replace("*", "%").replace("?", "_")
+    return f"SELECT raceId, driverId, lap, position, time, milliseconds, file_date FROM lap_times WHERE file_date LIKE '{like}'"

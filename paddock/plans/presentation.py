@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time, top_ten_score, truncate_points
 from paddock.operators.quality import REASON, latest_per_key
+from paddock.plans.current_sql import (CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
+                                       RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
 from paddock.sources.schemas import FILE_DATE
 
 RACE_RESULTS_COLUMNS = [
@@ -178,3 +180,41 @@ def calculated_rebuild(current_results: DataFrame, races: DataFrame, drivers: Da
     """All current top-ten finishes scored, FLOAT points, no ids or audit columns."""
     return scored_rows(current_results, races, drivers, constructors, cast_points=False).select(
         "race_year", "team_name", "driver_name", "position", "points", "calculated_points")
+
+
+# ---------------------------------------------------------------------------
+# The same tables stated in SQL over the raw tables, for checking the plans.
+
+_RACE_RESULTS = (RESULTS_BY_DROP_SQL, DIMENSIONS_SQL, RACE_RESULTS_AFTER_SQL)
+
+
+def _standings_sql(entity: list[str]) -> str:
+    cols = ", ".join(entity)
+    return sql_with(*_RACE_RESULTS, body=f"""
+SELECT race_year, {cols}, sum(CAST(points AS DOUBLE)) AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(CAST(points AS DOUBLE)) DESC NULLS LAST,
+                         count(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
+FROM race_results GROUP BY race_year, {cols}""")
+
+
+DRIVER_STANDINGS_SQL = _standings_sql(["driver_name", "driver_nationality"])
+CONSTRUCTOR_STANDINGS_SQL = _standings_sql(["team"])
+
+SEASON_CHAMPIONS_SQL = f"""
+SELECT race_year, driver_name, driver_nationality, total_points, wins
+FROM ({DRIVER_STANDINGS_SQL}) WHERE rank = 1"""
+
+CONSTRUCTOR_CHAMPIONS_SQL = f"""
+SELECT race_year, team, total_points, wins FROM ({CONSTRUCTOR_STANDINGS_SQL}) WHERE rank = 1"""
+
+AFFECTED_SEASONS_SQL = sql_with(*_RACE_RESULTS, LATEST_DROP_SQL, body="""
+SELECT DISTINCT race_year FROM race_results
+WHERE file_date = (SELECT file_date FROM latest_drop) AND race_year IS NOT NULL""")
+
+CALCULATED_REBUILD_SQL = sql_with(RESULTS_BY_DROP_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, body="""
+SELECT c.race_year, t.team_name, d.driver_name, r.position, r.points,
+       CAST(11 - r.position AS INTEGER) AS calculated_points
+FROM current_results r JOIN driver_names d ON r.driver_id = d.driver_id
+JOIN team_names t ON r.constructor_id = t.constructor_id JOIN calendar c ON r.race_id = c.race_id
+WHERE r.position <= 10""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import global_rank
+from paddock.plans.current_sql import CALCULATED_AFTER_SQL, DIMENSIONS_SQL, RESULTS_BY_DROP_SQL, sql_with
 
 DRIVER_MIN_RACES = 50
 TEAM_MIN_RACES = 100
@@ -65,3 +66,48 @@ def yearly_trend(scored: DataFrame, name_col: str, min_races: int, k: int) -> Da
         F.avg("calculated_points").alias("avg_points"),
     )
     return agg.orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in SQL over the raw tables, for checking the plans.
+
+_SCORED = (RESULTS_BY_DROP_SQL, DIMENSIONS_SQL, CALCULATED_AFTER_SQL)
+
+
+def dominance_sql(name_col: str, min_races: int, years: tuple[int, int] | None = None) -> str:
+    where = f"WHERE race_year BETWEEN {years[0]} AND {years[1]}" if years else ""
+    return sql_with(*_SCORED, body=f"""
+SELECT {name_col}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calculated {where} GROUP BY {name_col} HAVING count(*) >= {min_races} ORDER BY avg_points DESC""")
+
+
+def ranked_dominance_sql(name_col: str, min_races: int, rank_col: str) -> str:
+    return sql_with(*_SCORED, body=f"""
+SELECT {name_col}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points,
+       CAST(rank() OVER (ORDER BY avg(calculated_points) DESC) AS INTEGER) AS {rank_col}
+FROM calculated GROUP BY {name_col} HAVING count(*) >= {min_races} ORDER BY avg_points DESC""")
+
+
+def yearly_trend_sql(name_col: str, min_races: int, k: int) -> str:
+    return sql_with(*_SCORED, body=f"""
+, ranked AS (
+  SELECT {name_col}, rank() OVER (ORDER BY avg(calculated_points) DESC) AS r
+  FROM calculated GROUP BY {name_col} HAVING count(*) >= {min_races})
+SELECT race_year, {name_col}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calculated WHERE {name_col} IN (SELECT {name_col} FROM ranked WHERE r <= {k} AND {name_col} IS NOT NULL)
+GROUP BY race_year, {name_col} ORDER BY race_year, avg_points DESC""").replace("\n\n, ranked", ",\nranked")
+
+
+DOMINANT_DRIVERS_ALL_TIME_SQL = dominance_sql("driver_name", DRIVER_MIN_RACES)
+DOMINANT_DRIVERS_2011_2020_SQL = dominance_sql("driver_name", DRIVER_MIN_RACES, (2011, 2020))
+DOMINANT_DRIVERS_2001_2010_SQL = dominance_sql("driver_name", DRIVER_MIN_RACES, (2001, 2010))
+DOMINANT_TEAMS_ALL_TIME_SQL = dominance_sql("team_name", TEAM_MIN_RACES)
+DOMINANT_TEAMS_2011_2020_SQL = dominance_sql("team_name", TEAM_MIN_RACES, (2011, 2020))
+DOMINANT_TEAMS_2001_2011_SQL = dominance_sql("team_name", TEAM_MIN_RACES, (2001, 2011))
+RANKED_DOMINANT_DRIVERS_SQL = ranked_dominance_sql("driver_name", DRIVER_MIN_RACES, "driver_rank")
+RANKED_DOMINANT_TEAMS_SQL = ranked_dominance_sql("team_name", TEAM_MIN_RACES, "team_rank")
+DOMINANT_DRIVER_YEARLY_TREND_SQL = yearly_trend_sql("driver_name", DRIVER_MIN_RACES, DRIVER_TOP_K)
+DOMINANT_TEAM_YEARLY_TREND_SQL = yearly_trend_sql("team_name", TEAM_MIN_RACES, TEAM_TOP_K)
