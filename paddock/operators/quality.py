@@ -14,9 +14,12 @@ drop on its own. Rows that are set aside keep all their columns plus a
 * ``duplicate_key`` (results): another surviving row of the drop has the same
   result key; the first in a fixed column order is kept.
 
-Exact repeats are collapsed by an aggregation, which combines copies on the
-map side, so even one row repeated a billion times never lands whole on one
-task. The remaining rules are windows over the fine-grained key.
+The rules run in two steps. ``decide_*`` collapses exact repeats with an
+aggregation that combines copies on the map side (so even one row repeated a
+billion times never lands whole on one task), then judges each distinct row
+with windows over its key. The result, one row per distinct row with its
+copy count and status, is small enough to stage once; ``kept_rows`` and
+``rejected_rows`` read it without repeating the work.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from paddock.sources.schemas import FILE_DATE
 
 REASON = "reason"
 COPIES = "_copies"
+STATUS = "_status"
+KEPT = "kept"
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -50,73 +55,77 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def expand_repeats(collapsed: DataFrame, reason: str = "repeat") -> DataFrame:
-    """The extra copies of each distinct row, as set-aside rows."""
-    extra = collapsed.where(F.col(COPIES) > 1)
-    extra = extra.withColumn("_n", F.explode(F.sequence(F.lit(2), F.col(COPIES))))
-    return extra.drop("_n", COPIES).withColumn(REASON, F.lit(reason))
+def decide_keyed(df: DataFrame, key: Sequence[str], cluster: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows with a non-null key, their copies and status (kept or conflict).
+
+    ``cluster`` (a prefix of the key, by default the key itself) is the one
+    hash partitioning used by every window here; later steps grouped by it
+    or by a finer key reuse it without another shuffle.
+    """
+    collapsed = collapse_repeats(df.where(~any_null(key))).repartition(*(cluster or key))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*key, FILE_DATE))
+    return collapsed.withColumn(STATUS, F.when(versions == 1, F.lit(KEPT)).otherwise(F.lit("conflict")))
 
 
-def keyed_survivors(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows kept and rows set aside under the null-key, repeat and conflict rules.
+def decide_results(df: DataFrame) -> DataFrame:
+    """Distinct results rows with a non-null key, their copies and status.
 
-    ``df`` holds raw fact rows of one or more drops, with ``file_date``.
+    Status is kept, duplicate_driver (a lower resultId exists for the same
+    race and driver in the drop) or duplicate_key (the same result key
+    survives twice in the drop; the first in column order stays).
     """
-    null_key = any_null(key)
-    rejected_null = df.where(null_key).withColumn(REASON, F.lit("null_key"))
-    collapsed = collapse_repeats(df.where(~null_key))
-    w = Window.partitionBy(*key, FILE_DATE)
-    counted = collapsed.withColumn("_versions", F.count(F.lit(1)).over(w))
-    kept = counted.where(F.col("_versions") == 1).drop("_versions", COPIES)
-    conflicts = (counted.where(F.col("_versions") > 1)
-                 .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
-                 .drop("_n", "_versions", COPIES)
-                 .withColumn(REASON, F.lit("conflict")))
-    rejected = rejected_null.unionByName(expand_repeats(collapsed)).unionByName(conflicts)
-    return kept, rejected
+    key = ["resultId", "raceId"]
+    collapsed = collapse_repeats(df.where(~any_null(key)))
+    lowest = F.min("resultId").over(Window.partitionBy(FILE_DATE, "raceId", "driverId"))
+    ranked = collapsed.withColumn("_lowest", lowest)
+    order = _order_all(collapsed, ["driverId"], key + [FILE_DATE, COPIES])
+    by_key = Window.partitionBy(*key, FILE_DATE).orderBy(
+        (F.col("resultId") != F.col("_lowest")).asc(), *order)
+    numbered = ranked.withColumn("_rn", F.row_number().over(by_key))
+    status = (F.when(F.col("resultId") > F.col("_lowest"), F.lit("duplicate_driver"))
+              .when(F.col("_rn") > 1, F.lit("duplicate_key"))
+              .otherwise(F.lit(KEPT)))
+    return numbered.withColumn(STATUS, status).drop("_lowest", "_rn")
 
 
-def result_survivors(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows kept and set aside by the results rules, drop by drop.
+def kept_rows(decided: DataFrame) -> DataFrame:
+    """The surviving rows: one copy of each kept distinct row."""
+    return decided.where(F.col(STATUS) == KEPT).drop(COPIES, STATUS)
 
-    Key (resultId, raceId); among rows of one drop for the same race and driver
-    the lowest resultId wins.
+
+def rejected_rows(raw: DataFrame, decided: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every set-aside raw row once, with its reason.
+
+    Null-key rows come from ``raw``; extra copies are repeats; the remaining
+    copy of a rejected distinct row carries its status as the reason.
     """
-    key = ["resultId", "raceId"]
-    null_key = any_null(key)
-    rejected_null = df.where(null_key).withColumn(REASON, F.lit("null_key"))
-    collapsed = collapse_repeats(df.where(~null_key))
-    by_driver = Window.partitionBy(FILE_DATE, "raceId", "driverId")
-    ranked = collapsed.withColumn("_lowest", F.min("resultId").over(by_driver))
-    losers = ranked.where(F.col("resultId") > F.col("_lowest"))
-    candidates = ranked.where(F.col("resultId") == F.col("_lowest")).drop("_lowest")
-    by_key = Window.partitionBy(*key, FILE_DATE).orderBy(*_order_all(candidates, ["driverId"], key + [FILE_DATE, COPIES]))
-    numbered = candidates.withColumn("_rn", F.row_number().over(by_key))
-    kept = numbered.where(F.col("_rn") == 1).drop("_rn", COPIES)
-    dup_key = numbered.where(F.col("_rn") > 1).drop("_rn")
-    rejected = (rejected_null
-                .unionByName(expand_repeats(collapsed))
-                .unionByName(losers.drop("_lowest", COPIES).withColumn(REASON, F.lit("duplicate_driver")))
-                .unionByName(dup_key.drop(COPIES).withColumn(REASON, F.lit("duplicate_key"))))
-    return kept, rejected
+    null_rows = raw.where(any_null(key)).withColumn(REASON, F.lit("null_key"))
+    extra = (decided.where(F.col(COPIES) > 1)
+             .withColumn("_n", F.explode(F.sequence(F.lit(2), F.col(COPIES))))
+             .drop("_n", COPIES, STATUS).withColumn(REASON, F.lit("repeat")))
+    judged = decided.where(F.col(STATUS) != KEPT).withColumn(REASON, F.col(STATUS)).drop(COPIES, STATUS)
+    return null_rows.unionByName(extra).unionByName(judged)
+
+
+def keyed_survivors(df: DataFrame, key: Sequence[str],
+                    cluster: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows kept and rows set aside under the null-key, repeat and conflict rules."""
+    decided = decide_keyed(df, key, cluster)
+    return kept_rows(decided), rejected_rows(df, decided, key)
+
+
+def result_survivors(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows kept and set aside by the results rules, drop by drop."""
+    decided = decide_results(df)
+    return kept_rows(decided), rejected_rows(df, decided, ["resultId", "raceId"])
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str = FILE_DATE) -> DataFrame:
     """The row with the greatest ``order`` value for each key.
 
-    The ``row_number() == 1`` filter lets Spark keep only the best row per key
+    When the input is not yet partitioned by the key, the
+    ``row_number() == 1`` filter lets Spark keep only the best row per key
     within each input partition before the shuffle.
     """
     w = Window.partitionBy(*key).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def first_and_last(df: DataFrame, key: Sequence[str], order: str = FILE_DATE) -> DataFrame:
-    """Per key: the earliest and latest rows as structs ``_first``/``_last``, and ``_versions``."""
-    value_cols = [c for c in df.columns if c not in key]
-    row = F.struct(*[F.col(c) for c in value_cols])
-    return df.groupBy(*key).agg(
-        F.min_by(row, F.col(order)).alias("_first"),
-        F.max_by(row, F.col(order)).alias("_last"),
-        F.count(F.lit(1)).alias("_versions"),
-    )

@@ -148,14 +148,16 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
 
 
 def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str, allow_repeated_keys: bool = False) -> None:
+           partition_by: str, allow_repeated_keys: bool = False, check: bool = True) -> None:
     """Matched keys take all source columns, new keys are inserted, the rest stay.
 
     ``partition_by`` must be a function of ``keys``. With
     ``allow_repeated_keys`` every source row of a repeated key is inserted, and
-    all target rows of that key are replaced.
+    all target rows of that key are replaced. ``check=False`` skips the key
+    validation when the caller builds the source with unique, non-null keys.
     """
-    check_keys(source, keys, allow_repeats=allow_repeated_keys)
+    if check:
+        check_keys(source, keys, allow_repeats=allow_repeated_keys)
     if not table_exists(spark, table):
         replace_table(source, table, partition_by)
         return

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, load_time, race_start
 from paddock.operators import tables
-from paddock.operators.quality import REASON, keyed_survivors, latest_per_key, result_survivors
+from paddock.operators.quality import (REASON, decide_keyed, decide_results, kept_rows, latest_per_key,
+                                       rejected_rows)
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import DIMENSIONS, FACTS, FILE_DATE
 
@@ -46,6 +47,7 @@ class DatasetSpec:
     raw_key: tuple[str, ...]
     key: tuple[str, ...]
     partition: str | None = None
+    cluster: tuple[str, ...] | None = None
 
 
 SPECS: dict[str, DatasetSpec] = {
@@ -84,12 +86,14 @@ SPECS: dict[str, DatasetSpec] = {
         "pit_stops",
         (("race_id", "raceId"), ("driver_id", "driverId"), ("stop", "stop"), ("lap", "lap"),
          ("time", "time"), ("duration", "duration"), ("milliseconds", "milliseconds")),
-        AUDIT_B, ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"), partition=RACE_GROUP),
+        AUDIT_B, ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"), partition=RACE_GROUP,
+        cluster=("raceId", "driverId")),
     "lap_times": DatasetSpec(
         "lap_times",
         (("race_id", "raceId"), ("driver_id", "driverId"), ("lap", "lap"), ("position", "position"),
          ("time", "time"), ("milliseconds", "milliseconds")),
-        AUDIT_B, ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"), partition=RACE_GROUP),
+        AUDIT_B, ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"), partition=RACE_GROUP,
+        cluster=("raceId", "driverId")),
     "qualifying": DatasetSpec(
         "qualifying",
         (("qualify_id", "qualifyId"), ("race_id", "raceId"), ("driver_id", "driverId"),
@@ -128,11 +132,18 @@ def to_processed(dataset: str, raw: DataFrame, data_source: str, file_date: str
     return raw.select(*cols)
 
 
+def decide(dataset: str, raw: DataFrame) -> DataFrame:
+    """Distinct raw fact rows with their copy count and acceptance status."""
+    if dataset == "results":
+        return decide_results(raw)
+    spec = SPECS[dataset]
+    return decide_keyed(raw, spec.raw_key, spec.cluster)
+
+
 def survivors(dataset: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw fact rows kept and set aside, drop by drop."""
-    if dataset == "results":
-        return result_survivors(raw)
-    return keyed_survivors(raw, SPECS[dataset].raw_key)
+    decided = decide(dataset, raw)
+    return kept_rows(decided), rejected_rows(raw, decided, SPECS[dataset].raw_key)
 
 
 def current_fact(dataset: str, raw: DataFrame, data_source: str = "",
@@ -225,24 +236,34 @@ def load_dimension(spark: SparkSession, layers: Layers, source: DropSource, data
 
 def load_fact(spark: SparkSession, layers: Layers, source: DropSource, dataset: str,
               dates: Sequence[str]) -> LoadOutcome:
-    """Upsert the drops ``dates`` of one fact dataset, oldest first in effect."""
+    """Upsert the drops ``dates`` of one fact dataset, oldest first in effect.
+
+    The raw drops are read once: the per-drop decisions are staged as a
+    table, and the quarantine, the batch's survivors and the upsert source
+    are all read from it.
+    """
     layers.ensure(spark)
     spec = SPECS[dataset]
     raw = source.read(dataset, dates)
-    kept, rejected = survivors(dataset, raw)
-    batch = latest_per_key(to_processed(dataset, kept, layers.data_source, clock=layers.clock), spec.key)
-    batch = with_race_group(batch, layers.race_group_size)
-    quarantine = layers.processed(f"quarantine_{dataset}")
-    rejected = rejected.withColumn("quarantined_at", load_time(layers.clock))
-    n_rejected = rejected.count()
-    if n_rejected or not tables.table_exists(spark, quarantine):
-        tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
-    if dataset == "results":
-        # Each drop's own survivors, for the presentation steps of this batch.
-        staged = with_race_group(to_processed(dataset, kept, layers.data_source, clock=layers.clock),
-                                 layers.race_group_size)
-        tables.replace_table(staged, layers.processed("results_batch"))
-    tables.upsert(spark, batch, layers.processed(dataset), spec.key, RACE_GROUP)
+    stage = layers.processed(f"_decided_{dataset}")
+    tables.replace_table(decide(dataset, raw), stage)
+    try:
+        decided = spark.table(stage)
+        rejected = rejected_rows(raw, decided, spec.raw_key).withColumn("quarantined_at", load_time(layers.clock))
+        quarantine = layers.processed(f"quarantine_{dataset}")
+        n_rejected = rejected.count()
+        if n_rejected or not tables.table_exists(spark, quarantine):
+            tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
+        by_drop = with_race_group(to_processed(dataset, kept_rows(decided), layers.data_source, clock=layers.clock),
+                                  layers.race_group_size)
+        if dataset == "results":
+            # Each drop's own survivors, for the presentation steps of this batch.
+            tables.replace_table(by_drop, layers.processed("results_batch"))
+        tables.upsert(spark, latest_per_key(by_drop, spec.key), layers.processed(dataset), spec.key, RACE_GROUP,
+                      check=False)
+    finally:
+        # The staged decisions were written by this call.
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
     return LoadOutcome(dataset, spark.table(layers.processed(dataset)).count(), n_rejected)
 
 

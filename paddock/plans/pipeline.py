@@ -68,7 +68,8 @@ def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str])
         tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
     src = with_race_group(latest_per_key(kept, pres.RACE_RESULTS_KEY), layers.race_group_size)
     if src.limit(1).count():
-        tables.upsert(spark, src, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, RACE_GROUP)
+        tables.upsert(spark, src, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, RACE_GROUP,
+                      check=False)
     elif not tables.table_exists(spark, layers.presentation("race_results")):
         tables.replace_table(src, layers.presentation("race_results"), RACE_GROUP)
     return LoadOutcome("race_results", spark.table(layers.presentation("race_results")).count(), n_rejected)
