@@ -504,3 +504,49 @@ def export_processed_parquet(spark, tables_dir, d: str | None = None, data_sourc
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["DIMENSIONS", "FACTS"]
+
+
+# Streaming -----------------------------------------------------------------
+
+def _checkpoint(layers: Layers, name: str) -> str:
+    return f"{layers.root.rstrip('/')}/_checkpoints/{name}"
+
+
+def stream_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results kept current from the results rows read as a stream."""
+    from paddock.streaming import drops
+
+    src = _source(spark, tables_dir)
+    layers = new_layers(spark)
+    drops.stream_results_upsert(spark, layers, src.paths["results"], _checkpoint(layers, "results"))
+    return ingest.read_processed(spark, layers, "results")
+
+
+def stream_driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings maintained from streamed results."""
+    from paddock.streaming import drops
+
+    src = _source(spark, tables_dir)
+    layers = new_layers(spark)
+    drops.stream_driver_standings(spark, layers, src, src.paths["results"], _checkpoint(layers, "standings"))
+    return pipeline.read_presentation(spark, layers, "driver_standings")
+
+
+def stream_running_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest completed lap and running position per race and driver, from streamed lap times."""
+    from paddock.streaming import drops
+
+    src = _source(spark, tables_dir)
+    layers = new_layers(spark)
+    drops.stream_running_order(spark, layers, src.paths["lap_times"], _checkpoint(layers, "running_order"))
+    return spark.table(layers.presentation("running_order")).select(*drops.RUNNING_ORDER_COLUMNS)
+
+
+def stream_drop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every drop as it arrives on the fact streams; rows stored per table."""
+    from paddock.streaming import drops
+
+    src = _source(spark, tables_dir)
+    layers = new_layers(spark)
+    drops.stream_drop_arrivals(spark, layers, src, _checkpoint(layers, "arrivals"))
+    return pipeline.table_sizes(spark, layers)

@@ -236,15 +236,19 @@ def load_dimension(spark: SparkSession, layers: Layers, source: DropSource, data
 
 def load_fact(spark: SparkSession, layers: Layers, source: DropSource, dataset: str,
               dates: Sequence[str]) -> LoadOutcome:
-    """Upsert the drops ``dates`` of one fact dataset, oldest first in effect.
+    """Upsert the drops ``dates`` of one fact dataset, oldest first in effect."""
+    return load_fact_rows(spark, layers, dataset, source.read(dataset, dates))
 
-    The raw drops are read once: the per-drop decisions are staged as a
+
+def load_fact_rows(spark: SparkSession, layers: Layers, dataset: str, raw: DataFrame) -> LoadOutcome:
+    """Upsert raw fact rows of one or more drops (``file_date`` on each row).
+
+    The raw rows are read once: the per-drop decisions are staged as a
     table, and the quarantine, the batch's survivors and the upsert source
     are all read from it.
     """
     layers.ensure(spark)
     spec = SPECS[dataset]
-    raw = source.read(dataset, dates)
     stage = layers.processed(f"_decided_{dataset}")
     tables.replace_table(decide(dataset, raw), stage)
     try:
