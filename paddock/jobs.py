@@ -550,3 +550,36 @@ def stream_drop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = new_layers(spark)
     drops.stream_drop_arrivals(spark, layers, src, _checkpoint(layers, "arrivals"))
     return pipeline.table_sizes(spark, layers)
+
+
+# Models --------------------------------------------------------------------
+
+def _features(s: Snapshot) -> DataFrame:
+    from paddock.plans import models
+
+    return models.starter_features(s.results, _calendar(s), s.qualifying)
+
+
+def finish_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each starter of the seasons after 2020 is classified."""
+    from paddock.plans import models
+
+    return models.finish_probability(_features(snapshot(spark, tables_dir))).select("result_id", "race_id", "p_finish")
+
+
+def finish_position_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted finishing order of each starter of the seasons after 2020."""
+    from paddock.plans import models
+
+    return models.finish_order(_features(snapshot(spark, tables_dir)))
+
+
+def driver_elo_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver ratings after replaying every season's races in date order."""
+    from paddock.plans import models
+
+    s = snapshot(spark, tables_dir)
+    layers = new_layers(spark)
+    layers.ensure(spark)
+    ratings = models.elo_ratings(spark, s.results, _calendar(s), layers.presentation("driver_ratings"))
+    return models.rating_table(ratings, s.drivers)
