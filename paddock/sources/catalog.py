@@ -30,8 +30,9 @@ def register_raw_tables(spark: SparkSession, source: DropSource, database: str,
     counts = []
     for ds in DATASETS:
         name = f"`{database}`.`{ds}`"
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(f"{database}.{ds}"):
+            kind = spark.catalog.getTable(f"{database}.{ds}").tableType
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
         if isinstance(source, FolderDrops):
             entry, kind = FOLDER_ENTRIES[ds]
             path = source.entry_path(ds, file_date)
