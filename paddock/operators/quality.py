@@ -34,6 +34,7 @@ from paddock.sources.schemas import FILE_DATE
 REASON = "reason"
 COPIES = "_copies"
 STATUS = "_status"
+LATEST = "_latest"
 KEPT = "kept"
 
 
@@ -64,7 +65,14 @@ def decide_keyed(df: DataFrame, key: Sequence[str], cluster: Sequence[str] | Non
     """
     collapsed = collapse_repeats(df.where(~any_null(key))).repartition(*(cluster or key))
     versions = F.count(F.lit(1)).over(Window.partitionBy(*key, FILE_DATE))
-    return collapsed.withColumn(STATUS, F.when(versions == 1, F.lit(KEPT)).otherwise(F.lit("conflict")))
+    decided = collapsed.withColumn(STATUS, F.when(versions == 1, F.lit(KEPT)).otherwise(F.lit("conflict")))
+    return _mark_latest(decided, key)
+
+
+def _mark_latest(decided: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Flag the kept row of the latest drop of each key (``_latest``)."""
+    newest = F.max(F.when(F.col(STATUS) == KEPT, F.col(FILE_DATE))).over(Window.partitionBy(*key))
+    return decided.withColumn(LATEST, (F.col(STATUS) == KEPT) & (F.col(FILE_DATE) == newest))
 
 
 def decide_results(df: DataFrame) -> DataFrame:
@@ -72,10 +80,12 @@ def decide_results(df: DataFrame) -> DataFrame:
 
     Status is kept, duplicate_driver (a lower resultId exists for the same
     race and driver in the drop) or duplicate_key (the same result key
-    survives twice in the drop; the first in column order stays).
+    survives twice in the drop; the first in column order stays). Every rule
+    groups within one race, so one hash partitioning by race serves all the
+    windows; a race's rows are bounded by the cars that start it.
     """
     key = ["resultId", "raceId"]
-    collapsed = collapse_repeats(df.where(~any_null(key)))
+    collapsed = collapse_repeats(df.where(~any_null(key))).repartition("raceId")
     lowest = F.min("resultId").over(Window.partitionBy(FILE_DATE, "raceId", "driverId"))
     ranked = collapsed.withColumn("_lowest", lowest)
     order = _order_all(collapsed, ["driverId"], key + [FILE_DATE, COPIES])
@@ -85,12 +95,17 @@ def decide_results(df: DataFrame) -> DataFrame:
     status = (F.when(F.col("resultId") > F.col("_lowest"), F.lit("duplicate_driver"))
               .when(F.col("_rn") > 1, F.lit("duplicate_key"))
               .otherwise(F.lit(KEPT)))
-    return numbered.withColumn(STATUS, status).drop("_lowest", "_rn")
+    return _mark_latest(numbered.withColumn(STATUS, status).drop("_lowest", "_rn"), key)
 
 
 def kept_rows(decided: DataFrame) -> DataFrame:
-    """The surviving rows: one copy of each kept distinct row."""
-    return decided.where(F.col(STATUS) == KEPT).drop(COPIES, STATUS)
+    """The surviving rows: one copy of each kept distinct row, every drop."""
+    return decided.where(F.col(STATUS) == KEPT).drop(COPIES, STATUS, LATEST)
+
+
+def latest_rows(decided: DataFrame) -> DataFrame:
+    """The surviving row of each key from its latest drop: the table after all the drops."""
+    return decided.where(F.col(LATEST)).drop(COPIES, STATUS, LATEST)
 
 
 def rejected_rows(raw: DataFrame, decided: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,8 +117,8 @@ def rejected_rows(raw: DataFrame, decided: DataFrame, key: Sequence[str]) -> Dat
     null_rows = raw.where(any_null(key)).withColumn(REASON, F.lit("null_key"))
     extra = (decided.where(F.col(COPIES) > 1)
              .withColumn("_n", F.explode(F.sequence(F.lit(2), F.col(COPIES))))
-             .drop("_n", COPIES, STATUS).withColumn(REASON, F.lit("repeat")))
-    judged = decided.where(F.col(STATUS) != KEPT).withColumn(REASON, F.col(STATUS)).drop(COPIES, STATUS)
+             .drop("_n", COPIES, STATUS, LATEST).withColumn(REASON, F.lit("repeat")))
+    judged = decided.where(F.col(STATUS) != KEPT).withColumn(REASON, F.col(STATUS)).drop(COPIES, STATUS, LATEST)
     return null_rows.unionByName(extra).unionByName(judged)
 
 

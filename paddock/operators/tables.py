@@ -76,11 +76,22 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write.
+
+    Each partition folder then gets a few files of a sensible size instead of
+    one small file per task; adaptive execution splits an oversized partition
+    and merges small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, table: str, partition_by: str | Sequence[str] | None = None) -> None:
     """Replace a table in full; partitions missing from ``df`` disappear."""
-    w = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    w = rebalanced(df, parts).write.mode("overwrite").format("parquet")
+    if parts:
+        w = w.partitionBy(*parts)
     w.saveAsTable(table)
 
 
@@ -129,8 +140,9 @@ def _touched_filter(spark: SparkSession, target: DataFrame, source: DataFrame, p
 def publish_partitions(spark: SparkSession, slice_df: DataFrame, table: str) -> None:
     """Stage ``slice_df`` as a table, then replace exactly its partitions in ``table``."""
     columns = spark.table(table).columns
+    parts = _partition_columns(spark, table)
     stage = _stage_name(table)
-    slice_df.select(*columns).write.mode("overwrite").format("parquet").saveAsTable(stage)
+    rebalanced(slice_df.select(*columns), parts).write.mode("overwrite").format("parquet").saveAsTable(stage)
     try:
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             spark.table(stage).select(*columns).write.insertInto(table, overwrite=True)
@@ -139,6 +151,10 @@ def publish_partitions(spark: SparkSession, slice_df: DataFrame, table: str) ->
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; create the table if absent."""
     if not table_exists(spark, table):
@@ -170,7 +186,7 @@ def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[st
 
 def selective_upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[str],
                      update_cols: Sequence[str], updated_col: str, created_col: str,
-                     partition_by: str, stamp) -> None:
+                     partition_by: str, stamp, check: bool = True) -> None:
     """Matched keys update only ``update_cols`` and stamp ``updated_col``;
     new keys are inserted with ``created_col`` stamped and ``updated_col`` as given.
 
@@ -179,7 +195,8 @@ def selective_upsert(spark: SparkSession, source: DataFrame, table: str, keys: S
     A source NULL overwrites a stored value: presence is tested on the key,
     never by coalescing values.
     """
-    check_keys(source, keys)
+    if check:
+        check_keys(source, keys)
     if not table_exists(spark, table):
         raise ValueError(f"{table} must be created before a selective upsert")
     target = spark.table(table)

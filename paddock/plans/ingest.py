@@ -22,12 +22,13 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, load_time, race_start
 from paddock.operators import tables
-from paddock.operators.quality import (REASON, decide_keyed, decide_results, kept_rows, latest_per_key,
+from paddock.operators.quality import (REASON, decide_keyed, decide_results, kept_rows, latest_rows,
                                        rejected_rows)
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import DIMENSIONS, FACTS, FILE_DATE
@@ -149,8 +150,7 @@ def survivors(dataset: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def current_fact(dataset: str, raw: DataFrame, data_source: str = "",
                  clock: _dt.datetime | None = None) -> DataFrame:
     """The processed fact table after loading every drop in ``raw``, oldest first."""
-    kept, _ = survivors(dataset, raw)
-    return latest_per_key(to_processed(dataset, kept, data_source, clock=clock), SPECS[dataset].key)
+    return to_processed(dataset, latest_rows(decide(dataset, raw)), data_source, clock=clock)
 
 
 def dimension(dataset: str, raw: DataFrame, file_date: str, data_source: str = "",
@@ -243,31 +243,32 @@ def load_fact(spark: SparkSession, layers: Layers, source: DropSource, dataset:
 def load_fact_rows(spark: SparkSession, layers: Layers, dataset: str, raw: DataFrame) -> LoadOutcome:
     """Upsert raw fact rows of one or more drops (``file_date`` on each row).
 
-    The raw rows are read once: the per-drop decisions are staged as a
-    table, and the quarantine, the batch's survivors and the upsert source
-    are all read from it.
+    The raw rows are read once: the per-drop decisions are kept, and the
+    quarantine, the batch's survivors and the upsert source are all read
+    from them.
     """
     layers.ensure(spark)
     spec = SPECS[dataset]
-    stage = layers.processed(f"_decided_{dataset}")
-    tables.replace_table(decide(dataset, raw), stage)
+    # Kept for the three reads below; blocks lost with an executor are recomputed.
+    decided = decide(dataset, raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        decided = spark.table(stage)
         rejected = rejected_rows(raw, decided, spec.raw_key).withColumn("quarantined_at", load_time(layers.clock))
         quarantine = layers.processed(f"quarantine_{dataset}")
-        n_rejected = rejected.count()
-        if n_rejected or not tables.table_exists(spark, quarantine):
-            tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
-        by_drop = with_race_group(to_processed(dataset, kept_rows(decided), layers.data_source, clock=layers.clock),
-                                  layers.race_group_size)
+        tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
+        drops = sorted(r[0] for r in decided.select(FILE_DATE).distinct().collect())  # one row per drop
+        n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(drops)).count()
+
+        def processed(rows: DataFrame) -> DataFrame:
+            return with_race_group(to_processed(dataset, rows, layers.data_source, clock=layers.clock),
+                                   layers.race_group_size)
+
         if dataset == "results":
             # Each drop's own survivors, for the presentation steps of this batch.
-            tables.replace_table(by_drop, layers.processed("results_batch"))
-        tables.upsert(spark, latest_per_key(by_drop, spec.key), layers.processed(dataset), spec.key, RACE_GROUP,
+            tables.replace_table(processed(kept_rows(decided)), layers.processed("results_batch"))
+        tables.upsert(spark, processed(latest_rows(decided)), layers.processed(dataset), spec.key, RACE_GROUP,
                       check=False)
     finally:
-        # The staged decisions were written by this call.
-        spark.sql(f"DROP TABLE IF EXISTS {stage}")
+        decided.unpersist()
     return LoadOutcome(dataset, spark.table(layers.processed(dataset)).count(), n_rejected)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time
 from paddock.operators import tables
-from paddock.operators.quality import latest_per_key
+from paddock.operators.quality import LATEST, REASON
 from paddock.plans import presentation as pres
 from paddock.plans.ingest import (RACE_GROUP, Layers, LoadOutcome, columns_of, load_drops, read_processed,
                                   with_race_group)
@@ -56,22 +56,32 @@ def _dims(spark: SparkSession, layers: Layers) -> dict[str, DataFrame]:
 
 
 def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> LoadOutcome:
-    """Upsert the batch's results, joined to the dimensions, into race_results."""
+    """Upsert the batch's results, joined to the dimensions, into race_results.
+
+    The joined and flagged rows are staged once; the quarantine and the
+    upsert source both read the staged table.
+    """
     layers.ensure(spark)
     d = _dims(spark, layers)
     rows = pres.race_results_rows(_batch_results(spark, layers, dates), d["races"], d["circuits"],
                                   d["drivers"], d["constructors"], layers.clock)
-    kept, rejected = pres.race_results_accept(rows)
-    n_rejected = rejected.count()
-    quarantine = layers.presentation("quarantine_race_results")
-    if n_rejected or not tables.table_exists(spark, quarantine):
-        tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
-    src = with_race_group(latest_per_key(kept, pres.RACE_RESULTS_KEY), layers.race_group_size)
-    if src.limit(1).count():
-        tables.upsert(spark, src, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, RACE_GROUP,
-                      check=False)
-    elif not tables.table_exists(spark, layers.presentation("race_results")):
-        tables.replace_table(src, layers.presentation("race_results"), RACE_GROUP)
+    stage = layers.presentation("_race_results_batch")
+    tables.replace_table(with_race_group(pres.race_results_flag(rows), layers.race_group_size), stage)
+    try:
+        flagged = spark.table(stage)
+        quarantine = layers.presentation("quarantine_race_results")
+        tables.overwrite_partitions(spark, flagged.where(F.col(REASON).isNotNull()).drop(LATEST), quarantine,
+                                    FILE_DATE)
+        n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(list(dates))).count()
+        src = flagged.where(F.col(LATEST)).drop(REASON, LATEST)
+        table = layers.presentation("race_results")
+        if tables.table_exists(spark, table):
+            tables.upsert(spark, src, table, pres.RACE_RESULTS_KEY, RACE_GROUP, check=False)
+        else:
+            tables.replace_table(src, table, RACE_GROUP)
+    finally:
+        # The staged rows were written by this step.
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
     return LoadOutcome("race_results", spark.table(layers.presentation("race_results")).count(), n_rejected)
 
 
@@ -110,7 +120,7 @@ def calculated_step(spark: SparkSession, layers: Layers, dates: Sequence[str]) -
     src = with_race_group(pres.calculated_after(staged, layers.clock), layers.race_group_size)
     if n_staged:
         tables.selective_upsert(spark, src, table, pres.CALCULATED_KEY, pres.CALCULATED_UPDATES,
-                                "updated_date", "created_date", RACE_GROUP, load_time(layers.clock))
+                                "updated_date", "created_date", RACE_GROUP, load_time(layers.clock), check=False)
     return LoadOutcome("calculated_race_results", spark.table(table).count()), n_staged
 
 

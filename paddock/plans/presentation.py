@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time, top_ten_score, truncate_points
-from paddock.operators.quality import REASON, latest_per_key
+from paddock.operators.quality import LATEST, REASON
 from paddock.plans.current_sql import (CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
                                        RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
 from paddock.sources.schemas import FILE_DATE
@@ -69,25 +69,33 @@ def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
     return joined.withColumn("created_date", load_time(clock)).select(*RACE_RESULTS_COLUMNS)
 
 
-def race_results_accept(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split step rows into kept and quarantined, drop by drop.
+def race_results_flag(rows: DataFrame) -> DataFrame:
+    """Step rows with ``reason`` (NULL when kept) and ``_latest`` (the version that ends stored).
 
     A NULL driver name, or a (driver_name, race_id) pair produced twice in one
-    drop (namesakes in one race), is set aside as a whole.
+    drop (namesakes in one race), is set aside as a whole. NULL names are set
+    aside before the windows, so they never gather on one task.
     """
-    null_name = F.col("driver_name").isNull()
-    w = Window.partitionBy(*RACE_RESULTS_KEY, FILE_DATE)
-    counted = rows.where(~null_name).withColumn("_n", F.count(F.lit(1)).over(w))
-    kept = counted.where(F.col("_n") == 1).drop("_n")
-    rejected = (rows.where(null_name).withColumn(REASON, F.lit("null_key"))
-                .unionByName(counted.where(F.col("_n") > 1).drop("_n").withColumn(REASON, F.lit("collision"))))
-    return kept, rejected
+    named = rows.where(F.col("driver_name").isNotNull()).repartition(*RACE_RESULTS_KEY)
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*RACE_RESULTS_KEY, FILE_DATE))
+    flagged = named.withColumn(REASON, F.when(copies > 1, F.lit("collision")).cast("string"))
+    newest = F.max(F.when(F.col(REASON).isNull(), F.col(FILE_DATE))).over(Window.partitionBy(*RACE_RESULTS_KEY))
+    flagged = flagged.withColumn(LATEST, F.col(REASON).isNull() & (F.col(FILE_DATE) == newest))
+    nulls = (rows.where(F.col("driver_name").isNull())
+             .withColumn(REASON, F.lit("null_key")).withColumn(LATEST, F.lit(False)))
+    return flagged.unionByName(nulls)
+
+
+def race_results_accept(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split step rows into kept and quarantined, drop by drop."""
+    flagged = race_results_flag(rows)
+    kept = flagged.where(F.col(REASON).isNull()).drop(REASON, LATEST)
+    return kept, flagged.where(F.col(REASON).isNotNull()).drop(LATEST)
 
 
 def race_results_after(rows: DataFrame) -> DataFrame:
     """race_results after upserting the step rows of several drops, oldest first."""
-    kept, _ = race_results_accept(rows)
-    return latest_per_key(kept, RACE_RESULTS_KEY)
+    return race_results_flag(rows).where(F.col(LATEST)).drop(REASON, LATEST)
 
 
 def race_results_rebuild(current_results: DataFrame, races: DataFrame, circuits: DataFrame,

@@ -72,13 +72,30 @@ def _run(stream_df: DataFrame, apply, checkpoint: str, available_now: bool = Tru
     return query
 
 
+def _land(spark: SparkSession, layers: Layers, name: str, batch: DataFrame, batch_id: int) -> str:
+    """Write a micro-batch as its own table and return the table's name.
+
+    The micro-batch belongs to the stream's own session; once landed, every
+    later step reads and writes through the job's session only, so no
+    session holds a stale view of a table another one rewrote.
+    """
+    table = layers.processed(f"_landed_{name}_{batch_id}")
+    batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return table
+
+
 def _once(spark: SparkSession, layers: Layers, name: str, step):
-    """A foreachBatch function that applies ``step`` to each micro-batch once."""
+    """A foreachBatch function that lands each micro-batch and applies ``step`` to it once."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(spark, layers, name, batch_id):
             return
-        detail = step(batch)
-        _mark(spark, layers, name, batch_id, detail or "")
+        landed = _land(spark, layers, name, batch, batch_id)
+        try:
+            detail = step(spark.table(landed))
+            _mark(spark, layers, name, batch_id, detail or "")
+        finally:
+            # The landed table was written above for this micro-batch only.
+            spark.sql(f"DROP TABLE IF EXISTS {landed}")
     return apply
 
 
@@ -136,10 +153,16 @@ def stream_running_order(spark: SparkSession, layers: Layers, laps_path: str, ch
     table = layers.presentation("running_order")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("race_id", "driver_id", F.col("m.lap").alias("last_lap"),
-                            F.col("m.position").alias("position"), F.col("m.milliseconds").alias("milliseconds"))
-        tables.upsert(spark, with_race_group(rows, layers.race_group_size), table, ["race_id", "driver_id"],
-                      RACE_GROUP, check=False)
+        landed = _land(spark, layers, "running_order", batch, batch_id)
+        try:
+            rows = spark.table(landed).select(
+                "race_id", "driver_id", F.col("m.lap").alias("last_lap"), F.col("m.position").alias("position"),
+                F.col("m.milliseconds").alias("milliseconds"))
+            tables.upsert(spark, with_race_group(rows, layers.race_group_size), table, ["race_id", "driver_id"],
+                          RACE_GROUP, check=False)
+        finally:
+            # The landed table was written above for this micro-batch only.
+            spark.sql(f"DROP TABLE IF EXISTS {landed}")
 
     writer = (state.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
