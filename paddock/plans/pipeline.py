@@ -26,6 +26,9 @@ from paddock.operators.quality import LATEST, REASON
 from paddock.plans import presentation as pres
 from paddock.plans.ingest import (RACE_GROUP, Layers, LoadOutcome, columns_of, load_drops, read_processed,
                                   with_race_group)
+from paddock.plans.current_sql import (CALCULATED_AFTER_SQL, CURRENT_LAP_TIMES_SQL, CURRENT_PIT_STOPS_SQL,
+                                       CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
+                                       RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import DATASETS, FILE_DATE
 
@@ -234,3 +237,42 @@ def results_partition_reload(spark: SparkSession, layers: Layers, source: DropSo
     df = to_processed("results", rows, layers.data_source, clock=layers.clock)
     tables.overwrite_partitions(spark, df, table, "race_id")
     return spark.table(table).select(*columns_of("results"))
+
+
+# ---------------------------------------------------------------------------
+# Table sizes after every drop, stated in SQL over the raw tables.
+
+TABLE_SIZES_SQL = sql_with(
+    RESULTS_BY_DROP_SQL, CURRENT_RESULTS_SQL, CURRENT_LAP_TIMES_SQL, CURRENT_PIT_STOPS_SQL, CURRENT_QUALIFYING_SQL,
+    DIMENSIONS_SQL, RACE_RESULTS_AFTER_SQL, CALCULATED_AFTER_SQL, body="""
+SELECT 'circuits' AS table_name, count(*) AS row_count FROM circuits WHERE circuitId IS NOT NULL
+UNION ALL SELECT 'races', count(*) FROM races WHERE raceId IS NOT NULL
+UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE constructorId IS NOT NULL
+UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE driverId IS NOT NULL
+UNION ALL SELECT 'results', count(*) FROM current_results
+UNION ALL SELECT 'pit_stops', count(*) FROM current_pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM current_lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM current_qualifying
+UNION ALL SELECT 'race_results', count(*) FROM race_results
+UNION ALL SELECT 'driver_standings', count(*) FROM (
+  SELECT DISTINCT race_year, driver_name, driver_nationality FROM race_results)
+UNION ALL SELECT 'constructor_standings', count(*) FROM (SELECT DISTINCT race_year, team FROM race_results)
+UNION ALL SELECT 'calculated_race_results', count(*) FROM calculated""")
+
+PROCESSED_SIZES_SQL = f"""
+SELECT * FROM ({TABLE_SIZES_SQL})
+WHERE table_name IN ('circuits', 'races', 'constructors', 'drivers', 'results', 'pit_stops', 'lap_times',
+                     'qualifying')"""
+
+DIMENSION_SIZES_SQL = f"""
+SELECT * FROM ({TABLE_SIZES_SQL}) WHERE table_name IN ('circuits', 'races', 'constructors', 'drivers')"""
+
+RAW_DROP_SIZES_SQL = sql_with(LATEST_DROP_SQL, body="""
+SELECT 'circuits' AS table_name, count(*) AS row_count FROM circuits
+UNION ALL SELECT 'races', count(*) FROM races
+UNION ALL SELECT 'constructors', count(*) FROM constructors
+UNION ALL SELECT 'drivers', count(*) FROM drivers
+UNION ALL SELECT 'results', count(*) FROM results WHERE file_date = (SELECT file_date FROM latest_drop)
+UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops WHERE file_date = (SELECT file_date FROM latest_drop)
+UNION ALL SELECT 'lap_times', count(*) FROM lap_times WHERE file_date = (SELECT file_date FROM latest_drop)
+UNION ALL SELECT 'qualifying', count(*) FROM qualifying WHERE file_date = (SELECT file_date FROM latest_drop)""")

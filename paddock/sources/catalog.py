@@ -46,7 +46,11 @@ def register_raw_tables(spark: SparkSession, source: DropSource, database: str,
             spark.sql(f"CREATE TABLE {name} ({_ddl(EXTERNAL_SCHEMAS[ds])}) USING {fmt} OPTIONS ({opts})")
         elif isinstance(source, TableDrops):
             path = source.paths[ds]
-            cols = ", ".join(f"`{f.name}`" for f in raw_table_schema(ds).fields)
+            external = {f.name: f.dataType for f in EXTERNAL_SCHEMAS[ds].fields}
+            cols = ", ".join(
+                f"try_cast(`{f.name}` AS {external[f.name].simpleString()}) AS `{f.name}`"
+                if f.name in external and external[f.name] != f.dataType else f"`{f.name}`"
+                for f in raw_table_schema(ds).fields)
             where = f" WHERE `{FILE_DATE}` = '{file_date}'" if ds in FACTS else ""
             spark.sql(f"CREATE VIEW {name} AS SELECT {cols} FROM {source.fmt}.`{path}`{where}")
         else:

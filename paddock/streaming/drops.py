@@ -197,3 +197,12 @@ def stream_drop_arrivals(spark: SparkSession, layers: Layers, source: TableDrops
         return f"applied={','.join(pending)}"
 
     return _run(arrivals, _once(spark, layers, "drop_arrivals", step), checkpoint, available_now)
+
+
+# The running order stated in SQL over the raw lap times, for checking the stream.
+RUNNING_ORDER_SQL = """
+SELECT race_id, driver_id, m.lap AS last_lap, m.position AS position, m.milliseconds AS milliseconds FROM (
+  SELECT raceId AS race_id, driverId AS driver_id,
+         max({'lap': lap, 'file_date': file_date, 'position': position, 'milliseconds': milliseconds}) AS m
+  FROM lap_times WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL
+  GROUP BY raceId, driverId)"""
