@@ -149,3 +149,26 @@ def test_start_time_of_unparseable_text_is_null(spark, folder):
     races = {r["race_id"]: r["race_timestamp"] for r in spark.table(layers.processed("races")).collect()}
     assert races[2] is None
     assert races[1] == dt.datetime(2020, 7, 5, 13, 10, 0)
+
+
+def test_reports_read_the_store_like_the_recomputation(spark, folder):
+    from paddock.plans import analytics, laps
+    from paddock.plans.stored import Store
+
+    src = TableDrops.in_folder(spark, folder)
+    layers = new_layers(spark)
+    pipeline.refresh_all_drops(spark, layers, src)
+    store, snap = Store(spark, layers, src), Snapshot(src)
+    for s in (store, snap):
+        s.calendar = analytics.race_calendar(s.raw("races"))
+    checks = [
+        lambda s: analytics.race_winners(s.results, s.calendar, s.drivers, s.constructors),
+        lambda s: analytics.driver_career_summary(s.results, s.calendar, s.drivers),
+        lambda s: laps.lap_time_stats(s.lap_times),
+        lambda s: laps.pit_stop_summary(s.pit_stops),
+        lambda s: analytics.pole_positions(s.qualifying, s.calendar),
+        lambda s: reports.dominance(s.calculated_race_results, "team_name", 1),
+        lambda s: analytics.nationality_points(s.race_results),
+    ]
+    for check in checks:
+        assert _rows(check(store)) == _rows(check(snap))
