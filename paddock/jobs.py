@@ -583,3 +583,22 @@ def driver_elo_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers.ensure(spark)
     ratings = models.elo_ratings(spark, s.results, _calendar(s), layers.presentation("driver_ratings"))
     return models.rating_table(ratings, s.drivers)
+
+
+# Further reports ------------------------------------------------------------
+
+def circuit_retirement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of starters not classified per circuit and decade."""
+    s = snapshot(spark, tables_dir)
+    return analytics.circuit_retirement_rates(s.results, _calendar(s), s.circuits)
+
+
+def teammate_qualifying_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season qualifying head-to-head between teammates."""
+    s = snapshot(spark, tables_dir)
+    return analytics.teammate_qualifying_head_to_head(s.qualifying, _calendar(s))
+
+
+def normalised_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season driver standings re-scored on the all-era top-ten scale."""
+    return analytics.normalised_standings(snapshot(spark, tables_dir).calculated_race_results)

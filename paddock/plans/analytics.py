@@ -275,6 +275,47 @@ def approx_distinct_drivers_per_season(results: DataFrame, calendar: DataFrame,
                     "starts"))
 
 
+def circuit_retirement_rates(results: DataFrame, calendar: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Starters and non-classified starters per circuit and decade."""
+    rows = results.join(calendar.select("race_id", "race_year", "circuit_id"), "race_id")
+    agg = rows.groupBy("circuit_id", (F.floor(F.col("race_year") / 10) * 10).cast("int").alias("decade")).agg(
+        F.count(F.lit(1)).alias("starters"), _count_if(F.col("position").isNull()).alias("retirements"))
+    return (agg.join(circuits.select("circuit_id", F.col("name").alias("circuit_name")), "circuit_id", "left")
+            .select("circuit_id", "circuit_name", "decade", "starters", "retirements",
+                    (F.col("retirements") / F.col("starters")).alias("retirement_share")))
+
+
+def teammate_qualifying_head_to_head(qualifying: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Season qualifying head-to-head between drivers of one team in one race, both orders.
+
+    Pairs per race are bounded by the cars one team enters.
+    """
+    rows = (qualifying.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
+            .join(calendar.select("race_id", "race_year"), "race_id")
+            .groupBy("race_id", "race_year", "constructor_id", "driver_id").agg(F.min("position").alias("position")))
+    mate = rows.select("race_id", "constructor_id", F.col("driver_id").alias("teammate_id"),
+                       F.col("position").alias("mate_position"))
+    pairs = rows.join(mate, ["race_id", "constructor_id"]).where(F.col("driver_id") != F.col("teammate_id"))
+    per_race = pairs.groupBy("race_year", "race_id", "driver_id", "teammate_id").agg(
+        F.max(F.col("position") < F.col("mate_position")).alias("ahead"))
+    return per_race.groupBy("race_year", "driver_id", "teammate_id").agg(
+        F.count(F.lit(1)).alias("sessions"), _count_if(F.col("ahead")).alias("ahead"))
+
+
+def normalised_standings(scored: DataFrame) -> DataFrame:
+    """Season driver standings on one scale for all eras: the top-ten scores summed.
+
+    Ranked by the summed score, then by wins (scored finishes in first place),
+    ties sharing a rank.
+    """
+    agg = scored.groupBy("race_year", "driver_name").agg(
+        F.sum("calculated_points").cast("long").alias("scored_points"),
+        _count_if(F.col("position") == 1).alias("wins"),
+        F.count(F.lit(1)).alias("scored_finishes"))
+    w = Window.partitionBy("race_year").orderBy(F.col("scored_points").desc(), F.col("wins").desc())
+    return agg.withColumn("rank", F.rank().over(w))
+
+
 # ---------------------------------------------------------------------------
 # The same reports stated in SQL over the raw tables, for checking the plans.
 
@@ -416,3 +457,26 @@ SELECT qualify_id, race_id, driver_id, best_ms, CAST(best_ms - min(best_ms) OVER
 FROM (SELECT qualify_id, race_id, driver_id,
              CAST(least({_lap_ms_sql('q1')}, {_lap_ms_sql('q2')}, {_lap_ms_sql('q3')}) AS INTEGER) AS best_ms
       FROM current_qualifying)""")
+
+
+CIRCUIT_RETIREMENT_RATES_SQL = sql_with(*_RESULTS, body="""
+SELECT c.circuit_id, any_value(ci.name) AS circuit_name, CAST(floor(c.race_year / 10) * 10 AS INTEGER) AS decade,
+       count(*) AS starters, count(*) FILTER (WHERE r.position IS NULL) AS retirements,
+       count(*) FILTER (WHERE r.position IS NULL) / count(*) AS retirement_share
+FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+LEFT JOIN circuits ci ON c.circuit_id = ci.circuitId
+GROUP BY c.circuit_id, CAST(floor(c.race_year / 10) * 10 AS INTEGER)""")
+
+TEAMMATE_QUALIFYING_HEAD_TO_HEAD_SQL = sql_with(CURRENT_QUALIFYING_SQL, DIMENSIONS_SQL, body="""
+, entries AS (
+  SELECT q.race_id, c.race_year, q.constructor_id, q.driver_id, min(q.position) AS position
+  FROM current_qualifying q JOIN calendar c ON q.race_id = c.race_id
+  WHERE q.driver_id IS NOT NULL AND q.constructor_id IS NOT NULL
+  GROUP BY q.race_id, c.race_year, q.constructor_id, q.driver_id),
+per_race AS (
+  SELECT a.race_year, a.race_id, a.driver_id, b.driver_id AS teammate_id, bool_or(a.position < b.position) AS ahead
+  FROM entries a JOIN entries b
+    ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id <> b.driver_id
+  GROUP BY a.race_year, a.race_id, a.driver_id, b.driver_id)
+SELECT race_year, driver_id, teammate_id, count(*) AS sessions, count(*) FILTER (WHERE ahead) AS ahead
+FROM per_race GROUP BY race_year, driver_id, teammate_id""").replace("\n\n, entries", ",\nentries")

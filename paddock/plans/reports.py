@@ -111,3 +111,11 @@ RANKED_DOMINANT_DRIVERS_SQL = ranked_dominance_sql("driver_name", DRIVER_MIN_RAC
 RANKED_DOMINANT_TEAMS_SQL = ranked_dominance_sql("team_name", TEAM_MIN_RACES, "team_rank")
 DOMINANT_DRIVER_YEARLY_TREND_SQL = yearly_trend_sql("driver_name", DRIVER_MIN_RACES, DRIVER_TOP_K)
 DOMINANT_TEAM_YEARLY_TREND_SQL = yearly_trend_sql("team_name", TEAM_MIN_RACES, TEAM_TOP_K)
+
+
+NORMALISED_STANDINGS_SQL = sql_with(*_SCORED, body="""
+SELECT race_year, driver_name, CAST(sum(calculated_points) AS BIGINT) AS scored_points,
+       count(*) FILTER (WHERE position = 1) AS wins, count(*) AS scored_finishes,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(calculated_points) DESC,
+                         count(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
+FROM calculated GROUP BY race_year, driver_name""")
