@@ -127,9 +127,9 @@ def _stage_name(table: str) -> str:
 def _touched_filter(spark: SparkSession, target: DataFrame, source: DataFrame, part: str) -> DataFrame:
     """Rows of ``target`` in the partitions that ``source`` touches."""
     touched = source.select(part).distinct()
-    n = touched.count()
-    if n <= PRUNE_LIST_LIMIT:
-        values = [r[0] for r in touched.collect()]
+    listed = touched.limit(PRUNE_LIST_LIMIT + 1).collect()
+    if len(listed) <= PRUNE_LIST_LIMIT:
+        values = [r[0] for r in listed]
         cond = F.col(part).isin(values)
         if any(v is None for v in values):
             cond = cond | F.col(part).isNull()
