@@ -68,3 +68,25 @@ def test_running_order(spark):
     got = sorted(tuple(r) for r in spark.table(layers.presentation("running_order"))
                  .select(*drops.RUNNING_ORDER_COLUMNS).collect())
     assert got == [(1, 1, 1, 1, 90000), (3, 1, 1, 1, 89000)]
+
+
+def test_drop_arrivals_apply_every_drop_once(spark):
+    layers = _layers(spark)
+    landing = os.path.join(layers.root, "landing")
+    folder = season_tables(spark)
+    paths = dict(TableDrops.in_folder(spark, folder).paths)
+    for fact in ("results", "pit_stops", "lap_times", "qualifying"):
+        paths[fact] = os.path.join(landing, fact)
+    src = TableDrops(spark, paths)
+    ckpt = os.path.join(layers.root, "ckpt")
+    # The newer drop lands first; the older one arrives later and is still applied.
+    for fact in ("results", "pit_stops", "lap_times", "qualifying"):
+        _land(spark, paths[fact], fact, DROP_B)
+    drops.stream_drop_arrivals(spark, layers, src, ckpt, max_files_per_trigger=1)
+    assert pipeline.applied_drops(spark, layers) == {DROP_B}
+    for fact in ("results", "pit_stops", "lap_times", "qualifying"):
+        _land(spark, paths[fact], fact, DROP_A)
+    drops.stream_drop_arrivals(spark, layers, src, ckpt, max_files_per_trigger=1)
+    assert pipeline.applied_drops(spark, layers) == {DROP_A, DROP_B}
+    log = spark.table(layers.processed("load_log")).where("step = 'ingest'")
+    assert log.groupBy("file_date").count().where("count > 1").count() == 0
