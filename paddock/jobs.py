@@ -268,16 +268,24 @@ def dominant_teams_2001_2011(spark, tables_dir, m: int = reports.TEAM_MIN_RACES)
     return reports.dominance(snapshot(spark, tables_dir).calculated_race_results, "team_name", m, (2001, 2011))
 
 
-def ranked_dominant_drivers(spark, tables_dir, m: int = reports.DRIVER_MIN_RACES):
-    """All-time dominant drivers with their rank by mean score."""
-    return reports.ranked_dominance(snapshot(spark, tables_dir).calculated_race_results, "driver_name", m,
-                                    "driver_rank")
-
-
-def ranked_dominant_teams(spark, tables_dir, m: int = reports.TEAM_MIN_RACES):
-    """All-time dominant teams with their rank by mean score per car."""
-    return reports.ranked_dominance(snapshot(spark, tables_dir).calculated_race_results, "team_name", m,
-                                    "team_rank")
+def ranked_dominant_drivers(spark, tables_dir, m: int = reports.DRIVER_MIN_RACES,
+                            view: str | None = "dominant_drivers_ranked"):
+    """All-time dominant drivers with their rank by mean score, also named as a session view for charts."""
+    df = reports.ranked_dominance(snapshot(spark, tables_dir).calculated_race_results, "driver_name", m,
+                                  "driver_rank")
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
+def ranked_dominant_teams(spark, tables_dir, m: int = reports.TEAM_MIN_RACES,
+                          view: str | None = "dominant_teams_ranked"):
+    """All-time dominant teams with their rank by mean score per car, also named as a session view."""
+    df = reports.ranked_dominance(snapshot(spark, tables_dir).calculated_race_results, "team_name", m,
+                                  "team_rank")
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
 
 
 def dominant_driver_yearly_trend(spark, tables_dir, m: int = reports.DRIVER_MIN_RACES,

@@ -57,6 +57,12 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
 
 
+def describe_database(spark: SparkSession, name: str) -> dict[str, str]:
+    """Name, description and location of a database."""
+    db = spark.catalog.getDatabase(name)
+    return {"name": db.name, "description": db.description or "", "location": db.locationUri}
+
+
 def drop_database(spark: SparkSession, name: str) -> None:
     """Drop a database with all its tables."""
     spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")

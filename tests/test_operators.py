@@ -170,3 +170,8 @@ def test_column_helpers(spark):
     races = spark.createDataFrame([(dt.date(2020, 7, 5), "13:10:00"), (dt.date(2020, 7, 5), "TBC"),
                                    (dt.date(2020, 7, 5), None)], "d date, t string")
     assert [r[0] for r in races.select(race_start("d", "t")).collect()] == [dt.datetime(2020, 7, 5, 13, 10), None, None]
+
+
+def test_database_description(spark, db):
+    info = tables.describe_database(spark, db)
+    assert info["name"] == db and info["location"].endswith(f"{db}.db")
