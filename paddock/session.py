@@ -30,3 +30,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+# Settings suggested for a large cluster reading the full history. Adaptive
+# execution picks join strategies and partition counts at run time, splits
+# skewed join partitions and rebalanced writes, and merges small ones.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str] = CLUSTER_SETTINGS) -> None:
+    """Apply session-level settings to a running session."""
+    for k, v in settings.items():
+        spark.conf.set(k, v)
