@@ -86,7 +86,3 @@ def matches_glob(value: str | Column, pattern: str) -> Column:
     """Whole-value, case-sensitive wildcard match of a string column."""
     return col(value).like(glob_to_like(pattern))
 
-
-def equal_or_both_null(a: Column, b: Column) -> Column:
-    """Null-safe equality: NULL equals NULL."""
-    return a.eqNullSafe(b)

@@ -23,7 +23,6 @@ from paddock.plans.ingest import Layers
 from paddock.session import checkpoint_root
 from paddock.sources import catalog
 from paddock.sources.raw import TableDrops
-from paddock.sources.schemas import DIMENSIONS, FACTS
 
 
 def store_root(spark: SparkSession) -> str:
@@ -511,7 +510,6 @@ def export_processed_parquet(spark, tables_dir, d: str | None = None, data_sourc
     return audit.export_processed_parquet(spark, s, root or store_root(spark) + "/export")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DIMENSIONS", "FACTS"]
 
 
 # Streaming -----------------------------------------------------------------

@@ -24,7 +24,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +39,6 @@ class KeyError_(ValueError):
     """The source of a write breaks a key rule (NULL or repeated keys)."""
 
 
-@dataclass
-class WriteOutcome:
-    table: str
-    source_rows: int
-    stored_rows: int | None = None
-
-
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, load_time, race_start
 from paddock.operators import tables
-from paddock.operators.quality import (REASON, decide_keyed, decide_results, kept_rows, latest_rows,
+from paddock.operators.quality import (decide_keyed, decide_results, kept_rows, latest_rows,
                                        rejected_rows)
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import DIMENSIONS, FACTS, FILE_DATE
@@ -287,7 +287,3 @@ def load_drops(spark: SparkSession, layers: Layers, source: DropSource, dates: S
             out.append(LoadOutcome(ds, -1, error=f"{type(exc).__name__}: {exc}"))
     return out
 
-
-def quarantined_rows(rejected: DataFrame) -> DataFrame:
-    """Set-aside rows with their reason, for reports."""
-    return rejected.select(*[c for c in rejected.columns if c != REASON], REASON)

@@ -10,8 +10,6 @@ distributed aggregation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -227,6 +225,3 @@ def rating_table(ratings: DataFrame, drivers: DataFrame) -> DataFrame:
     return global_rank(named, "rating", "rating_rank").select(
         "driver_id", "driver_name", "rating", "races", "last_year", "rating_rank")
 
-
-def logistic(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

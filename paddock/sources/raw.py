@@ -15,7 +15,8 @@ Both always read with the declared schemas of ``schemas.RAW_SCHEMAS``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,7 +116,7 @@ class TableDrops(DropSource):
         return sorted(r[0] for r in dates.distinct().collect())
 
 
-# Upstream exchange layout: entry name, reader and header flag per dataset.
+# Dated-folder layout: the entry name and the kind of reader per dataset.
 FOLDER_ENTRIES: dict[str, tuple[str, str]] = {
     "circuits": ("circuits.csv", "csv"),
     "races": ("races.csv", "csv"),
@@ -186,12 +187,5 @@ class FolderDrops(DropSource):
         if not fs.exists(root):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-        import re
         return sorted(n for n in names if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n))
 
-
-def latest_date(dates: Iterable[str]) -> str:
-    ds = sorted(dates)
-    if not ds:
-        raise ValueError("no drops found")
-    return ds[-1]

@@ -66,6 +66,7 @@ def features(spark, sf01):
 
 def test_finish_probability_is_calibrated_on_later_seasons(features):
     scored = models.finish_probability(features)
+    assert 0.0 <= models.finish_probability_auc(scored) <= 1.0
     row = scored.agg(F.min("p_finish"), F.max("p_finish"), F.avg("p_finish"), F.avg("classified")).first()
     assert 0.0 <= row[0] and row[1] <= 1.0
     assert abs(row[2] - row[3]) <= 0.05

@@ -106,6 +106,14 @@ def test_wildcard_reads_only_matching_drops(spark, root):
     assert FolderDrops(spark, root).read_pattern("results", "2021-03-28").count() == 1
 
 
+def test_reading_only_matching_parts(spark, root):
+    from paddock.sources.raw import read_matching
+    from paddock.sources.schemas import RAW_SCHEMAS
+
+    df = read_matching(spark, f"{root}/{A}/lap_times", "part-1*", "csv", RAW_SCHEMAS["lap_times"], header=False)
+    assert sorted(r["lap"] for r in df.collect()) == [1, 2]
+
+
 def test_drop_dates_are_listed_in_order(spark, root):
     assert FolderDrops(spark, root).drop_dates() == [A, B]
 
