@@ -40,3 +40,31 @@ def test_lap_scan_reads_only_needed_columns(spark, sf001):
 def test_lap_rules_shuffle_twice(spark, sf001):
     plan = _plan(jobs.lap_time_stats(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_reads_only_touched_partitions(spark):
+    import uuid
+
+    from paddock.operators import tables
+
+    db = f"plan_{uuid.uuid4().hex[:8]}"
+    tables.create_database(spark, db, spark.conf.get("spark.checkpoint.dir") + f"/{db}.db")
+    t = f"{db}.facts"
+    tables.replace_table(spark.createDataFrame([(k, k // 10, "v") for k in range(100)], "k long, g long, v string"),
+                         t, "g")
+    source = spark.createDataFrame([(5, 0, "new")], "k long, g long, v string")
+    slice_plan = _plan(tables._touched_filter(spark, spark.table(t), source, "g"))
+    assert "PartitionFilters: [isnotnull(g" in slice_plan and " = 0)]" in slice_plan
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        outs = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            df = jobs.driver_career_summary(spark, sf001)
+            outs.append(sorted(tuple(r) for r in df.collect()))
+        assert outs[0] == outs[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
