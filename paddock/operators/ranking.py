@@ -5,10 +5,12 @@ single partition. ``global_rank`` gives the same numbers (ties share a rank
 and leave a gap) from distributed steps:
 
 1. count rows per distinct value (a hash aggregation);
-2. range-partition the distinct values in descending order, and total the
-   counts of each range (one small row per range);
-3. a range's offset is the total of all ranges with greater values, computed
-   on those few rows; within a range, a running total gives the rest;
+2. cut the distinct values into ranges at approximate quantiles, so each
+   range holds about the same number of distinct values; a value's range is
+   a pure function of the value, so every step sees the same ranges;
+3. a range's offset is the number of rows in all ranges of greater values,
+   computed on one small row per range; within a range, a running total
+   over its distinct values gives the rest;
 4. join the rank of each value back to the rows.
 """
 
@@ -23,10 +25,13 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", ranges: int |
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = (counts.repartitionByRange(n, F.col(value).desc_nulls_last())
-              .withColumn("_range", F.spark_partition_id()))
-    # A NULL value sorts after every number: place it in its own last range.
-    ranged = ranged.withColumn("_range", F.when(F.col(value).isNull(), F.lit(n)).otherwise(F.col("_range")))
+    probs = [i / n for i in range(1, n)]
+    # At most n - 1 boundary values reach the driver.
+    bounds = sorted(set(counts.where(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001))) if probs else []
+    greater = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b > F.col(value))) \
+        if bounds else F.lit(0)
+    ranged = counts.withColumn(
+        "_range", F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(greater))
     totals = ranged.groupBy("_range").agg(F.sum("_cnt").alias("_range_rows"))
     # At most n + 1 rows: a single-partition window here is bounded by ``n``.
     offsets = totals.select(

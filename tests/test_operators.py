@@ -148,11 +148,14 @@ def test_latest_per_key(spark):
         (1, "b", "2021-02-01"), (2, "c", "2021-01-01")]
 
 
-def test_global_rank_equals_sql_rank(spark):
-    rnd = random.Random(3)
-    rows = [(i, rnd.choice([None, 1.0, 2.5, 2.5, 3.0, 7.0, 7.0, 7.0, 9.5])) for i in range(200)]
+@pytest.mark.parametrize("ranges", [1, 5, 17])
+def test_global_rank_equals_sql_rank(spark, ranges):
+    rnd = random.Random(ranges)
+    # A third of the rows share one value; the rest are spread out, some NULL.
+    rows = [(i, 7.0 if i % 3 == 0 else rnd.choice([None, rnd.uniform(0, 100), float(rnd.randint(0, 20))]))
+            for i in range(900)]
     df = spark.createDataFrame(rows, "id long, v double")
-    got = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk", ranges=5).collect()}
+    got = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk", ranges=ranges).collect()}
     w = Window.orderBy(F.col("v").desc_nulls_last())
     exp = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(w)).collect()}
     assert got == exp
