@@ -225,13 +225,17 @@ def results_partition_reload(spark: SparkSession, layers: Layers, source: DropSo
     rows for them; no de-duplication. Over several drops, a race therefore
     holds the rows of the latest drop that named it, which one aggregation
     and one join find in a single pass. Rows without a race id (broken lines)
-    are set aside.
+    are set aside in a quarantine table.
     """
     from paddock.plans.ingest import to_processed
 
     layers.ensure(spark)
     table = layers.processed("results_by_race")
-    raw = source.read("results", sorted(dates)).where(F.col("raceId").isNotNull())
+    batch = source.read("results", sorted(dates))
+    set_aside = batch.where(F.col("raceId").isNull()).withColumn(REASON, F.lit("null_key"))
+    tables.overwrite_partitions(spark, set_aside.withColumn("quarantined_at", load_time(layers.clock)),
+                                layers.processed("quarantine_results_by_race"), FILE_DATE)
+    raw = batch.where(F.col("raceId").isNotNull())
     newest = raw.groupBy("raceId").agg(F.max(FILE_DATE).alias("_newest"))
     rows = (raw.join(newest, "raceId").where(F.col(FILE_DATE) == F.col("_newest")).drop("_newest"))
     df = to_processed("results", rows, layers.data_source, clock=layers.clock)

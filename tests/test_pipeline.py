@@ -172,3 +172,15 @@ def test_reports_read_the_store_like_the_recomputation(spark, folder):
     ]
     for check in checks:
         assert _rows(check(store)) == _rows(check(snap))
+
+
+def test_partition_replace_keeps_only_the_latest_drop_of_each_race(spark, folder):
+    src = TableDrops.in_folder(spark, folder)
+    layers = new_layers(spark)
+    df = pipeline.results_partition_reload(spark, layers, src, [DROP_A, DROP_B])
+    by_race = {}
+    for r in df.collect():
+        by_race.setdefault(r["race_id"], []).append((r["result_id"], r["file_date"]))
+    assert sorted(by_race[1]) == [(1, DROP_A), (2, DROP_A), (3, DROP_A), (7, DROP_A)]
+    assert by_race[2] == [(6, DROP_B)]
+    assert sorted(by_race[3]) == [(8, DROP_B), (9, DROP_B), (10, DROP_B), (11, DROP_B)]
