@@ -137,37 +137,35 @@ K_FACTOR = 24.0
 BIN_WIDTH = 10.0
 
 
-def _expected_vs_field(entrants: DataFrame) -> DataFrame:
-    """Each entrant's mean expected score against every other entrant of the race.
-
-    Opponents' ratings are grouped into bins of ``BIN_WIDTH`` points per race,
-    so the work per entrant is bounded by the number of bins, not by the
-    size of the field.
-    """
-    bins = (entrants.groupBy("race_id", F.floor(F.col("rating") / BIN_WIDTH).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("cnt"), F.avg("rating").alias("bin_rating")))
-    field = entrants.groupBy("race_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = entrants.join(bins, "race_id")
-    logistic = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("bin_rating") - F.col("rating")) / 400.0))
-    exp = pairs.groupBy("race_id", "driver_id").agg(F.sum(F.col("cnt") * logistic).alias("s"))
-    return (exp.join(field, "race_id")
-            .select("race_id", "driver_id",
-                    ((F.col("s") - 0.5) / F.greatest(F.col("n") - 1, F.lit(1))).alias("expected"), "n"))
-
-
-def _actual_score(season: DataFrame) -> DataFrame:
-    """Fraction of the race's other entrants each driver finished ahead of (ties count half).
-
-    Unclassified cars share the last places; the order is positionOrder.
+def _season_scores(entrants: DataFrame) -> DataFrame:
+    """Each entrant's actual and expected score in each race of a season.
+
+    Actual: the fraction of the race's other entrants finished ahead of
+    (ties count half; unclassified cars share the last places). Expected: the
+    mean Elo expectation against every other entrant, with opponents'
+    ratings grouped into bins of ``BIN_WIDTH`` points, so the work per
+    entrant is bounded by the number of bins, not the size of the field.
+    Every window runs on one hash partitioning by race.
     """
-    w = Window.partitionBy("race_id")
-    place = F.coalesce(F.col("position"), F.lit(10_000))
-    ranked = season.withColumn("_place", place)
-    behind = F.count(F.lit(1)).over(w.orderBy(F.col("_place").desc()).rangeBetween(Window.unboundedPreceding, -1))
-    ties = F.count(F.lit(1)).over(w.orderBy("_place").rangeBetween(0, 0)) - 1
-    n = F.count(F.lit(1)).over(w)
-    return ranked.select("race_id", "driver_id",
-                         ((F.coalesce(behind, F.lit(0)) + 0.5 * ties) / F.greatest(n - 1, F.lit(1))).alias("actual"))
+    race = Window.partitionBy("race_id")
+    rows = (entrants.repartition("race_id")
+            .withColumn("_place", F.coalesce(F.col("position"), F.lit(10_000)))
+            .withColumn("_bin", F.floor(F.col("rating") / BIN_WIDTH)))
+    by_bin = Window.partitionBy("race_id", "_bin")
+    rows = (rows.withColumn("_bin_cnt", F.count(F.lit(1)).over(by_bin))
+            .withColumn("_bin_rating", F.avg("rating").over(by_bin))
+            .withColumn("_n", F.count(F.lit(1)).over(race)))
+    bins = F.collect_set(F.struct("_bin", "_bin_cnt", "_bin_rating")).over(race)
+    expected_sum = F.aggregate(
+        bins, F.lit(0.0),
+        lambda acc, b: acc + b["_bin_cnt"] / (1.0 + F.pow(F.lit(10.0), (b["_bin_rating"] - F.col("rating")) / 400.0)))
+    others = F.greatest(F.col("_n") - 1, F.lit(1))
+    behind = F.count(F.lit(1)).over(race.orderBy(F.col("_place").desc()).rangeBetween(Window.unboundedPreceding, -1))
+    ties = F.count(F.lit(1)).over(race.orderBy("_place").rangeBetween(0, 0)) - 1
+    return rows.select(
+        "race_id", "driver_id",
+        ((F.coalesce(behind, F.lit(0)) + 0.5 * ties) / others).alias("actual"),
+        ((expected_sum - 0.5) / others).alias("expected"))
 
 
 def elo_ratings(spark: SparkSession, results: DataFrame, calendar: DataFrame, work_table: str,
@@ -195,7 +193,7 @@ def elo_ratings(spark: SparkSession, results: DataFrame, calendar: DataFrame, wo
         season = spark.table(entries_table).where(F.col("race_year") == year)
         entrants = (season.join(ratings.select("driver_id", "rating"), "driver_id", "left")
                     .withColumn("rating", F.coalesce(F.col("rating"), F.lit(START_RATING))))
-        delta = (_expected_vs_field(entrants).join(_actual_score(season), ["race_id", "driver_id"])
+        delta = (_season_scores(entrants)
                  .groupBy("driver_id").agg(F.sum(F.lit(k) * (F.col("actual") - F.col("expected"))).alias("d"),
                                           F.count(F.lit(1)).alias("n_races")))
         updated = (ratings.join(delta, "driver_id", "full_outer")
