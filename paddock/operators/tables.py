@@ -35,7 +35,7 @@ from paddock.operators.quality import any_null
 PRUNE_LIST_LIMIT = 10_000
 
 
-class KeyError_(ValueError):
+class KeyRuleError(ValueError):
     """The source of a write breaks a key rule (NULL or repeated keys)."""
 
 
@@ -109,11 +109,11 @@ def check_keys(df: DataFrame, keys: Sequence[str], allow_repeats: bool = False)
     """Fail when a key column is NULL or, unless allowed, a key occurs twice."""
     bad = df.where(any_null(keys)).limit(1).count()
     if bad:
-        raise KeyError_(f"NULL in key columns {list(keys)}")
+        raise KeyRuleError(f"NULL in key columns {list(keys)}")
     if not allow_repeats:
         dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
         if dup:
-            raise KeyError_(f"repeated key in {list(keys)}")
+            raise KeyRuleError(f"repeated key in {list(keys)}")
 
 
 def _stage_name(table: str) -> str:

@@ -44,9 +44,9 @@ def test_upsert_inserts_updates_and_leaves_other_partitions(spark, db):
 
 def test_upsert_rejects_bad_keys(spark, db):
     t = f"{db}.checked"
-    with pytest.raises(tables.KeyError_):
+    with pytest.raises(tables.KeyRuleError):
         tables.upsert(spark, spark.createDataFrame([(1, 0), (1, 0)], "k long, g long"), t, ["k"], "g")
-    with pytest.raises(tables.KeyError_):
+    with pytest.raises(tables.KeyRuleError):
         tables.upsert(spark, spark.createDataFrame([(None, 0)], "k long, g long"), t, ["k"], "g")
 
 
