@@ -83,3 +83,25 @@ def test_race_result_collisions_are_set_aside(spark):
     assert [(r["race_id"], r["driver_name"]) for r in kept.collect()] == [(2, "Ann Lee")]
     assert sorted(r["reason"] for r in rejected.collect()) == ["collision", "collision", "null_key"]
     assert rejected.where(F.col("reason") == "null_key").count() == 1
+
+
+def test_drop_validation_threshold(spark):
+    import uuid
+
+    import pytest
+
+    from paddock.operators import tables
+    from paddock.plans import audit
+
+    counts = spark.createDataFrame(
+        [("results", "rows", 100), ("results", "null_key", 10), ("results", "repeat", 50),
+         ("lap_times", "rows", 0), ("lap_times", "orphan", 0)],
+        "table_name string, check string, row_count bigint")
+    db = f"val_{uuid.uuid4().hex[:8]}"
+    tables.create_database(spark, db, spark.conf.get("spark.checkpoint.dir") + f"/{db}.db")
+    warned = audit.enforce(spark, counts, f"{db}.checks", audit.Threshold(max_share=0.05, fail=False))
+    assert warned == ["results.null_key=10"]  # repeats are not a rejecting check by default
+    assert spark.table(f"{db}.checks").count() == 5
+    with pytest.raises(audit.DropRejected):
+        audit.enforce(spark, counts, None, audit.Threshold(max_share=0.05))
+    assert audit.enforce(spark, counts, None, audit.Threshold(max_share=0.2)) == []
