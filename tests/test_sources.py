@@ -127,3 +127,20 @@ def test_register_raw_tables(spark, root):
     # Registering again replaces the registrations.
     again = {r[0]: r[1] for r in catalog.register_raw_tables(spark, FolderDrops(spark, root), db, B).collect()}
     assert again["results"] == 1
+
+
+def test_refresh_from_dated_folders(spark, root):
+    from paddock.plans import pipeline
+    from paddock.plans.ingest import Layers
+    from paddock.plans.stored import Store
+
+    layers = Layers(root=spark.conf.get("spark.checkpoint.dir") + f"/folders-{uuid.uuid4().hex[:8]}",
+                    prefix=f"f_{uuid.uuid4().hex[:8]}")
+    source = FolderDrops(spark, root)
+    sizes = {r[0]: r[1] for r in pipeline.refresh_all_drops(spark, layers, source).collect()}
+    assert sizes["results"] == 1 and sizes["pit_stops"] == 2 and sizes["lap_times"] == 3
+    assert sizes["race_results"] == 1 and sizes["calculated_race_results"] == 1
+    store = Store(spark, layers, source)
+    row = store.results.first()
+    assert (row["position"], row["file_date"]) == (2, B)
+    assert store.calculated_race_results.first()["calculated_points"] == 9
