@@ -23,6 +23,7 @@ from paddock.plans.ingest import Layers
 from paddock.session import checkpoint_root
 from paddock.sources import catalog
 from paddock.sources.raw import TableDrops
+from paddock.sources.schemas import FACTS
 
 
 def store_root(spark: SparkSession) -> str:
@@ -118,7 +119,9 @@ def ingest_drop(spark: SparkSession, tables_dir: str, d: str | None = None, data
     layers = new_layers(spark, data_source)
     earlier = [x for x in src.drop_dates() if x < upto]
     if earlier:
-        ingest.load_drops(spark, layers, src, earlier)
+        # Dimension snapshots are replaced in full by drop d, so only the facts
+        # of earlier drops need loading first.
+        ingest.load_drops(spark, layers, src, earlier, datasets=FACTS)
     outcomes = ingest.load_drops(spark, layers, src, [upto])
     return spark.createDataFrame([(o.table_name, o.row_count) for o in outcomes],
                                  "table_name string, row_count bigint")
