@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paddock.llm.common import free_name, row_key
+from paddock.llm.common import free_name, row_key, stage
 
 # Bits of each filter. The pair goes to every task: 16 MB, at any size of corpus. Above some 10 million
 # lines more unique lines pass as suspects; the exact count then does more of the work.
@@ -139,9 +139,10 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
     rows = docs.select(*row_key(doc_id, text), F.col(doc_id).alias("id"), text)
     kind = docs.schema[doc_id].dataType.simpleString()
-    found = rows.mapInArrow(suspects, f"key_a long, key_b long, id {kind}, line binary")
+    found = stage(rows.mapInArrow(suspects, f"key_a long, key_b long, id {kind}, line binary"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "key_a", "key_b")).alias("first")
-    shared = found.groupBy("line").agg(F.count("*").alias("n"), *[first] * keep_first).filter(F.col("n") >= least_docs)
+    # Staged, so that the join deals both sides out anew and Spark can split the rows of a very common line.
+    shared = stage(found.groupBy("line").agg(F.count("*").alias("n"), *[first] * keep_first).filter(F.col("n") >= least_docs))
     kept = ((F.col("first.key_a") == F.col("key_a")) & (F.col("first.key_b") == F.col("key_b"))) if keep_first else F.lit(False)
     drops = (found.join(shared, "line").select("key_a", "key_b", F.struct("line", kept.alias("kept")).alias("line"))
              .groupBy("key_a", "key_b").agg(F.collect_set("line").alias("lines")))
