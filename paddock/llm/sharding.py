@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from paddock.llm.common import free_name, stage
 
 KEY_BITS, GROUP_BITS, FIRST_BITS, MORE_BITS = 60, 24, 12, 6
+# No interval keeps more than this part of all rows, so one hot group never makes one long task.
+LEAST_TASKS = 256
 
 
 @dataclass
@@ -54,10 +56,10 @@ def intervals(keyed: DataFrame, n_shards: int, tolerance: float, task_rows: int)
     while True:
         done = sorted([*done, *_count(keyed, free, todo)], key=lambda i: i.low)
         total, below, split, fine = sum(i.size for i in done), 0, [], []
-        near = tolerance * total / n_shards
+        near, most = tolerance * total / n_shards, min(task_rows, 1 + sum(i.rows for i in done) // LEAST_TASKS)
         starts, goal = [], 1
         for i in done:
-            open_ = i.rows > task_rows
+            open_ = i.rows > most
             while goal < n_shards and below + i.size >= (aim := total * goal / n_shards):
                 before, after = aim - below, below + i.size - aim
                 open_ |= min(before, after) > near
@@ -91,7 +93,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, size: Column, group: list[str
             rows, last = 0, shard_of(i.low)
         before.append((i.low, last, rows))
         rows += i.rows
-    # One row an interval: their number is bounded by the first count and by all rows over task_rows.
+    # One row an interval: bounded by the first count, LEAST_TASKS and all rows over task_rows.
     table = docs.sparkSession.createDataFrame(before, f"`{at}` long, shard int, `{n}` long")
     low = F.shiftleft(F.shiftright(key, KEY_BITS - FIRST_BITS), KEY_BITS - FIRST_BITS)
     for free in sorted({i.free for i in found} - {KEY_BITS - FIRST_BITS}, reverse=True):
