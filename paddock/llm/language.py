@@ -92,16 +92,25 @@ class Profiles:
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    waiting: dict[str, list[np.ndarray]] = {}
+
+    def add_up() -> None:
+        for lang, runs in waiting.items():
+            new = ngrams(np.concatenate([runs[0], *(r[1:] for r in runs[1:])]))
+            totals[lang] = _count(*map(list, zip(totals[lang], new, strict=True))) if lang in totals else new
+        waiting.clear()
+
+    letters = 0
     for batch in batches:
-        new: dict[str, list] = {}
-        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            runs = _letter_runs(text)
+        for text, lang in zip(batch.column(0), batch.column(1), strict=True):
+            runs = _letter_runs(text.as_py())
             if len(runs):
-                new.setdefault(lang, []).append(runs)
-        for lang, runs in new.items():
-            codes, counts = ngrams(np.concatenate([runs[0], *(r[1:] for r in runs[1:])]))
-            old = totals.get(lang)
-            totals[lang] = _count([old[0], codes], [old[1], counts]) if old else (codes, counts)
+                waiting.setdefault(lang.as_py(), []).append(runs)
+                letters += len(runs)
+            if letters > _CHUNK:
+                add_up()
+                letters = 0
+    add_up()
     for lang, (codes, counts) in totals.items():
         for i in range(0, len(codes), 10_000):
             c = codes[i : i + 10_000]

@@ -11,8 +11,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per task before it starts afresh; about 150 MB.
-CACHED_WORDS = 600_000
+# Words kept per task before it starts afresh; about 50 MB.
+CACHED_WORDS = 350_000
 _LATIN = "ɐ"  # letters below it are the same in every Unicode version
 
 
