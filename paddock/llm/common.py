@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,13 @@ def row_key(*columns: str) -> list[Column]:
     return [F.xxhash64(*columns).alias("key_a"), F.xxhash64(*reversed(columns)).alias("key_b")]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, with underscores added until no column of the table has it (in any case)."""
     taken = {c.lower() for c in df.columns}

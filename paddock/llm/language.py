@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from paddock.llm.common import small_batches
+
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 _CHUNK = 1 << 20
@@ -101,7 +103,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         waiting.clear()
 
     letters = 0
-    for batch in batches:
+    for batch in small_batches(batches):
         for text, lang in zip(batch.column(0), batch.column(1), strict=True):
             runs = _letter_runs(text.as_py())
             if len(runs):
@@ -146,7 +148,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     at = docs.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [profiles.closest(t) for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],

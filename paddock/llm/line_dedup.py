@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paddock.llm.common import free_name, row_key, stage
+from paddock.llm.common import free_name, row_key, small_batches, stage
 
 # Bits of each filter. The pair goes to every task: 16 MB, at any size of corpus. Above some 10 million
 # lines more unique lines pass as suspects; the exact count then does more of the work.
@@ -98,13 +98,13 @@ def seen_twice(docs: DataFrame, text: str, least_chars: int, bits: int) -> SeenT
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = SeenTwice(bits)
-        for batch in batches:
+        for batch in small_batches(batches):
             own.add(_hashes(k for t in _texts(batch.column(0)) for k in _own_keys(t, least_chars)))
         yield from own.blocks()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = SeenTwice(bits)
-        for batch in batches:
+        for batch in small_batches(batches):
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own.merge(*row)
         yield from own.blocks()
@@ -130,7 +130,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     filters = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, text, least_chars, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = [(i, k) for i, t in enumerate(_texts(batch.column(3))) for k in _own_keys(t, least_chars)]
             hit = np.flatnonzero(filters.value.suspects(_hashes(k for _, k in keys)))
             rows = pa.array([keys[j][0] for j in hit], pa.int32())
@@ -170,7 +170,7 @@ def _without(text: str | None, lines: list[dict]) -> tuple[str | None, int, int]
 
 def _rewrite(joined: DataFrame, schema: StructType, at: int) -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             done = [_without(t, x) for t, x in zip(batch.column(at).to_pylist(), batch.column(len(schema)).to_pylist(), strict=True)]
             columns = list(batch.columns)[:-1]
             columns[at] = pa.array([x[0] for x in done], columns[at].type)

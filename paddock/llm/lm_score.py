@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.common import small_batches
 from paddock.llm.trusted import TRUSTED_DOCS, mark_trusted
 
 VOCABULARY, PAIRS, PAIR_WEIGHT = 50_000, 1 << 20, 0.6
@@ -36,7 +37,7 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for t in _texts(batch):
                 own.update((t or b"").lower().split())
                 if len(own) > _WORDS_HELD:
@@ -93,7 +94,7 @@ def learn_models(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, width + PAIRS), np.int32)
-        for batch in batches:
+        for batch in small_batches(batches):
             for t, role in zip(_texts(batch), batch.column(1).to_pylist(), strict=True):
                 ids = token_numbers(t, sent.value)
                 cells = np.concatenate([ids, width + pair_buckets(ids)]) if len(ids) else ids
@@ -122,7 +123,7 @@ def score(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "
     sent = docs.sparkSession.sparkContext.broadcast(models)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [sent.value.losses(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[i] for r in rows], pa.float64()) for i in (1, 2))],

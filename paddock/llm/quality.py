@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import WHITE, word_numbers
+from paddock.llm.common import WHITE, small_batches, word_numbers
 from paddock.llm.trusted import TRUSTED_DOCS, mark_trusted
 
 BUCKETS = 1 << 16
@@ -58,7 +58,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, role in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 own = np.bincount(buckets((text or b"").split()), minlength=BUCKETS)
                 totals[0] += own
@@ -78,7 +78,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, l
     model = Likeness(ratios, 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own = [model.of(buckets((t or b"").split())) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.float64())], ["score"])
 
@@ -127,7 +127,7 @@ def judge(docs: DataFrame, model: Likeness, doc_id: str = "doc_id", text: str =
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [measure(t, sent.value) for t in batch.column(1).to_pylist()]
             columns = [pa.array([r[i] for r in rows], pa.float64() if i == 5 else pa.int64()) for i in range(6)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names])

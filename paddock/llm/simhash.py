@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import stage
+from paddock.llm.common import small_batches, stage
 from paddock.llm.components import connected_components
 
 BITS, SEED = 64, 42
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFra
     """(id, fingerprint) of every row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own = [fingerprint(t, width) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int64())], ["id", "fingerprint"])
 
@@ -78,7 +78,7 @@ def _bit_counts(distinct: DataFrame) -> tuple[int, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros((BITS, BITS)), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             values = batch.column(0).to_numpy(zero_copy_only=False)
             for i in range(0, len(values), _CHUNK):
                 own = values[i : i + _CHUNK].astype(np.uint64)[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.common import small_batches
 from paddock.llm.tokens import word_ids
 
 GROUPS = ["source", "lang", "tokenizer"]
@@ -29,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = word_ids(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             n = [len(vocabulary.of(t)) // 4 for t in batch.column(3).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n, pa.int64())], ["doc_id", "source", "lang", "tokens"])
 
