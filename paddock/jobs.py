@@ -13,6 +13,7 @@ warehouse folder; each job run gets its own databases there.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from paddock.sources import catalog
 from paddock.sources.raw import TableDrops
 from paddock.sources.schemas import FACTS
 
+log = logging.getLogger(__name__)
+
 
 def store_root(spark: SparkSession) -> str:
     """A fresh folder for one run's store, under the session's shared storage."""
@@ -113,17 +116,27 @@ def ingest_qualifying(spark: SparkSession, tables_dir: str, d: str | None = None
 
 
 def ingest_drop(spark: SparkSession, tables_dir: str, d: str | None = None, data_source: str = "") -> DataFrame:
-    """Load drop ``d`` after all earlier ones into the eight processed tables; rows per table."""
+    """Load drop ``d`` after all earlier ones into the eight processed tables; rows per table.
+
+    A table of which any drop failed to load has -1 rows; errors and quarantined rows are in the load log.
+    """
     src = _source(spark, tables_dir)
     upto = _upto(src, d)
     layers = new_layers(spark, data_source)
     earlier = [x for x in src.drop_dates() if x < upto]
+    failed = set()
     if earlier:
         # Dimension snapshots are replaced in full by drop d, so only the facts
         # of earlier drops need loading first.
-        ingest.load_drops(spark, layers, src, earlier, datasets=FACTS)
+        before = ingest.load_drops(spark, layers, src, earlier, datasets=FACTS)
+        pipeline.record(spark, layers, [earlier[-1]], "earlier facts", before)
+        failed = {o.table_name for o in before if o.error}
     outcomes = ingest.load_drops(spark, layers, src, [upto])
-    return spark.createDataFrame([(o.table_name, o.row_count) for o in outcomes],
+    pipeline.record(spark, layers, [upto], "ingest", outcomes)
+    failed |= {o.table_name for o in outcomes if o.error}
+    for name in sorted(failed):
+        log.warning("%s was not loaded in full; see the load log", name)
+    return spark.createDataFrame([(o.table_name, -1 if o.table_name in failed else o.row_count) for o in outcomes],
                                  "table_name string, row_count bigint")
 
 
@@ -139,7 +152,7 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, d: str | None = No
 def _refreshed(spark, tables_dir, d=None, data_source=""):
     src = _source(spark, tables_dir)
     layers = new_layers(spark, data_source)
-    pipeline.refresh_all_drops(spark, layers, src, upto=d)
+    pipeline.refresh_all_drops(spark, layers, src, upto=d, datasets=pipeline.RESULT_DATASETS)
     return layers
 
 
@@ -460,7 +473,8 @@ def validate_drop(spark, tables_dir, d: str | None = None, threshold: audit.Thre
     layers = new_layers(spark)
     layers.ensure(spark)
     table = layers.processed("drop_checks")
-    audit.enforce(spark, counts, table, threshold or audit.Threshold(fail=False))
+    for problem in audit.enforce(spark, counts, table, threshold or audit.Threshold(fail=False)):
+        log.warning("drop %s exceeds the threshold: %s", _upto(src, d), problem)
     return spark.table(table).select("table_name", "check", "row_count")
 
 

@@ -30,10 +30,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.quality import any_null
 
-# Largest number of touched partitions listed as literals for pruning; beyond
-# it the slice is selected by a join against the touched values instead.
-PRUNE_LIST_LIMIT = 10_000
-
 
 class KeyRuleError(ValueError):
     """The source of a write breaks a key rule (NULL or repeated keys)."""
@@ -123,16 +119,13 @@ def _stage_name(table: str) -> str:
 
 
 def _touched_filter(spark: SparkSession, target: DataFrame, source: DataFrame, part: str) -> DataFrame:
-    """Rows of ``target`` in the partitions that ``source`` touches."""
-    touched = source.select(part).distinct()
-    listed = touched.limit(PRUNE_LIST_LIMIT + 1).collect()
-    if len(listed) <= PRUNE_LIST_LIMIT:
-        values = [r[0] for r in listed]
-        cond = F.col(part).isin(values)
-        if any(v is None for v in values):
-            cond = cond | F.col(part).isNull()
-        return target.where(cond)
-    return target.join(touched, target[part].eqNullSafe(touched[part]), "left_semi")
+    """Rows of ``target`` in the partitions that ``source`` touches.
+
+    The touched values are listed, so other partitions are never scanned. There
+    are at most as many as the table has partitions.
+    """
+    values = [r[0] for r in source.select(part).distinct().collect()]
+    return target.where(F.col(part).isin(values) | (F.col(part).isNull() if None in values else F.lit(False)))
 
 
 def publish_partitions(spark: SparkSession, slice_df: DataFrame, table: str) -> None:
@@ -162,9 +155,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
 
 
 def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str, allow_repeated_keys: bool = False, check: bool = True) -> None:
+           partition_by: str, allow_repeated_keys: bool = False, check: bool = True,
+           version: str | None = None) -> None:
     """Matched keys take all source columns, new keys are inserted, the rest stay.
 
+    With ``version``, a stored row whose value in that column is larger than the
+    source's stays too, so data that arrives late never undoes newer data.
+
     ``partition_by`` must be a function of ``keys``. With
     ``allow_repeated_keys`` every source row of a repeated key is inserted, and
     all target rows of that key are replaced. ``check=False`` skips the key
@@ -178,6 +175,10 @@ def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[st
     target = spark.table(table)
     current = _touched_filter(spark, target, source, partition_by)
     src = source.select(*target.columns)
+    if version:
+        stored = current.groupBy(*keys).agg(F.max(version).alias("_stored"))
+        src = (src.join(stored, list(keys), "left").where(F.col("_stored").isNull() | (F.col(version) >= F.col("_stored")))
+               .select(*target.columns))
     kept = current.join(src.select(*keys).distinct(), list(keys), "left_anti")
     publish_partitions(spark, kept.unionByName(src), table)
 

@@ -254,25 +254,16 @@ def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
     return rows.withColumn("gap_ms", (F.col("best_ms") - F.min("best_ms").over(w)).cast("int"))
 
 
-def approx_distinct_drivers_per_season(results: DataFrame, calendar: DataFrame,
-                                       rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct starters per season from a HyperLogLog sketch, exact for small seasons.
+def approx_distinct_drivers_per_season(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct drivers and starts per season, counted from one row per season and driver.
 
-    Seasons whose estimate is under ``exact_below`` are recounted exactly from
-    their distinct (season, driver) pairs; the rest keep the sketch's estimate
-    (relative standard deviation ``rsd``).
+    The count is exact: collapsing a driver's starts first is cheaper than a sketch of the accuracy
+    asked for, and spreads a season over many tasks.
     """
-    rows = (results.where(F.col("driver_id").isNotNull())
-            .join(calendar.select("race_id", "race_year"), "race_id"))
-    est = rows.groupBy("race_year").agg(
-        F.approx_count_distinct("driver_id", rsd).alias("estimate"), F.count(F.lit(1)).alias("starts"))
-    small = est.where(F.col("estimate") < exact_below).select("race_year")
-    # At most one row per season: a bounded broadcast.
-    exact = (rows.join(F.broadcast(small), "race_year", "left_semi")
-             .groupBy("race_year").agg(F.countDistinct("driver_id").alias("exact")))
-    return (est.join(exact, "race_year", "left")
-            .select("race_year", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("drivers"),
-                    "starts"))
+    pairs = (results.where(F.col("driver_id").isNotNull())
+             .join(calendar.select("race_id", "race_year"), "race_id")
+             .groupBy("race_year", "driver_id").agg(F.count(F.lit(1)).alias("starts")))
+    return pairs.groupBy("race_year").agg(F.count(F.lit(1)).alias("drivers"), F.sum("starts").alias("starts"))
 
 
 def circuit_retirement_rates(results: DataFrame, calendar: DataFrame, circuits: DataFrame) -> DataFrame:

@@ -226,8 +226,13 @@ class LoadOutcome:
 
 def load_dimension(spark: SparkSession, layers: Layers, source: DropSource, dataset: str,
                    file_date: str) -> LoadOutcome:
-    """Replace one processed dimension table with a drop's snapshot."""
+    """Replace one processed dimension table with a drop's snapshot; a newer stored one stays."""
     layers.ensure(spark)
+    table = layers.processed(dataset)
+    if tables.table_exists(spark, table) and FILE_DATE in spark.table(table).columns:
+        stored = spark.table(table).agg(F.max(FILE_DATE)).first()[0]
+        if stored is not None and str(stored) > file_date:
+            return LoadOutcome(dataset, spark.table(table).count())
     raw = source.read(dataset, [file_date])
     df = dimension(dataset, raw, file_date, layers.data_source, layers.clock)
     tables.replace_table(df, layers.processed(dataset), SPECS[dataset].partition)
@@ -266,7 +271,7 @@ def load_fact_rows(spark: SparkSession, layers: Layers, dataset: str, raw: DataF
             # Each drop's own survivors, for the presentation steps of this batch.
             tables.replace_table(processed(kept_rows(decided)), layers.processed("results_batch"))
         tables.upsert(spark, processed(latest_rows(decided)), layers.processed(dataset), spec.key, RACE_GROUP,
-                      check=False)
+                      check=False, version=FILE_DATE)
     finally:
         decided.unpersist()
     return LoadOutcome(dataset, spark.table(layers.processed(dataset)).count(), n_rejected)

@@ -133,7 +133,10 @@ def rank_correlation(order: DataFrame) -> float:
 # Elo-style rating
 
 START_RATING = 1500.0
-K_FACTOR = 24.0
+# A season moves a rating by at most this much, however many races it has; small enough for replays to settle.
+SEASON_FACTOR = 400.0
+# Races after which a season counts half.
+HALF_WEIGHT_RACES = 10.0
 BIN_WIDTH = 10.0
 
 
@@ -169,11 +172,12 @@ def _season_scores(entrants: DataFrame) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, results: DataFrame, calendar: DataFrame, work_table: str,
-                k: float = K_FACTOR) -> DataFrame:
+                factor: float = SEASON_FACTOR) -> DataFrame:
     """Replay the seasons in order, moving each driver's rating after every season.
 
     Within a season every race is scored against the ratings held at the
-    season's start, and a driver's changes are summed over the season's races
+    season's start, and a driver moves by the mean difference between actual and
+    expected score, times ``factor`` and a weight that grows towards 1 with the races driven
     (one pass per season, so the number of passes is bounded by the calendar,
     not by the number of races). Entries are written once, partitioned by
     season, so each pass reads one season's folder; the rating table is
@@ -194,8 +198,9 @@ def elo_ratings(spark: SparkSession, results: DataFrame, calendar: DataFrame, wo
         entrants = (season.join(ratings.select("driver_id", "rating"), "driver_id", "left")
                     .withColumn("rating", F.coalesce(F.col("rating"), F.lit(START_RATING))))
         delta = (_season_scores(entrants)
-                 .groupBy("driver_id").agg(F.sum(F.lit(k) * (F.col("actual") - F.col("expected"))).alias("d"),
-                                          F.count(F.lit(1)).alias("n_races")))
+                 .groupBy("driver_id").agg(F.avg(F.col("actual") - F.col("expected")).alias("d"),
+                                          F.count(F.lit(1)).alias("n_races"))
+                 .withColumn("d", F.col("d") * factor * F.col("n_races") / (F.col("n_races") + HALF_WEIGHT_RACES)))
         updated = (ratings.join(delta, "driver_id", "full_outer")
                    .select("driver_id",
                            (F.coalesce(F.col("rating"), F.lit(START_RATING)) + F.coalesce(F.col("d"), F.lit(0.0)))

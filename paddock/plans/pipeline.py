@@ -24,7 +24,7 @@ from paddock.functions.columns import load_time
 from paddock.operators import tables
 from paddock.operators.quality import LATEST, REASON
 from paddock.plans import presentation as pres
-from paddock.plans.ingest import (RACE_GROUP, Layers, LoadOutcome, columns_of, load_drops, read_processed,
+from paddock.plans.ingest import (RACE_GROUP, SPECS, Layers, LoadOutcome, columns_of, load_drops, read_processed,
                                   with_race_group)
 from paddock.plans.current_sql import (CALCULATED_AFTER_SQL, CURRENT_LAP_TIMES_SQL, CURRENT_PIT_STOPS_SQL,
                                        CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
@@ -35,6 +35,8 @@ from paddock.sources.schemas import DATASETS, FILE_DATE
 STEPS = ("ingest", "race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 TABLES = DATASETS + PRESENTATION
+# What the presentation tables are made of.
+RESULT_DATASETS = ("circuits", "races", "constructors", "drivers", "results")
 
 PRESENTATION_COLUMNS = {
     "race_results": pres.RACE_RESULTS_COLUMNS,
@@ -49,8 +51,13 @@ def read_presentation(spark: SparkSession, layers: Layers, name: str) -> DataFra
 
 
 def _batch_results(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> DataFrame:
-    """The stored results rows of each drop in the batch, before later drops replaced any."""
+    """The stored results rows of each drop in the batch, before later drops of the batch replaced any.
+
+    Rows that a drop after the whole batch has corrected are left out, so a late batch changes nothing newer.
+    """
+    newer = spark.table(layers.processed("results")).where(F.col(FILE_DATE) > max(dates)).select(*SPECS["results"].key)
     return (spark.table(layers.processed("results_batch")).where(F.col(FILE_DATE).isin(list(dates)))
+            .select(*columns_of("results")).join(newer, list(SPECS["results"].key), "left_anti")
             .select(*columns_of("results")))
 
 
@@ -155,13 +162,16 @@ def applied_drops(spark: SparkSession, layers: Layers) -> set[str]:
 
 
 def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates: Sequence[str],
-                steps: Sequence[str] = STEPS) -> list[LoadOutcome]:
-    """Apply a batch of drops through the chosen steps, recording each completed step."""
+                steps: Sequence[str] = STEPS, datasets: Sequence[str] = DATASETS) -> list[LoadOutcome]:
+    """Apply a batch of drops through the chosen steps, recording each completed step.
+
+    ``datasets`` limits the ingest to what the steps need; presentation tables need ``RESULT_DATASETS``.
+    """
     dates = sorted(dates)
     layers.ensure(spark)
     outcomes: list[LoadOutcome] = []
     if "ingest" in steps:
-        loaded = load_drops(spark, layers, source, dates)
+        loaded = load_drops(spark, layers, source, dates, datasets)
         failed = [o for o in loaded if o.error]
         outcomes += loaded
         if failed:
@@ -194,7 +204,8 @@ def table_sizes(spark: SparkSession, layers: Layers) -> DataFrame:
 
 
 def refresh_all_drops(spark: SparkSession, layers: Layers, source: DropSource,
-                      batch_size: int | None = None, upto: str | None = None) -> DataFrame:
+                      batch_size: int | None = None, upto: str | None = None,
+                      datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Apply every drop not yet applied, oldest first, and report table sizes.
 
     Resumes a refresh that stopped part-way: a drop counts as applied only
@@ -205,7 +216,7 @@ def refresh_all_drops(spark: SparkSession, layers: Layers, source: DropSource,
     pending = [d for d in all_dates if d not in done]
     size = batch_size or max(len(pending), 1)
     for i in range(0, len(pending), size):
-        apply_drops(spark, layers, source, pending[i:i + size])
+        apply_drops(spark, layers, source, pending[i:i + size], datasets=datasets)
     return table_sizes(spark, layers)
 
 

@@ -190,11 +190,10 @@ def stream_drop_arrivals(spark: SparkSession, layers: Layers, source: TableDrops
 
     def step(batch: DataFrame) -> str:
         dates = sorted(r[0] for r in batch.where(F.col(FILE_DATE).isNotNull()).distinct().collect())
-        done = pipeline.applied_drops(spark, layers)
-        pending = [d for d in dates if d not in done]
-        if pending:
-            pipeline.apply_drops(spark, layers, source, pending)
-        return f"applied={','.join(pending)}"
+        if dates:
+            # New files of a drop that was applied before bring it up again; applying it twice is safe.
+            pipeline.apply_drops(spark, layers, source, dates)
+        return f"applied={','.join(dates)}"
 
     return _run(arrivals, _once(spark, layers, "drop_arrivals", step), checkpoint, available_now)
 

@@ -37,9 +37,10 @@ def _python_replay():
                 pi = places[i] if places[i] is not None else 10_000
                 behind = sum(1 for j in ids if j != i and (places[j] if places[j] is not None else 10_000) > pi)
                 ties = sum(1 for j in ids if j != i and (places[j] if places[j] is not None else 10_000) == pi)
-                delta[i] = delta.get(i, 0.0) + models.K_FACTOR * ((behind + 0.5 * ties) / (n - 1) - expected)
+                delta.setdefault(i, []).append((behind + 0.5 * ties) / (n - 1) - expected)
         for i, d in delta.items():
-            ratings[i] = ratings.get(i, models.START_RATING) + d
+            weight = len(d) / (len(d) + models.HALF_WEIGHT_RACES)
+            ratings[i] = ratings.get(i, models.START_RATING) + models.SEASON_FACTOR * weight * sum(d) / len(d)
     return ratings
 
 
@@ -58,6 +59,17 @@ def test_rating_replay_matches_python(spark):
         assert got[k] == pytest.approx(want[k], abs=0.5)
 
 
+def test_rating_stays_bounded_when_every_race_is_repeated(spark):
+    results = spark.createDataFrame([(race * 100 + k, d, pos) for (race, _), places in RACES.items() for d, pos in places.items()
+                                     for k in range(10)], "race_id long, driver_id long, position int")
+    calendar = spark.createDataFrame([(race * 100 + k, y) for race, y in RACES for k in range(10)], "race_id long, race_year int")
+    layers = Layers(root=spark.conf.get("spark.checkpoint.dir") + f"/elo-{uuid.uuid4().hex[:8]}", prefix=f"e_{uuid.uuid4().hex[:8]}")
+    layers.ensure(spark)
+    got = models.elo_ratings(spark, results, calendar, layers.presentation("ratings")).collect()
+    seasons = len({y for _, y in RACES})
+    assert all(abs(r["rating"] - models.START_RATING) <= models.SEASON_FACTOR / 2 * seasons for r in got)
+
+
 @pytest.fixture(scope="module")
 def features(spark, sf01):
     s = jobs.snapshot(spark, sf01)

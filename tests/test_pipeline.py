@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import pipeline, reports
 from paddock.plans.current import Snapshot
-from paddock.plans.ingest import Layers
+from paddock.plans.ingest import Layers, read_processed
 from paddock.sources.raw import TableDrops
 from tests.fixtures import DROP_A, DROP_B, season_tables
 
@@ -184,3 +184,18 @@ def test_partition_replace_keeps_only_the_latest_drop_of_each_race(spark, folder
     assert sorted(by_race[1]) == [(1, DROP_A), (2, DROP_A), (3, DROP_A), (7, DROP_A)]
     assert by_race[2] == [(6, DROP_B)]
     assert sorted(by_race[3]) == [(8, DROP_B), (9, DROP_B), (10, DROP_B), (11, DROP_B)]
+
+
+def test_a_late_drop_never_undoes_newer_rows(spark, folder):
+    """Applying the second drop first ends with the same rows as applying both in order."""
+    src = TableDrops.in_folder(spark, folder)
+    first, second = src.drop_dates()
+    in_order, late = new_layers(spark), new_layers(spark)
+    for layers, dates in ((in_order, (first, second)), (late, (second, first))):
+        for d in dates:
+            pipeline.apply_drops(spark, layers, src, [d])
+    rows = lambda df: sorted(map(str, df.collect()))
+    for name in ("results", "lap_times", "pit_stops", "qualifying", "drivers"):
+        assert rows(read_processed(spark, in_order, name)) == rows(read_processed(spark, late, name)), name
+    for name in ("race_results", "driver_standings", "constructor_standings"):
+        assert rows(pipeline.read_presentation(spark, in_order, name)) == rows(pipeline.read_presentation(spark, late, name)), name
