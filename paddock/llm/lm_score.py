@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import small_batches
+from paddock.llm.common import small_batches, stage
 from paddock.llm.trusted import TRUSTED_DOCS, mark_trusted
 
 VOCABULARY, PAIRS, PAIR_WEIGHT = 50_000, 1 << 20, 0.6
@@ -33,7 +33,10 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> dict[bytes, int]:
-    """The most frequent words of all documents, numbered from 1; equally frequent ones in byte order."""
+    """The most frequent words of all documents, at most ``size``, numbered from 1.
+
+    Words that are equally frequent are all in or all out, so only the words that stay reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Counter = Counter()
@@ -45,9 +48,15 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY
                     own.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())], ["word", "n"])
 
-    counted = docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(size).collect()
-    return {bytes(r.word): i + 1 for i, r in enumerate(top)}
+    counted = stage(docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    least, held = 1, 0
+    for r in sorted(counted.groupBy("n").count().collect(), key=lambda r: -r["n"]):
+        held += r["count"]
+        if held > size:
+            least = r["n"] + 1
+            break
+    top = sorted(counted.filter(F.col("n") >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
+    return {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
 
 
 @dataclass(frozen=True)

@@ -16,10 +16,11 @@ def test_target_like_documents_score_lower(spark):
     assert (by[41].n_tokens, by[41].score) == (0, 0.0) and by[44].n_tokens == 30_000
 
 
-def test_vocabulary_breaks_ties_in_byte_order_and_counts_all(spark, monkeypatch):
+def test_vocabulary_keeps_whole_frequency_classes(spark, monkeypatch):
     docs = spark.createDataFrame([("b a B c",), ("c b",), (None,), ("d",)], "text string")
     monkeypatch.setattr(lm_score, "_WORDS_HELD", 1)
-    assert lm_score.learn_vocabulary(docs, size=3) == {b"b": 1, b"c": 2, b"a": 3}
+    assert lm_score.learn_vocabulary(docs, size=3) == {b"b": 1, b"c": 2}
+    assert lm_score.learn_vocabulary(docs, size=4) == {b"b": 1, b"c": 2, b"a": 3, b"d": 4}
 
 
 def test_empty_tables(spark):
