@@ -577,24 +577,27 @@ def stream_drop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Models --------------------------------------------------------------------
 
-def _features(s: Snapshot) -> DataFrame:
+def starter_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is known of every starter before the race, and how the race ended."""
     from paddock.plans import models
 
-    return models.starter_features(s.results, _calendar(s), s.qualifying)
+    s = snapshot(spark, tables_dir)
+    checks = spark.read.parquet(f"{tables_dir}/car_checks.parquet")
+    return models.starter_features(s.results, _calendar(s), s.qualifying, checks)
 
 
 def finish_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each starter of the seasons after 2020 is classified."""
     from paddock.plans import models
 
-    return models.finish_probability(_features(snapshot(spark, tables_dir))).select("result_id", "race_id", "p_finish")
+    return models.finish_probability(starter_features(spark, tables_dir)).select("result_id", "race_id", "p_finish")
 
 
 def finish_position_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted finishing order of each starter of the seasons after 2020."""
     from paddock.plans import models
 
-    return models.finish_order(_features(snapshot(spark, tables_dir)))
+    return models.finish_order(starter_features(spark, tables_dir))
 
 
 def driver_elo_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -625,3 +628,26 @@ def teammate_qualifying_head_to_head(spark: SparkSession, tables_dir: str) -> Da
 def normalised_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season driver standings re-scored on the all-era top-ten scale."""
     return analytics.normalised_standings(snapshot(spark, tables_dir).calculated_race_results)
+
+
+def fastest_lap_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each circuit's lap record fell over the seasons."""
+    s = snapshot(spark, tables_dir)
+    return laps.fastest_lap_progression(s.lap_times, _calendar(s))
+
+
+def race_gap_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap to the leader and to the car ahead after every lap."""
+    return laps.race_gap_trace(snapshot(spark, tables_dir).lap_times)
+
+
+def stint_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pace and tyre wear between pit stops."""
+    s = snapshot(spark, tables_dir)
+    return laps.stint_pace(s.lap_times, s.pit_stops)
+
+
+def constructor_reliability_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each team's cars that were not classified, season by season."""
+    s = snapshot(spark, tables_dir)
+    return analytics.constructor_reliability_trend(s.results, _calendar(s), s.constructors)

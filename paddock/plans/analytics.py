@@ -148,6 +148,19 @@ def circuit_lap_records(lap_times: DataFrame, calendar: DataFrame, circuits: Dat
                     F.col("b.lap").alias("lap")))
 
 
+def constructor_reliability_trend(results: DataFrame, calendar: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Share of each team's cars that were not classified per season, and its change since the team's last season."""
+    seasons = (results.where(F.col("constructor_id").isNotNull()).join(calendar.select("race_id", "race_year"), "race_id")
+               .groupBy("race_year", "constructor_id")
+               .agg(F.count(F.lit(1)).alias("entries"), _count_if(F.col("position").isNull()).alias("not_classified"))
+               .withColumn("share", F.col("not_classified") / F.col("entries")))
+    previous = F.lag("share").over(Window.partitionBy("constructor_id").orderBy("race_year"))
+    names = constructors.select("constructor_id", F.col("name").alias("team_name"))
+    return (seasons.withColumn("previous_share", previous).join(names, "constructor_id", "left")
+            .select("race_year", "constructor_id", "team_name", "entries", "not_classified", "share", "previous_share",
+                    (F.col("share") - F.col("previous_share")).alias("change")))
+
+
 def nationality_points(race_results: DataFrame) -> DataFrame:
     """Distinct drivers, points and wins per season and driver nationality."""
     return race_results.groupBy("race_year", "driver_nationality").agg(
@@ -471,3 +484,15 @@ per_race AS (
   GROUP BY a.race_year, a.race_id, a.driver_id, b.driver_id)
 SELECT race_year, driver_id, teammate_id, count(*) AS sessions, count(*) FILTER (WHERE ahead) AS ahead
 FROM per_race GROUP BY race_year, driver_id, teammate_id""").replace("\n\n, entries", ",\nentries")
+
+CONSTRUCTOR_RELIABILITY_TREND_SQL = sql_with(RESULTS_BY_DROP_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, body="""
+, seasons AS (SELECT c.race_year, r.constructor_id, count(*) AS entries, count(*) - count(r.position) AS not_classified,
+                     (count(*) - count(r.position)) / count(*) AS share
+              FROM current_results r JOIN calendar c ON r.race_id = c.race_id
+              WHERE r.constructor_id IS NOT NULL GROUP BY c.race_year, r.constructor_id)
+SELECT s.race_year, s.constructor_id, t.team_name, s.entries, s.not_classified, s.share, p.share AS previous_share,
+       s.share - p.share AS change
+FROM seasons s LEFT JOIN team_names t ON s.constructor_id = t.constructor_id
+LEFT JOIN seasons p ON p.constructor_id = s.constructor_id
+  AND p.race_year = (SELECT max(e.race_year) FROM seasons e
+                     WHERE e.constructor_id = s.constructor_id AND e.race_year < s.race_year)""")

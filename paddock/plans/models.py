@@ -1,7 +1,7 @@
 """Predictive jobs: finish probability, finishing order and an Elo-style driver rating.
 
 Features use only what is known before a race: grid slot, qualifying, the
-season, and the driver's and team's record in earlier seasons. Career
+car's technical check, the season, and the driver's and team's record in earlier seasons. Career
 records are aggregated per season first and accumulated over those few rows
 per entity, so even a driver who started a third of all races never gathers
 his raw rows in one task. Models are Spark ML estimators, trained with
@@ -24,27 +24,44 @@ from paddock.operators import tables
 
 TRAIN_LAST_SEASON = 2020
 SMOOTHING = 5.0
+# Earlier seasons in which a driver raced that count as recent form.
+FORM_SEASONS = 1
+# Taken for a car without a technical check: races run by its engine and gearbox, and open faults.
+USUAL_CHECK = {"engine_races": 2, "gearbox_races": 2, "open_faults": 1}
 
 
-def _prior_record(rows: DataFrame, entity: str, value: str, prefix: str) -> DataFrame:
-    """Per (entity, season): starts and summed ``value`` over all earlier seasons."""
-    per_season = rows.groupBy(entity, "race_year").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("v"))
-    w = Window.partitionBy(entity).orderBy("race_year").rowsBetween(Window.unboundedPreceding, -1)
+def _prior_record(rows: DataFrame, entity: str, value: str, prefix: str, seasons: int | None = None) -> DataFrame:
+    """Per (entity, season): rows with a ``value`` and their sum over the earlier seasons, or the last few of them."""
+    per_season = (rows.where(F.col(entity).isNotNull()).groupBy(entity, "race_year")
+                  .agg(F.count(value).alias("n"), F.sum(value).alias("v")))
+    w = Window.partitionBy(entity).orderBy("race_year").rowsBetween(Window.unboundedPreceding if seasons is None else -seasons, -1)
     return per_season.select(
         entity, "race_year",
         F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double").alias(f"{prefix}_starts"),
         F.coalesce(F.sum("v").over(w), F.lit(0)).cast("double").alias(f"{prefix}_sum"))
 
 
-def starter_features(results: DataFrame, calendar: DataFrame, qualifying: DataFrame) -> DataFrame:
-    """One row per current result with pre-race features and the outcome columns."""
-    rows = (results.where(F.col("driver_id").isNotNull())
-            .join(calendar.select("race_id", "race_year"), "race_id")
+def latest_checks(checks: DataFrame) -> DataFrame:
+    """The last technical check of each car before its race; of checks resent, the one of the newest drop."""
+    found = F.struct(F.col("engineRaces").alias("engine_races"), F.col("gearboxRaces").alias("gearbox_races"),
+                     F.col("openFaults").alias("open_faults"))
+    order = F.struct("file_date", "checkId", "openFaults", "engineRaces", "gearboxRaces")
+    return (checks.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
+            .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+            .agg(F.max_by(found, order).alias("check")).select("race_id", "driver_id", "check.*"))
+
+
+def starter_features(results: DataFrame, calendar: DataFrame, qualifying: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per current result with pre-race features and the outcome columns.
+
+    Rows without a driver have the features of a newcomer.
+    """
+    rows = (results.join(calendar.select("race_id", "race_year"), "race_id")
             .withColumn("classified", F.col("position").isNotNull().cast("double")))
     base_rate = F.lit(0.8)
     drv = _prior_record(rows, "driver_id", "classified", "drv")
-    team = _prior_record(rows.where(F.col("constructor_id").isNotNull()), "constructor_id", "classified", "team")
-    form = _prior_record(rows.where(F.col("position_order").isNotNull()), "driver_id", "position_order", "form")
+    team = _prior_record(rows, "constructor_id", "classified", "team")
+    form = _prior_record(rows, "driver_id", "position_order", "form", FORM_SEASONS)
     quali = (qualifying.where(F.col("driver_id").isNotNull())
              .select("race_id", "driver_id", F.col("position").alias("q_position"),
                      F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3")).alias("q_best"))
@@ -55,7 +72,8 @@ def starter_features(results: DataFrame, calendar: DataFrame, qualifying: DataFr
     out = (rows.join(drv, ["driver_id", "race_year"], "left")
            .join(team, ["constructor_id", "race_year"], "left")
            .join(form, ["driver_id", "race_year"], "left")
-           .join(q_gap.select("race_id", "driver_id", "q_position", "q_gap"), ["race_id", "driver_id"], "left"))
+           .join(q_gap.select("race_id", "driver_id", "q_position", "q_gap"), ["race_id", "driver_id"], "left")
+           .join(latest_checks(checks), ["race_id", "driver_id"], "left"))
     s = F.lit(SMOOTHING)
     return out.select(
         "result_id", "race_id", "driver_id", "constructor_id", "race_year", "position", "position_order",
@@ -72,16 +90,17 @@ def starter_features(results: DataFrame, calendar: DataFrame, qualifying: DataFr
         F.coalesce(F.col("q_position"), F.lit(0)).cast("double").alias("q_position"),
         F.col("q_position").isNull().cast("double").alias("no_quali"),
         F.coalesce(F.col("q_gap"), F.lit(0.05)).alias("q_gap"),
+        *(F.coalesce(F.col(c), F.lit(usual)).cast("double").alias(c) for c, usual in USUAL_CHECK.items()),
     )
 
 
-FINISH_FEATURES = ["grid", "pit_lane", "era", "driver_rate", "team_rate", "experience", "q_position", "no_quali"]
-ORDER_FEATURES = ["grid", "pit_lane", "q_position", "no_quali", "q_gap", "recent_form", "driver_rate", "team_rate"]
+FINISH_FEATURES = ["grid", "pit_lane", "era", "driver_rate", "team_rate", "experience", "q_position", "no_quali", *USUAL_CHECK]
+ORDER_FEATURES = ["grid", "pit_lane", "q_position", "no_quali", "q_gap", "recent_form", "driver_rate", "team_rate", *USUAL_CHECK]
 
 
 def finish_probability(features: DataFrame, train_last: int = TRAIN_LAST_SEASON) -> DataFrame:
     """P(classified) for starters after ``train_last``, learned on the seasons up to it."""
-    train = features.where(F.col("race_year") <= train_last)
+    train = features.where((F.col("race_year") <= train_last) & F.col("driver_id").isNotNull())
     scored = features.where(F.col("race_year") > train_last)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FINISH_FEATURES, outputCol="features"),
@@ -103,14 +122,15 @@ def finish_order(features: DataFrame, train_last: int = TRAIN_LAST_SEASON) -> Da
     A linear model scores each starter's expected finishing place; the
     predicted order is the rank of that score within the race.
     """
-    train = features.where((F.col("race_year") <= train_last) & F.col("position_order").isNotNull())
+    train = features.where((F.col("race_year") <= train_last) & F.col("driver_id").isNotNull()
+                           & F.col("position_order").isNotNull())
     scored = features.where(F.col("race_year") > train_last)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features"),
         LinearRegression(labelCol="position_order", featuresCol="features", regParam=0.01),
     ]).fit(train.withColumn("position_order", F.col("position_order").cast("double")))
     pred = model.transform(scored)
-    w = Window.partitionBy("race_id").orderBy("prediction", "grid", "driver_id")
+    w = Window.partitionBy("race_id").orderBy("prediction", "grid", "driver_id", "result_id")
     return pred.select("result_id", "race_id", "driver_id", F.col("prediction").alias("expected_place"),
                        F.row_number().over(w).alias("predicted_position"), "position_order")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
-from paddock.plans import analytics, models
+from paddock.plans import models
 from paddock.plans.ingest import Layers
 
 # Three invented drivers over two seasons; positions per race (None: not classified).
@@ -72,13 +72,12 @@ def test_rating_stays_bounded_when_every_race_is_repeated(spark):
 
 @pytest.fixture(scope="module")
 def features(spark, sf01):
-    s = jobs.snapshot(spark, sf01)
-    return models.starter_features(s.results, analytics.race_calendar(s.raw("races")), s.qualifying).cache()
+    return jobs.starter_features(spark, sf01).cache()
 
 
 def test_finish_probability_is_calibrated_on_later_seasons(features):
     scored = models.finish_probability(features)
-    assert 0.0 <= models.finish_probability_auc(scored) <= 1.0
+    assert models.finish_probability_auc(scored) >= 0.6
     row = scored.agg(F.min("p_finish"), F.max("p_finish"), F.avg("p_finish"), F.avg("classified")).first()
     assert 0.0 <= row[0] and row[1] <= 1.0
     assert abs(row[2] - row[3]) <= 0.05
@@ -87,3 +86,19 @@ def test_finish_probability_is_calibrated_on_later_seasons(features):
 def test_finish_order_beats_chance_on_later_seasons(features):
     rho = models.rank_correlation(models.finish_order(features))
     assert rho > 0.3
+
+
+def test_every_later_result_is_scored_once(spark, data_dir):
+    """Cars without a driver, without a check or with several checks included."""
+    s = jobs.snapshot(spark, f"{data_dir}/odd")
+    later = s.results.join(s.races.where("race_year > 2020").select("race_id"), "race_id")
+    got = [tuple(r) for r in jobs.finish_probability_model(spark, f"{data_dir}/odd").select("result_id", "race_id").collect()]
+    assert sorted(got) == sorted(tuple(r) for r in later.select("result_id", "race_id").collect())
+    assert later.where("driver_id IS NULL").count() > 0
+
+
+def test_form_covers_the_last_season_only(spark):
+    rows = spark.createDataFrame([(1, 2000, 10), (1, 2000, 20), (1, 2002, 2), (1, 2003, 5), (None, 2002, 9)],
+                                 "driver_id long, race_year int, position_order int")
+    form = models._prior_record(rows, "driver_id", "position_order", "form", 1)
+    assert {tuple(r) for r in form.collect()} == {(1, 2000, 0.0, 0.0), (1, 2002, 2.0, 30.0), (1, 2003, 1.0, 2.0)}
