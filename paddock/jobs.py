@@ -149,35 +149,30 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, d: str | None = No
 
 # Presentation (stored) -----------------------------------------------------
 
-def _refreshed(spark, tables_dir, d=None, data_source=""):
-    src = _source(spark, tables_dir)
-    layers = new_layers(spark, data_source)
-    pipeline.refresh_all_drops(spark, layers, src, upto=d, datasets=pipeline.RESULT_DATASETS)
-    return layers
+def _refreshed(spark, tables_dir, name, d=None):
+    layers = new_layers(spark)
+    pipeline.refresh_table(spark, layers, _source(spark, tables_dir), name, d)
+    return pipeline.read_presentation(spark, layers, name)
 
 
 def race_results(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
     """race_results after applying every drop up to ``d``."""
-    layers = _refreshed(spark, tables_dir, d)
-    return pipeline.read_presentation(spark, layers, "race_results")
+    return _refreshed(spark, tables_dir, "race_results", d)
 
 
 def driver_standings(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
     """Stored driver standings after every drop up to ``d``."""
-    layers = _refreshed(spark, tables_dir, d)
-    return pipeline.read_presentation(spark, layers, "driver_standings")
+    return _refreshed(spark, tables_dir, "driver_standings", d)
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
     """Stored constructor standings after every drop up to ``d``."""
-    layers = _refreshed(spark, tables_dir, d)
-    return pipeline.read_presentation(spark, layers, "constructor_standings")
+    return _refreshed(spark, tables_dir, "constructor_standings", d)
 
 
 def calculated_race_results(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
     """Stored scored top-ten finishes after every drop up to ``d``."""
-    layers = _refreshed(spark, tables_dir, d)
-    return pipeline.read_presentation(spark, layers, "calculated_race_results")
+    return _refreshed(spark, tables_dir, "calculated_race_results", d)
 
 
 def refresh_all_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +181,16 @@ def refresh_all_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.refresh_all_drops(spark, new_layers(spark), src)
 
 
+def refresh_presentation_table(spark: SparkSession, tables_dir: str, t: str = "driver_standings") -> DataFrame:
+    """Apply every drop to presentation table ``t`` and the tables it is built from only; rows stored in each."""
+    return pipeline.refresh_table(spark, new_layers(spark), _source(spark, tables_dir), t)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ten dominance reports as tables for dashboards; rows and total points of each."""
+    return pipeline.publish_reports(spark, new_layers(spark), _source(spark, tables_dir))
+
+
 def full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty both layers, replay every drop; rows stored per table."""
     src = _source(spark, tables_dir)

@@ -50,6 +50,10 @@ class Snapshot:
     def dimension(self, dataset: str) -> DataFrame:
         return ingest.dimension(dataset, self.raw(dataset), self.drop_date, self.data_source, self.clock)
 
+    def delivered(self, dataset: str) -> DataFrame:
+        """A dimension as each drop delivered it."""
+        return ingest.delivered(dataset, self.source)
+
     @property
     def circuits(self) -> DataFrame:
         return self.dimension("circuits")
@@ -98,8 +102,8 @@ class Snapshot:
     # Presentation layer ----------------------------------------------------
     @property
     def race_results(self) -> DataFrame:
-        rows = presentation.race_results_rows(self.results_by_drop, self.races, self.circuits,
-                                              self.drivers, self.constructors, self.clock)
+        rows = presentation.race_results_rows(self.results_by_drop, *map(self.delivered, (
+            "races", "circuits", "drivers", "constructors")), self.clock)
         return presentation.race_results_after(rows)
 
     @property
@@ -112,7 +116,7 @@ class Snapshot:
 
     @property
     def scored_by_drop(self) -> DataFrame:
-        return presentation.scored_rows(self.results_by_drop, self.races, self.drivers, self.constructors)
+        return presentation.scored_rows(self.results_by_drop, *map(self.delivered, ("races", "drivers", "constructors")))
 
     @property
     def calculated_race_results(self) -> DataFrame:

@@ -31,7 +31,7 @@ from paddock.operators import tables
 from paddock.operators.quality import (decide_keyed, decide_results, kept_rows, latest_rows,
                                        rejected_rows)
 from paddock.sources.raw import DropSource
-from paddock.sources.schemas import DIMENSIONS, FACTS, FILE_DATE
+from paddock.sources.schemas import DELIVERED_IN, DIMENSIONS, FACTS, FILE_DATE
 
 AUDIT_A = ("data_source", "file_date", "ingestion_date")
 AUDIT_B = ("ingestion_date", "data_source", "file_date")
@@ -160,6 +160,15 @@ def dimension(dataset: str, raw: DataFrame, file_date: str, data_source: str = "
     return to_processed(dataset, raw.where(F.col(key).isNotNull()), data_source, file_date, clock)
 
 
+def delivered(dataset: str, source: DropSource, dates: Sequence[str] | None = None) -> DataFrame:
+    """A dimension as each drop delivered it; ``delivered_in`` names the drop where snapshots may differ."""
+    raw, spec = source.snapshots(dataset, dates), SPECS[dataset]
+    columns = [_raw_expr(r).alias(p) for p, r in spec.columns]
+    if FILE_DATE in raw.columns:
+        columns.append(F.col(FILE_DATE).alias(DELIVERED_IN))
+    return raw.where(F.col(spec.raw_key[0]).isNotNull()).select(*columns)
+
+
 def with_race_group(df: DataFrame, group_size: int) -> DataFrame:
     return df.withColumn(RACE_GROUP, F.floor(F.col("race_id") / F.lit(group_size)).cast("long"))
 

@@ -24,8 +24,9 @@ from paddock.functions.columns import load_time
 from paddock.operators import tables
 from paddock.operators.quality import LATEST, REASON
 from paddock.plans import presentation as pres
-from paddock.plans.ingest import (RACE_GROUP, SPECS, Layers, LoadOutcome, columns_of, load_drops, read_processed,
-                                  with_race_group)
+from paddock.plans import reports
+from paddock.plans.ingest import (RACE_GROUP, SPECS, Layers, LoadOutcome, columns_of, delivered, load_drops,
+                                  read_processed, with_race_group)
 from paddock.plans.current_sql import (CALCULATED_AFTER_SQL, CURRENT_LAP_TIMES_SQL, CURRENT_PIT_STOPS_SQL,
                                        CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
                                        RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
@@ -35,8 +36,14 @@ from paddock.sources.schemas import DATASETS, FILE_DATE
 STEPS = ("ingest", "race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 TABLES = DATASETS + PRESENTATION
-# What the presentation tables are made of.
+# The tables that each presentation table is built from.
 RESULT_DATASETS = ("circuits", "races", "constructors", "drivers", "results")
+BUILT_FROM = {
+    "race_results": RESULT_DATASETS,
+    "driver_standings": (*RESULT_DATASETS, "race_results"),
+    "constructor_standings": (*RESULT_DATASETS, "race_results"),
+    "calculated_race_results": ("races", "constructors", "drivers", "results"),
+}
 
 PRESENTATION_COLUMNS = {
     "race_results": pres.RACE_RESULTS_COLUMNS,
@@ -61,20 +68,24 @@ def _batch_results(spark: SparkSession, layers: Layers, dates: Sequence[str]) ->
             .select(*columns_of("results")))
 
 
-def _dims(spark: SparkSession, layers: Layers) -> dict[str, DataFrame]:
-    return {d: read_processed(spark, layers, d) for d in ("circuits", "races", "constructors", "drivers")}
+def _dims(spark: SparkSession, layers: Layers, dates: Sequence[str], source: DropSource | None,
+          *datasets: str) -> list[DataFrame]:
+    """Dimensions as each drop of the batch delivered them or, without a source, as stored."""
+    if source is None:
+        return [read_processed(spark, layers, d) for d in datasets]
+    return [delivered(d, source, dates) for d in datasets]
 
 
-def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> LoadOutcome:
-    """Upsert the batch's results, joined to the dimensions, into race_results.
+def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
+                      source: DropSource | None = None) -> LoadOutcome:
+    """Upsert the batch's results, joined to the dimensions of their own drop, into race_results.
 
     The joined and flagged rows are staged once; the quarantine and the
     upsert source both read the staged table.
     """
     layers.ensure(spark)
-    d = _dims(spark, layers)
-    rows = pres.race_results_rows(_batch_results(spark, layers, dates), d["races"], d["circuits"],
-                                  d["drivers"], d["constructors"], layers.clock)
+    dims = _dims(spark, layers, dates, source, "races", "circuits", "drivers", "constructors")
+    rows = pres.race_results_rows(_batch_results(spark, layers, dates), *dims, layers.clock)
     stage = layers.presentation("_race_results_batch")
     tables.replace_table(with_race_group(pres.race_results_flag(rows), layers.race_group_size), stage)
     try:
@@ -120,12 +131,13 @@ def standings_step(spark: SparkSession, layers: Layers, dates: Sequence[str], ki
     return LoadOutcome(kind, spark.table(table).count())
 
 
-def calculated_step(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> tuple[LoadOutcome, int]:
+def calculated_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
+                    source: DropSource | None = None) -> tuple[LoadOutcome, int]:
     """Selectively upsert the batch's scored top-ten finishes; returns the staged row count too."""
     table = layers.presentation("calculated_race_results")
     tables.create_table_if_absent(spark, table, pres.CALCULATED_DDL + f", {RACE_GROUP} BIGINT", [RACE_GROUP])
-    d = _dims(spark, layers)
-    staged = pres.scored_rows(_batch_results(spark, layers, dates), d["races"], d["drivers"], d["constructors"])
+    staged = pres.scored_rows(_batch_results(spark, layers, dates),
+                              *_dims(spark, layers, dates, source, "races", "drivers", "constructors"))
     n_staged = staged.count()
     src = with_race_group(pres.calculated_after(staged, layers.clock), layers.race_group_size)
     if n_staged:
@@ -143,21 +155,23 @@ def _log_table(layers: Layers) -> str:
 
 
 def record(spark: SparkSession, layers: Layers, dates: Sequence[str], step: str, outcomes: list[LoadOutcome]) -> None:
-    """Append one log row per drop for a completed step."""
+    """Append one log row per drop for a completed step, with the tables it brought up to date."""
     detail = "; ".join(f"{o.table_name}={o.row_count}" + (f" quarantined={o.quarantined}" if o.quarantined else "")
                        + (f" error={o.error}" if o.error else "") for o in outcomes)
-    rows = [(d, step, detail) for d in dates]
-    df = spark.createDataFrame(rows, "file_date string, step string, detail string") \
+    done = [o.table_name for o in outcomes if o.table_name in TABLES and not o.error]
+    rows = [(d, step, done, detail) for d in dates]
+    df = spark.createDataFrame(rows, "file_date string, step string, tables array<string>, detail string") \
         .withColumn("completed_at", F.current_timestamp())
     df.write.mode("append").format("parquet").saveAsTable(_log_table(layers))
 
 
-def applied_drops(spark: SparkSession, layers: Layers) -> set[str]:
-    """Drops whose every step is recorded as complete."""
+def applied_drops(spark: SparkSession, layers: Layers, names: Sequence[str] = TABLES) -> set[str]:
+    """Drops that are recorded as applied to every one of the tables."""
     if not tables.table_exists(spark, _log_table(layers)):
         return set()
-    done = (spark.table(_log_table(layers)).groupBy(FILE_DATE).agg(F.countDistinct("step").alias("n"))
-            .where(F.col("n") == len(STEPS)))
+    done = (spark.table(_log_table(layers)).select(FILE_DATE, F.explode("tables").alias("name"))
+            .where(F.col("name").isin(list(names))).groupBy(FILE_DATE).agg(F.countDistinct("name").alias("n"))
+            .where(F.col("n") == len(names)))
     return {r[0] for r in done.collect()}
 
 
@@ -178,7 +192,7 @@ def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates:
             raise RuntimeError("ingest failed: " + "; ".join(f"{o.table_name}: {o.error}" for o in failed))
         record(spark, layers, dates, "ingest", loaded)
     if "race_results" in steps:
-        o = race_results_step(spark, layers, dates)
+        o = race_results_step(spark, layers, dates, source)
         outcomes.append(o)
         record(spark, layers, dates, "race_results", [o])
     for kind in ("driver_standings", "constructor_standings"):
@@ -187,17 +201,17 @@ def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates:
             outcomes.append(o)
             record(spark, layers, dates, kind, [o])
     if "calculated_race_results" in steps:
-        o, staged = calculated_step(spark, layers, dates)
+        o, staged = calculated_step(spark, layers, dates, source)
         outcomes.append(o)
         record(spark, layers, dates, "calculated_race_results",
                [LoadOutcome("staged", staged), o])
     return outcomes
 
 
-def table_sizes(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Rows stored in each of the twelve tables."""
+def table_sizes(spark: SparkSession, layers: Layers, names: Sequence[str] = TABLES) -> DataFrame:
+    """Rows stored in each of the tables."""
     rows = []
-    for t in TABLES:
+    for t in names:
         name = layers.processed(t) if t in DATASETS else layers.presentation(t)
         rows.append((t, spark.table(name).count() if tables.table_exists(spark, name) else 0))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -205,19 +219,41 @@ def table_sizes(spark: SparkSession, layers: Layers) -> DataFrame:
 
 def refresh_all_drops(spark: SparkSession, layers: Layers, source: DropSource,
                       batch_size: int | None = None, upto: str | None = None,
-                      datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """Apply every drop not yet applied, oldest first, and report table sizes.
+                      names: Sequence[str] = TABLES) -> DataFrame:
+    """Apply every drop not yet applied to the named tables, oldest first, and report their sizes.
 
-    Resumes a refresh that stopped part-way: a drop counts as applied only
-    when all its steps are logged, and every step is safe to repeat.
+    Resumes a refresh that stopped part-way: a drop counts as applied to a table
+    only when its step is logged, and every step is safe to repeat. Tables left
+    out are neither read nor changed; a later refresh brings them up to date.
     """
     all_dates = [d for d in source.drop_dates() if upto is None or d <= upto]
-    done = applied_drops(spark, layers)
+    done = applied_drops(spark, layers, names)
+    steps = ["ingest", *(t for t in PRESENTATION if t in names)]
     pending = [d for d in all_dates if d not in done]
     size = batch_size or max(len(pending), 1)
     for i in range(0, len(pending), size):
-        apply_drops(spark, layers, source, pending[i:i + size], datasets=datasets)
-    return table_sizes(spark, layers)
+        apply_drops(spark, layers, source, pending[i:i + size], steps, [t for t in DATASETS if t in names])
+    return table_sizes(spark, layers, names)
+
+
+def refresh_table(spark: SparkSession, layers: Layers, source: DropSource, name: str, upto: str | None = None) -> DataFrame:
+    """Bring one presentation table and the tables it is built from up to date; rows stored in each."""
+    return refresh_all_drops(spark, layers, source, upto=upto, names=(*BUILT_FROM[name], name))
+
+
+def publish_reports(spark: SparkSession, layers: Layers, source: DropSource) -> DataFrame:
+    """Store every dominance report as a table of its own name; rows and total points of each.
+
+    The reports read the stored scored finishes, which are brought up to date first.
+    """
+    refresh_table(spark, layers, source, "calculated_race_results")
+    scored = read_presentation(spark, layers, "calculated_race_results")
+    rows = []
+    for name, report in reports.REPORTS.items():
+        table = layers.presentation(name)
+        tables.replace_table(report(scored), table)
+        rows.append((name, *spark.table(table).agg(F.count("*"), F.coalesce(F.sum("total_points"), F.lit(0))).first()))
+    return spark.createDataFrame(rows, "report_name string, row_count bigint, total_points bigint")
 
 
 def full_reload(spark: SparkSession, layers: Layers, source: DropSource,
@@ -291,3 +327,7 @@ UNION ALL SELECT 'results', count(*) FROM results WHERE file_date = (SELECT file
 UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops WHERE file_date = (SELECT file_date FROM latest_drop)
 UNION ALL SELECT 'lap_times', count(*) FROM lap_times WHERE file_date = (SELECT file_date FROM latest_drop)
 UNION ALL SELECT 'qualifying', count(*) FROM qualifying WHERE file_date = (SELECT file_date FROM latest_drop)""")
+
+DRIVER_STANDINGS_SIZES_SQL = f"""
+SELECT * FROM ({TABLE_SIZES_SQL})
+WHERE table_name IN ('circuits', 'races', 'constructors', 'drivers', 'results', 'race_results', 'driver_standings')"""

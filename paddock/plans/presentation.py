@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time, top_ten_score, truncate_points
 from paddock.operators.quality import LATEST, REASON
 from paddock.plans.current_sql import (CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
                                        RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
-from paddock.sources.schemas import FILE_DATE
+from paddock.sources.schemas import DELIVERED_IN, FILE_DATE
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -46,26 +46,36 @@ CALCULATED_KEY = ["driver_id", "race_id"]
 CALCULATED_UPDATES = ["position", "points", "calculated_points"]
 
 
+def _pick(dimension: DataFrame, *columns: Column | str) -> DataFrame:
+    """Columns of a dimension, with the drop that delivered each row if it holds snapshots of several drops."""
+    dated = [F.col(DELIVERED_IN).alias(FILE_DATE)] if DELIVERED_IN in dimension.columns else []
+    return dimension.select(*columns, *dated)
+
+
+def _look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Inner join by key, within the same drop where both sides name one."""
+    return rows.join(dimension, [key] + [FILE_DATE] * (FILE_DATE in rows.columns and FILE_DATE in dimension.columns))
+
+
 def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame,
                       clock: _dt.datetime | None = None) -> DataFrame:
     """Processed results joined to race, circuit, driver and team.
 
     Inner joins: a result whose race, circuit, driver or team is unknown
-    vanishes. Keeps each result's own ``file_date``.
+    vanishes. Keeps each result's own ``file_date``. Dimensions that hold the
+    snapshots of several drops are joined within each drop.
     """
-    race_info = (races.select("race_id", "race_year", F.col("name").alias("race_name"),
-                              F.col("race_timestamp").alias("race_date"), "circuit_id")
-                 .join(circuits.select("circuit_id", F.col("location").alias("circuit_location")),
-                       "circuit_id")
-                 .drop("circuit_id"))
-    drv = drivers.select("driver_id", F.col("name").alias("driver_name"),
-                         F.col("number").alias("driver_number"),
-                         F.col("nationality").alias("driver_nationality"))
-    team = constructors.select("constructor_id", F.col("name").alias("team"))
+    race_info = _look_up(_pick(races, "race_id", "race_year", F.col("name").alias("race_name"),
+                               F.col("race_timestamp").alias("race_date"), "circuit_id"),
+                         _pick(circuits, "circuit_id", F.col("location").alias("circuit_location")),
+                         "circuit_id").drop("circuit_id")
+    drv = _pick(drivers, "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
+                F.col("nationality").alias("driver_nationality"))
+    team = _pick(constructors, "constructor_id", F.col("name").alias("team"))
     res = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                          F.col("time").alias("race_time"), "points", "position", FILE_DATE)
-    joined = res.join(race_info, "race_id").join(drv, "driver_id").join(team, "constructor_id")
+    joined = _look_up(_look_up(_look_up(res, race_info, "race_id"), drv, "driver_id"), team, "constructor_id")
     return joined.withColumn("created_date", load_time(clock)).select(*RACE_RESULTS_COLUMNS)
 
 
@@ -150,9 +160,9 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame, constr
     """
     res = results.where(F.col("position") <= 10).select(
         "race_id", "driver_id", "constructor_id", "position", "points", FILE_DATE)
-    joined = (res.join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
-              .join(constructors.select("constructor_id", F.col("name").alias("team_name")), "constructor_id")
-              .join(races.select("race_id", "race_year"), "race_id"))
+    joined = _look_up(res, _pick(drivers, "driver_id", F.col("name").alias("driver_name")), "driver_id")
+    joined = _look_up(joined, _pick(constructors, "constructor_id", F.col("name").alias("team_name")), "constructor_id")
+    joined = _look_up(joined, _pick(races, "race_id", "race_year"), "race_id")
     points = truncate_points("points") if cast_points else F.col("points")
     return joined.select("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
                          points.alias("points"), top_ten_score("position").alias("calculated_points"),

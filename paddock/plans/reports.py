@@ -68,6 +68,21 @@ def yearly_trend(scored: DataFrame, name_col: str, min_races: int, k: int) -> Da
     return agg.orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
+# Every report with its usual limits, as a function of the scored finishes.
+REPORTS = {
+    "dominant_drivers_all_time": lambda s: dominance(s, "driver_name", DRIVER_MIN_RACES),
+    "dominant_drivers_2011_2020": lambda s: dominance(s, "driver_name", DRIVER_MIN_RACES, (2011, 2020)),
+    "dominant_drivers_2001_2010": lambda s: dominance(s, "driver_name", DRIVER_MIN_RACES, (2001, 2010)),
+    "dominant_teams_all_time": lambda s: dominance(s, "team_name", TEAM_MIN_RACES),
+    "dominant_teams_2011_2020": lambda s: dominance(s, "team_name", TEAM_MIN_RACES, (2011, 2020)),
+    "dominant_teams_2001_2011": lambda s: dominance(s, "team_name", TEAM_MIN_RACES, (2001, 2011)),
+    "ranked_dominant_drivers": lambda s: ranked_dominance(s, "driver_name", DRIVER_MIN_RACES, "driver_rank"),
+    "ranked_dominant_teams": lambda s: ranked_dominance(s, "team_name", TEAM_MIN_RACES, "team_rank"),
+    "dominant_driver_yearly_trend": lambda s: yearly_trend(s, "driver_name", DRIVER_MIN_RACES, DRIVER_TOP_K),
+    "dominant_team_yearly_trend": lambda s: yearly_trend(s, "team_name", TEAM_MIN_RACES, TEAM_TOP_K),
+}
+
+
 # ---------------------------------------------------------------------------
 # The same reports stated in SQL over the raw tables, for checking the plans.
 
@@ -119,3 +134,19 @@ SELECT race_year, driver_name, CAST(sum(calculated_points) AS BIGINT) AS scored_
        CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(calculated_points) DESC,
                          count(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
 FROM calculated GROUP BY race_year, driver_name""")
+
+# Rows and total points of every report.
+PUBLISHED_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count, CAST(coalesce(sum(total_points), 0) AS BIGINT) AS total_points FROM ({sql})"
+    for name, sql in {
+        "dominant_drivers_all_time": DOMINANT_DRIVERS_ALL_TIME_SQL,
+        "dominant_drivers_2011_2020": DOMINANT_DRIVERS_2011_2020_SQL,
+        "dominant_drivers_2001_2010": DOMINANT_DRIVERS_2001_2010_SQL,
+        "dominant_teams_all_time": DOMINANT_TEAMS_ALL_TIME_SQL,
+        "dominant_teams_2011_2020": DOMINANT_TEAMS_2011_2020_SQL,
+        "dominant_teams_2001_2011": DOMINANT_TEAMS_2001_2011_SQL,
+        "ranked_dominant_drivers": RANKED_DOMINANT_DRIVERS_SQL,
+        "ranked_dominant_teams": RANKED_DOMINANT_TEAMS_SQL,
+        "dominant_driver_yearly_trend": DOMINANT_DRIVER_YEARLY_TREND_SQL,
+        "dominant_team_yearly_trend": DOMINANT_TEAM_YEARLY_TREND_SQL,
+    }.items())

@@ -74,6 +74,13 @@ class DropSource:
         """
         raise NotImplementedError
 
+    def snapshots(self, dataset: str, dates: Sequence[str] | None = None) -> DataFrame:
+        """A dimension's raw rows as each of the drops delivered them.
+
+        ``file_date`` names the drop; it is absent if all drops share one snapshot.
+        """
+        return self.read(dataset, dates)
+
     def read_pattern(self, dataset: str, pattern: str) -> DataFrame:
         """Fact rows of the drops whose date matches a '*'/'?' wildcard."""
         raise NotImplementedError
@@ -162,6 +169,12 @@ class FolderDrops(DropSource):
         dates = list(dates) if dates is not None else self.drop_dates()
         if dataset in DIMENSIONS:
             return self._read_paths(dataset, [self.entry_path(dataset, max(dates))])
+        return self._read_dated(dataset, dates)
+
+    def snapshots(self, dataset: str, dates: Sequence[str] | None = None) -> DataFrame:
+        return self._read_dated(dataset, list(dates) if dates is not None else self.drop_dates())
+
+    def _read_dated(self, dataset: str, dates: list[str]) -> DataFrame:
         paths = [self.entry_path(dataset, d) for d in dates if self._exists(self.entry_path(dataset, d))]
         if not paths:
             return self.spark.createDataFrame([], raw_table_schema(dataset))

@@ -110,6 +110,8 @@ DATASETS = DIMENSIONS + FACTS
 
 # The drop a fact row arrived in, as the text yyyy-MM-dd.
 FILE_DATE = "file_date"
+# Names the drop of a dimension row where the snapshots of several drops stand together.
+DELIVERED_IN = "delivered_in"
 
 
 def with_file_date(schema: T.StructType) -> T.StructType:

@@ -199,3 +199,67 @@ def test_a_late_drop_never_undoes_newer_rows(spark, folder):
         assert rows(read_processed(spark, in_order, name)) == rows(read_processed(spark, late, name)), name
     for name in ("race_results", "driver_standings", "constructor_standings"):
         assert rows(pipeline.read_presentation(spark, in_order, name)) == rows(pipeline.read_presentation(spark, late, name)), name
+
+
+class RenamingDrops(TableDrops):
+    """The season's drops, but the second one calls the driver Ada Stone and the team Bolt by new names."""
+
+    def _drivers(self, later):
+        name = F.when(later & (F.col("driverId") == 1), F.lit("Marsh")).otherwise(F.col("name.surname"))
+        return self.table("drivers").withColumn("name", F.col("name").withField("surname", name))
+
+    def _teams(self, later):
+        name = F.when(later & (F.col("constructorId") == 2), F.lit("Volt")).otherwise(F.col("name"))
+        return self.table("constructors").withColumn("name", name)
+
+    def read(self, dataset, dates=None):
+        build = {"drivers": self._drivers, "constructors": self._teams}.get(dataset)
+        return build(F.lit(max(dates or [DROP_B]) >= DROP_B)) if build else super().read(dataset, dates)
+
+    def snapshots(self, dataset, dates=None):
+        if dataset not in ("drivers", "constructors"):
+            return self.read(dataset, dates)
+        parts = [self.read(dataset, [d]).withColumn("file_date", F.lit(d)) for d in dates or [DROP_A, DROP_B]]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def test_every_drop_keeps_the_names_it_delivered(spark, folder):
+    src = RenamingDrops.in_folder(spark, folder)
+    stores = {}
+    for size in (1, None):
+        layers = new_layers(spark)
+        pipeline.refresh_all_drops(spark, layers, src, size)
+        stores[size] = {n: _rows(pipeline.read_presentation(spark, layers, n), AUDIT) for n in pipeline.PRESENTATION}
+        names = {(r["race_id"], r["driver_name"], r["team"])
+                 for r in pipeline.read_presentation(spark, layers, "race_results").collect()}
+        assert {(1, "Ada Stone", "Apex"), (3, "Ada Marsh", "Apex"), (2, "Ben Reed", "Bolt"), (3, "Ben Reed", "Volt"),
+                (2, "Cy Vale", "Volt")} <= names
+        assert not {(1, "Ada Marsh", "Apex"), (3, "Ada Stone", "Apex")} & names
+    assert stores[1] == stores[None]
+    snap = Snapshot(src)
+    assert _rows(snap.race_results, AUDIT) == stores[None]["race_results"]
+
+
+def test_refreshing_one_table_leaves_the_others_for_later(spark, folder):
+    src = TableDrops.in_folder(spark, folder)
+    whole, layers = new_layers(spark), new_layers(spark)
+    pipeline.refresh_all_drops(spark, whole, src)
+    for name in ("calculated_race_results", "driver_standings"):
+        got = {r["table_name"]: r["row_count"] for r in pipeline.refresh_table(spark, layers, src, name).collect()}
+        assert got == {t: sizes(spark, whole)[t] for t in (*pipeline.BUILT_FROM[name], name)}
+    assert not {"lap_times", "pit_stops", "qualifying", "constructor_standings"} & {
+        t for t, n in sizes(spark, layers).items() if n}
+    assert pipeline.applied_drops(spark, layers) == set()
+    pipeline.refresh_all_drops(spark, layers, src)
+    assert sizes(spark, layers) == sizes(spark, whole)
+    for n in pipeline.PRESENTATION:
+        assert _rows(pipeline.read_presentation(spark, layers, n), AUDIT) == _rows(pipeline.read_presentation(spark, whole, n), AUDIT), n
+
+
+def test_published_reports_are_stored_even_if_empty(spark, folder):
+    layers, src = new_layers(spark), TableDrops.in_folder(spark, folder)
+    first = _rows(pipeline.publish_reports(spark, layers, src))
+    # No driver of the two drops has fifty scored finishes.
+    assert first == sorted((name, 0, 0) for name in reports.REPORTS)
+    assert all(spark.table(layers.presentation(name)).count() == 0 for name in reports.REPORTS)
+    assert _rows(pipeline.publish_reports(spark, layers, src)) == first
