@@ -5,9 +5,10 @@ target model is counted over trusted documents, the background model over the
 whole corpus. A document scores the difference of its mean losses per token;
 the lower, the more it reads like the target (Moore and Lewis, 2010).
 
-All counts cover every document. The vocabulary keeps the most frequent words,
-others share one token, and bigrams are counted in hashed buckets, so the models
-have a fixed size and can be sent to every task.
+All counts are exact and cover every document: words and pairs of neighbours
+are counted in tables that grow with the corpus, and each document's pairs are
+joined to them. The most frequent words and pairs are sent to every task, so no
+task gets all the rows of one of them.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.common import small_batches, stage
-from paddock.llm.trusted import TRUSTED_DOCS, mark_trusted
+from paddock.llm.trusted import mark_trusted
 
-VOCABULARY, PAIRS, PAIR_WEIGHT = 50_000, 1 << 20, 0.6
+PAIR_WEIGHT = 0.6
+# Words and pairs sent to every task; the others are joined by shuffle, with the same result.
+VOCABULARY, FREQUENT_PAIRS = 50_000, 500_000
 _WORDS_HELD = 400_000
 
 
@@ -32,6 +36,16 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column(0).cast(pa.binary()).to_pylist()
 
 
+def _least_count(counted: DataFrame, size: int) -> int:
+    """The smallest ``n`` that at most ``size`` rows reach."""
+    held = 0
+    for r in sorted(counted.groupBy("n").count().collect(), key=lambda r: -r["n"]):
+        held += r["count"]
+        if held > size:
+            return r["n"] + 1
+    return 1
+
+
 def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> dict[bytes, int]:
     """The most frequent words of all documents, at most ``size``, numbered from 1.
 
@@ -49,94 +63,129 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY
         yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())], ["word", "n"])
 
     counted = stage(docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    least, held = 1, 0
-    for r in sorted(counted.groupBy("n").count().collect(), key=lambda r: -r["n"]):
-        held += r["count"]
-        if held > size:
-            least = r["n"] + 1
-            break
-    top = sorted(counted.filter(F.col("n") >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
+    top = sorted(counted.filter(F.col("n") >= _least_count(counted, size)).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     return {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
 
 
 @dataclass(frozen=True)
 class Models:
-    """Counts of words and of hashed word pairs; row 0 for the background, row 1 for the target."""
+    """Losses of all word pairs of a corpus under both models.
+
+    ``losses`` has (pair, background_loss, target_loss) of every pair; ``frequent`` holds the same for the most
+    frequent ones, sorted by ``pair_keys``.
+    """
 
     vocabulary: dict[bytes, int]
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, text: bytes | None) -> tuple[int, float, float]:
-        """Number of tokens and their mean loss under the background and the target model; 0 without tokens."""
-        ids = token_numbers(text, self.vocabulary)
-        if not len(ids):
-            return 0, 0.0, 0.0
-        out = []
-        for words, pairs in zip(self.words, self.pairs, strict=True):
-            single = (words[ids] + 1) / (words.sum() + len(words))
-            before = np.append(0, ids[:-1])
-            seen = np.minimum(pairs[pair_buckets(ids)], words[before]) / np.maximum(words[before], 1)
-            seen[0] = single[0]
-            out.append(float(-np.log(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single).mean()))
-        return len(ids), out[0], out[1]
+    losses: DataFrame
+    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def token_numbers(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Vocabulary numbers of the lower-cased words; 0 for all other words."""
+    """Numbers of the lower-cased words: positive ones from the vocabulary, negative 63-bit hashes for all others."""
     words = (text or b"").lower().split()
-    number = vocabulary.get
-    return np.fromiter((number(w, 0) for w in words), np.int64, len(words))
+    number, digest = vocabulary.get, xxhash.xxh3_64_intdigest
+    return np.fromiter((number(w) or digest(w) | 1 << 63 for w in words), np.uint64, len(words)).view(np.int64)
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of word numbers."""
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ mixed >> np.uint64(32)) + word.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+
 
+def _pairs(batch: pa.RecordBatch, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's document in the batch, the word before it (0 for the first) and its own word."""
+    found = [token_numbers(t, vocabulary) for t in _texts(batch)]
+    before = [np.append(0, ids[:-1]) if len(ids) else ids for ids in found]
+    return np.repeat(np.arange(len(found)), [len(ids) for ids in found]), np.concatenate(before), np.concatenate(found)
 
-def pair_buckets(ids: np.ndarray) -> np.ndarray:
-    """Bucket of each token with the one before; the first has 0 before it."""
-    before = np.append(0, ids[:-1]).astype(np.uint64)
-    return ((before << np.uint64(32) | ids.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
 
+def _with_counts(pairs: DataFrame, words: DataFrame, column: str) -> DataFrame:
+    """Adds how often the word in ``column`` stands in all documents and in trusted ones."""
+    counts = words.select(F.col("word").alias(column), F.col("n").alias(f"{column}_n"), F.col("target").alias(f"{column}_target"))
+    frequent, rare = F.col(column) >= 0, F.col(column) < 0
+    return (pairs.filter(frequent).join(F.broadcast(counts.filter(frequent)), column)
+            .unionByName(pairs.filter(rare).join(counts.filter(rare), column)))
 
-def learn_models(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, size: int = VOCABULARY) -> Models:
-    """Both models: the background over all documents, the target over the trusted ones among them."""
+
+def learn_models(docs: DataFrame, labels: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT_PAIRS) -> Models:
+    """Both models: the background over all documents, the target over all trusted ones among them.
+
+    ``size`` and ``frequent`` bound what is sent to every task and do not change the losses.
+    """
     vocabulary = learn_vocabulary(docs, "text", size)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    width = len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, width + PAIRS), np.int32)
         for batch in small_batches(batches):
-            for t, role in zip(_texts(batch), batch.column(1).to_pylist(), strict=True):
-                ids = token_numbers(t, sent.value)
-                cells = np.concatenate([ids, width + pair_buckets(ids)]) if len(ids) else ids
-                np.add.at(totals[0], cells, 1)
-                if role:
-                    np.add.at(totals[1], cells, 1)
-        used = np.flatnonzero(totals[0]).astype(np.int32)
-        for i in range(0, len(used), 100_000):
-            own = used[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(totals[0, own]), pa.array(totals[1, own])], ["cell", "n", "target"])
-
-    counted = mark_trusted(docs, labels, most).mapInArrow(count, "cell int, n int, target int")
-    sums = counted.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
-    totals = np.zeros((2, width + PAIRS))
-    cells = sums["cell"].to_numpy()
-    totals[0, cells], totals[1, cells] = sums["n"].to_numpy(), sums["target"].to_numpy()
-    return Models(vocabulary, totals[:, :width], totals[:, width:])
+            doc, before, word = _pairs(batch, sent.value)
+            trusted = batch.column(1).to_numpy(zero_copy_only=False)[doc] > 0
+            _, first, which, n = np.unique(pair_keys(before, word), return_index=True, return_inverse=True, return_counts=True)
+            target = np.bincount(which, trusted, len(n)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], n, target)], ["before", "word", "n", "target"])
+
+    counted = mark_trusted(docs, labels).mapInArrow(count, "before long, word long, n long, target long")
+    pairs = stage(counted.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
+    words = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
+    distinct, n, target = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
+    # Before a document's first word stands no word; its count is never used.
+    start = words.sparkSession.createDataFrame([(0, 0, 0)], words.schema)
+    known = _with_counts(_with_counts(pairs, words.unionByName(start), "before"), words, "word")
+
+    def loss(count: str, total: int) -> Column:
+        single = (F.col(f"word_{count}") + 1) / F.lit(float(total + distinct + 1))
+        seen = F.when(F.col("before") == 0, single).otherwise(F.col(count) / F.greatest(F.col(f"before_{count}"), F.lit(1)))
+        return -F.log(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single)
+
+    losses = stage(known.select("before", "word", "n", F.xxhash64("before", "word").alias("pair"),
+                                loss("n", n).alias("background_loss"), loss("target", target).alias("target_loss")))
+    top = losses.filter(F.col("n") >= _least_count(losses, frequent)).select("before", "word", "background_loss", "target_loss").toArrow()
+    keys = pair_keys(top["before"].to_numpy(), top["word"].to_numpy())
+    order = np.argsort(keys)
+    held = keys[order], top["background_loss"].to_numpy()[order], top["target_loss"].to_numpy()[order]
+    return Models(vocabulary, losses.select("pair", "background_loss", "target_loss"), held)
 
 
 def score(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, background_loss, target_loss, score) of every document.
+    """(doc_id, n_tokens, background_loss, target_loss, score) of every document the models were learned from.
 
     ``score`` is the target loss less the background loss, per token. Null and empty texts have no tokens
-    and zeros. Repeated rows are scored each.
+    and zeros. Repeated rows are scored each. Documents with a word pair that the models do not know get null losses.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
+    sent = docs.sparkSession.sparkContext.broadcast((models.vocabulary, *models.frequent))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row a document with its tokens and the losses of frequent pairs, and one for each of its other pairs."""
+        vocabulary, keys, *losses = sent.value
         for batch in small_batches(batches):
-            rows = [sent.value.losses(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            doc, before, word = _pairs(batch, vocabulary)
+            own = pair_keys(before, word)
+            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            sums = [np.bincount(doc[known], x[at[known]], len(batch)) for x in losses]
+            doc_, before, word = doc[~known], before[~known], word[~known]
+            _, first, times = np.unique(pair_keys(own[~known].view(np.int64), doc_), return_index=True, return_counts=True)
+            first, times = first[order := np.argsort(doc_[first], kind="stable")], times[order]
+            rows = np.concatenate([np.arange(len(batch)), doc_[first]])
+            none = np.zeros(len(first))
+            ids = batch.column(1).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[i] for r in rows], pa.float64()) for i in (1, 2))],
-                ["doc_id", "n_tokens", "background_loss", "target_loss"])
-
-    schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, background_loss double, target_loss double"
-    return docs.select(doc_id, text).mapInArrow(scored, schema).withColumn("score", F.col("target_loss") - F.col("background_loss"))
+                [pa.array(ids[rows]), batch.column(2).take(pa.array(rows)),
+                 pa.array(np.concatenate([np.bincount(doc, minlength=len(batch)), none.astype(np.int64)])),
+                 *(pa.array(np.concatenate([x, none])) for x in sums),
+                 pa.array(np.concatenate([ids, before[first]])), pa.array(np.concatenate([ids, word[first]])),
+                 pa.array(np.concatenate([np.zeros(len(batch), np.int64), times]))],
+                ["row", "doc_id", "n_tokens", "background", "target", "before", "word", "times"])
+
+    schema = (f"row long, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, background double, target double, "
+              "before long, word long, times long")
+    parts = docs.select(text, F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id")).mapInArrow(split, schema)
+    parts = parts.select("row", "doc_id", "n_tokens", "background", "target", "times", F.xxhash64("before", "word").alias("pair"))
+    total = lambda known, loss: F.sum(F.col(known) + F.when(F.col("times") == 0, 0.0).otherwise(F.col("times") * F.col(loss)))
+    whole = F.bool_and((F.col("times") == 0) | F.col("target_loss").isNotNull())
+    sums = parts.join(models.losses, "pair", "left").groupBy("row", "doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), whole.alias("whole"), total("background", "background_loss").alias("background"),
+        total("target", "target_loss").alias("target"))
+    mean = lambda loss: F.when(F.col("whole"), F.col(loss) / F.greatest("n_tokens", F.lit(1)))
+    return (sums.select("doc_id", "n_tokens", mean("background").alias("background_loss"), mean("target").alias("target_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))

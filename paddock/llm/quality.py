@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.common import WHITE, small_batches, word_numbers
-from paddock.llm.trusted import TRUSTED_DOCS, mark_trusted
+from paddock.llm.trusted import mark_trusted
 
 BUCKETS = 1 << 16
 # Share of unseen trusted documents that may fall below the threshold.
@@ -49,12 +49,12 @@ class Likeness:
         return float(self.ratios[found].mean()) if len(found) else 0.0
 
 
-def fit_likeness(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, lost: float = LOST_SHARE) -> Likeness:
+def fit_likeness(docs: DataFrame, labels: DataFrame, lost: float = LOST_SHARE) -> Likeness:
     """The multinomials over all documents and a trusted half, and the threshold from the other half.
 
     Without trusted documents every ratio is 0 and every document reaches the threshold.
     """
-    marked = mark_trusted(docs, labels, most)
+    marked = mark_trusted(docs, labels)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -82,7 +82,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS, l
             own = [model.of(buckets((t or b"").split())) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.float64())], ["score"])
 
-    # At most ``most`` numbers.
+    # One number for each.
     unseen = [r.score for r in marked.filter("role = 2").select("text").mapInArrow(score, "score double").collect()]
     return Likeness(ratios, float(np.quantile(unseen, lost)) if unseen else float("-inf"))
 

@@ -1,22 +1,23 @@
-"""A bounded set of labelled documents that the corpus owner trusts, to fit models on."""
+"""The labelled documents that the corpus owner trusts, to fit models on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Trusted documents used at most; the only thing about the models that does not cover the whole corpus.
-TRUSTED_DOCS = 20_000
+# Up to this many trusted ids are sent to every task; beyond, both sides are shuffled by id.
+BROADCAST_IDS = 1_000_000
 
 
-def mark_trusted(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS) -> DataFrame:
+def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, role) of every document: role 1 and 2 are two halves of the trusted ones, 0 all others.
 
-    Trusted are documents labelled as good and not toxic; of more than ``most``, those whose ids hash lowest. The
-    bound makes their ids safe to send to every task. Contradictory or repeated labels count as one trusted label.
+    Trusted are all documents labelled as good and not toxic. Contradictory or repeated labels count as one
+    trusted label.
     """
     good = labels.filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("trusted")).dropna().distinct()
-    some = good.orderBy(F.xxhash64("trusted"), "trusted").limit(most)
-    some = some.withColumn("role", F.when(F.pmod(F.xxhash64("trusted"), F.lit(2)) == 0, 1).otherwise(2))
-    joined = docs.select("doc_id", "text").join(F.broadcast(some), F.col("doc_id") == F.col("trusted"), "left")
+    good = good.withColumn("role", F.when(F.pmod(F.xxhash64("trusted"), F.lit(2)) == 0, 1).otherwise(2))
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
+    joined = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("trusted"), "left")
     return joined.select("text", F.coalesce("role", F.lit(0)).alias("role"))

@@ -1,5 +1,10 @@
 """Cross-entropy difference: target-like documents score lower."""
 
+import math
+from collections import Counter
+
+import pytest
+
 from paddock.llm import lm_score
 from tests.llm.rows import COLUMNS, odd_rows, prose
 
@@ -26,3 +31,25 @@ def test_vocabulary_keeps_whole_frequency_classes(spark, monkeypatch):
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], COLUMNS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert lm_score.score(docs, lm_score.learn_models(docs, labels)).count() == 0
+
+
+@pytest.mark.parametrize("sent", [0, 5, 1000])
+def test_losses_equal_a_plain_count_whatever_is_sent_to_tasks(spark, sent):
+    texts = {i: prose(i) + f" rare{i} rare{i % 7} rare{i}" for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    got = lm_score.score(docs, lm_score.learn_models(docs, labels, size=sent, frequent=sent)).collect()
+    tokens = {i: t.lower().split() for i, t in texts.items()}
+    distinct = len({w for t in tokens.values() for w in t})
+
+    def losses(ids):
+        words = Counter(w for i in ids for w in tokens[i])
+        pairs = Counter(p for i in ids for p in zip(tokens[i], tokens[i][1:]))
+        single = lambda w: (words[w] + 1) / (words.total() + distinct + 1)
+        seen = lambda b, w: single(w) if b is None else pairs[b, w] / max(words[b], 1)
+        return {i: -sum(math.log(0.6 * seen(b, w) + 0.4 * single(w)) for b, w in zip([None, *t], t)) / len(t) for i, t in tokens.items()}
+
+    background, target = losses(range(40)), losses(range(20))
+    assert len(got) == 40
+    for r in got:
+        assert (r.background_loss, r.target_loss) == pytest.approx((background[r.doc_id], target[r.doc_id])), r.doc_id
