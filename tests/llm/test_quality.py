@@ -46,3 +46,17 @@ def test_without_labels_or_documents(spark):
     got = quality.judge(docs, quality.fit_likeness(docs, none)).collect()
     assert all(r.kept != r.base_failed for r in got)
     assert quality.judge(docs.limit(0), quality.fit_likeness(docs.limit(0), none)).count() == 0
+
+
+def test_tells_unseen_toxic_documents_from_clean_ones(spark):
+    # Made-up toxic documents: two insults among 150 harmless words. Some trusted documents are very short.
+    insults = ["idiot", "Moron!", "scum", "loser,"]
+    toxic = lambda i: f"{prose(i, 70)} {insults[i % 4]} {prose(i + 5000, 80)} {insults[(i + 1) % 4]}"
+    rows = [(i, prose(i, 150), "en", "s") for i in range(300)] + [(1000 + i, toxic(i), "en", "s") for i in range(60)]
+    rows += [(2000 + i, f"odd{i} few{i}", "en", "s") for i in range(20)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    known = [(i, 1, 0) for i in [*range(200), *range(2000, 2020)]] + [(1000 + i, 1, 1) for i in range(30)]
+    labels = spark.createDataFrame(known, "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in quality.judge(docs, quality.fit_likeness(docs, labels)).collect()}
+    assert not any(got[1000 + i] for i in range(30, 60))
+    assert sum(got[i] for i in range(200, 300)) >= 97
