@@ -33,3 +33,13 @@ def test_odd_rows_are_clean_and_empty_tables_work(spark):
     docs = spark.createDataFrame(odd_rows(), COLUMNS)
     assert find_benchmark_items(docs, items).count() == 0
     assert find_benchmark_items(docs.limit(0), items).count() == find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
+def test_finds_copies_with_a_word_more_or_less_and_long_passages(spark):
+    words = PLAIN.split()
+    long = " ".join(f"{w}{i}" for i in range(3) for w in words)
+    docs = [(1, " ".join([*words[:10], "very", *words[10:]])), (2, " ".join(words[:10] + words[11:])), (3, "So " + " ".join(long.split()[15:37]) + " ends."),
+            (4, " ".join(words[:10]) + " " + prose(1) + " " + " ".join(words[10:])), (5, " ".join(words[:10]))]
+    items = spark.createDataFrame([(1, PLAIN), (2, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert got == {(1, 1), (2, 1), (3, 2)}
