@@ -18,8 +18,13 @@ from paddock.llm.common import row_key
 NAME, UNIT = "\x01", "\x02"
 UNITS = ("kg|g|mg|km|m|cm|mm|l|ml|miles?|feet|foot|inch(?:es)?|pounds?|ounces?|hours?|minutes?|seconds?|days?|weeks?|months?"
          "|years?|dollars?|euros?|cents?|percent|degrees?|metres?|meters?|litres?|liters?|grams?|kilograms?|kilometres?|kilometers?")
-# A capitalised word inside a sentence; a unit right after a number.
-NAMES = r"(?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}+)"
+# Words that often begin a sentence and are no names there.
+COMMON = ("A|An|The|This|That|These|Those|It|Its|He|She|They|We|You|His|Her|Their|Our|Your|My|If|In|On|At|By|For|From|To|Of|With|After|Before"
+          "|During|Then|There|When|While|Where|What|Which|Who|Whose|Why|How|And|But|Or|So|As|Each|Every|Both|All|Some|One|Two|Is|Are|Was|Were"
+          "|Do|Does|Did|Has|Have|Had|Can|Will|Find|Let|Given|Suppose|Calculate|Der|Die|Das|Ein|Eine|Er|Sie|Es|Wenn|Wie|Was|Im|Am|El|La|Los|Las"
+          "|Un|Una|Si|En|Le|Les|Une|Il|Elle|Des|Du")
+# A capitalised word inside a sentence, or one that begins a sentence or line and is not common; a unit right after a number.
+NAMES = rf"(?<![\p{{L}}\p{{N}}])(?:(?<=[\p{{L}}\p{{N}},;:] )|(?!(?:{COMMON})(?!\p{{L}})))(\p{{Lu}}\p{{Ll}}+)"
 MEASURES = rf"(?<=[0-9] )({UNITS})\b"
 
 # Index windows up to this many rows are sent to every task; beyond, both sides are shuffled by hash.

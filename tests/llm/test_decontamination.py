@@ -43,3 +43,10 @@ def test_finds_copies_with_a_word_more_or_less_and_long_passages(spark):
     items = spark.createDataFrame([(1, PLAIN), (2, long)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
     assert got == {(1, 1), (2, 1), (3, 2)}
+
+
+def test_finds_reworded_items_whose_sentences_begin_with_names(spark):
+    item = "Anna has 12 eggs. Anna sells 5 eggs. Anna buys 3 more.\nAnna eats 2 eggs. The rest is for Tom."
+    docs = spark.createDataFrame([(1, item.replace("Anna", "Mary").replace("12", "40")), (2, item.replace("Anna sells", "Mary sells"))], "doc_id long, text string")
+    got = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.share, r.reworded) for r in got] == [(1, 1.0, True)]
