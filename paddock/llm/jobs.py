@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language, licenses, line_dedup, lm_score, packing, quality, sharding, simhash
+from paddock.llm import decontamination, language, licenses, line_dedup, lm_score, neighbours, packing, quality, sharding, simhash
 from paddock.llm.common import scratch_folder
 from paddock.llm.token_totals import TokenTotals
 
@@ -99,3 +99,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return packing.pack(table(spark, folder, "documents")).drop("ids").select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one, by cosine."""
+    vectors = table(spark, folder, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), 5, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("found_id").alias("vec_id"), "score")
