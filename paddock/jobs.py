@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, audit, ingest, laps, pipeline, presentation, reports
+from paddock.plans import analytics, audit, ingest, laps, pipeline, presentation, racecraft, reports
 from paddock.plans.current import Snapshot
 from paddock.plans.ingest import Layers
 from paddock.session import checkpoint_root
@@ -217,6 +217,26 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, k: str | None = None
     return pipeline.refresh_all_drops(spark, layers, src)
 
 
+def withdraw_drop(spark: SparkSession, tables_dir: str, k: str | None = None) -> DataFrame:
+    """race_results after every drop was applied and drop ``k`` (default: the second) taken back out of all tables."""
+    src = _source(spark, tables_dir)
+    layers, dates = new_layers(spark), src.drop_dates()
+    pipeline.refresh_all_drops(spark, layers, src)
+    pipeline.withdraw_drop(spark, layers, src, k or dates[min(1, len(dates) - 1)])
+    return pipeline.read_presentation(spark, layers, "race_results").select(
+        "driver_name", "race_id", "race_year", "team", "position", "points", "file_date")
+
+
+def load_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each drop's load into each processed table went: rows read, applied, set aside and stored, and the outcome."""
+    src = _source(spark, tables_dir)
+    layers = new_layers(spark)
+    failed = [o for o in ingest.load_drops(spark, layers, src, src.drop_dates()) if o.error]
+    for o in failed:
+        log.warning("%s was not loaded in full: %s", o.table_name, o.error)
+    return ingest.load_outcomes(spark, layers).drop("error")
+
+
 def results_partition_reload(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
     """Results loaded drop by drop by replacing whole race partitions."""
     src = _source(spark, tables_dir)
@@ -656,3 +676,21 @@ def constructor_reliability_trend(spark: SparkSession, tables_dir: str) -> DataF
     """Share of each team's cars that were not classified, season by season."""
     s = snapshot(spark, tables_dir)
     return analytics.constructor_reliability_trend(s.results, _calendar(s), s.constructors)
+
+
+def undercuts(spark: SparkSession, tables_dir: str, w: int = 5) -> DataFrame:
+    """Places gained on a rival by stopping up to ``w`` laps earlier."""
+    s = snapshot(spark, tables_dir)
+    return racecraft.undercuts(s.lap_times, s.pit_stops, w)
+
+
+def part_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each team's engines and gearboxes are to last, by the races they have run."""
+    return racecraft.part_survival(snapshot(spark, tables_dir).results, spark.read.parquet(f"{tables_dir}/car_checks.parquet"))
+
+
+def driver_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers by whom they beat in equal cars."""
+    layers = new_layers(spark)
+    layers.ensure(spark)
+    return racecraft.driver_strength(snapshot(spark, tables_dir).results, layers.presentation("driver_strength"))

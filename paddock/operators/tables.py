@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.quality import any_null
@@ -128,6 +128,12 @@ def _touched_filter(spark: SparkSession, target: DataFrame, source: DataFrame, p
     return target.where(F.col(part).isin(values) | (F.col(part).isNull() if None in values else F.lit(False)))
 
 
+def _overwrite(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Replace exactly the partitions that ``rows`` hold; ``rows`` must not read the table itself."""
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
 def publish_partitions(spark: SparkSession, slice_df: DataFrame, table: str) -> None:
     """Stage ``slice_df`` as a table, then replace exactly its partitions in ``table``."""
     columns = spark.table(table).columns
@@ -135,8 +141,7 @@ def publish_partitions(spark: SparkSession, slice_df: DataFrame, table: str) ->
     stage = _stage_name(table)
     rebalanced(slice_df.select(*columns), parts).write.mode("overwrite").format("parquet").saveAsTable(stage)
     try:
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            spark.table(stage).select(*columns).write.insertInto(table, overwrite=True)
+        _overwrite(spark, spark.table(stage), table)
     finally:
         # The staged table was created above in this call; dropping it removes its files.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
@@ -155,13 +160,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
 
 
 def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str, allow_repeated_keys: bool = False, check: bool = True,
-           version: str | None = None) -> None:
+           partition_by: str, allow_repeated_keys: bool = False, check: bool = True) -> None:
     """Matched keys take all source columns, new keys are inserted, the rest stay.
 
-    With ``version``, a stored row whose value in that column is larger than the
-    source's stays too, so data that arrives late never undoes newer data.
-
     ``partition_by`` must be a function of ``keys``. With
     ``allow_repeated_keys`` every source row of a repeated key is inserted, and
     all target rows of that key are replaced. ``check=False`` skips the key
@@ -175,14 +176,78 @@ def upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[st
     target = spark.table(table)
     current = _touched_filter(spark, target, source, partition_by)
     src = source.select(*target.columns)
-    if version:
-        stored = current.groupBy(*keys).agg(F.max(version).alias("_stored"))
-        src = (src.join(stored, list(keys), "left").where(F.col("_stored").isNull() | (F.col(version) >= F.col("_stored")))
-               .select(*target.columns))
     kept = current.join(src.select(*keys).distinct(), list(keys), "left_anti")
     publish_partitions(spark, kept.unionByName(src), table)
 
 
+def drop_partitions(spark: SparkSession, table: str, part: str, values: Sequence) -> None:
+    """Drop the partitions of these values, those that exist, in one statement."""
+    if values:
+        literal = {v: "NULL" if v is None else repr(v) for v in values}
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({part} = {v})" for v in literal.values()))
+
+
+def replace_slice(spark: SparkSession, rows: DataFrame, table: str, part: str, values: Sequence) -> None:
+    """Replace the partitions of these values by ``rows``, which another table holds; those without rows disappear."""
+    _overwrite(spark, rebalanced(rows, [part]), table)
+    filled = {r[0] for r in rows.select(part).distinct().collect()}
+    drop_partitions(spark, table, part, [v for v in values if v not in filled])
+
+
+def earlier(table: str) -> str:
+    """The table of row versions that newer ones have replaced in ``table``."""
+    return f"{table}_earlier"
+
+
+def merge_versions(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str], version: str,
+                   delivered: Sequence[str], partition_by: str) -> dict[str, int]:
+    """Give a table all that some deliveries hold, in whatever order deliveries arrive.
+
+    ``rows`` holds the rows of the deliveries ``delivered`` (values of the column ``version``), each key at most once
+    in each. They replace whatever the same deliveries brought before, so a delivery can be repeated, completed or, with
+    no rows, taken back. The table keeps the newest version of every key; older ones wait in ``earlier(table)``,
+    which holds nothing but replaced rows. Only partitions that gain or lose a version are read in full and rewritten.
+    Returns how many keys each delivery brought that the table did not have.
+    """
+    older = earlier(table)
+    if not table_exists(spark, table):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        for name in (table, older):
+            create_table_if_absent(spark, name, ddl, [partition_by])
+    columns = spark.table(table).columns
+    stored = spark.table(table).unionByName(spark.table(older))
+    gone = stored.where(F.col(version).isin(list(delivered))).select(partition_by, F.lit(True))
+    found = rows.select(partition_by, F.lit(False)).union(gone).distinct().collect()  # at most two rows a partition
+    touched, loses = sorted({r[0] for r in found}), any(r[1] for r in found)
+    if not touched:
+        return {}
+    kept = stored.where(F.col(partition_by).isin(touched) & ~F.col(version).isin(list(delivered)))
+    versions = rows.select(*columns, F.lit(True).alias("_new")).unionByName(kept.select(*columns, F.lit(False).alias("_new")))
+    same = Window.partitionBy(*keys)
+    # A merge that stopped between its two tables left some versions in both.
+    copy = F.lag(version).over(same.orderBy(version)) == F.col(version)
+    judged = (versions.withColumn("_copy", F.coalesce(copy, F.lit(False))).where("NOT _copy").drop("_copy")
+              .withColumn("_latest", F.col(version) == F.max(version).over(same))
+              .withColumn("_first", F.min("_new").over(same) & (F.col(version) == F.min(version).over(same))))
+    stage = _stage_name(table)
+    judged.write.format("parquet").saveAsTable(stage)
+    try:
+        staged = spark.table(stage)
+        counts = staged.groupBy(version).agg(F.count_if("_first"), F.count_if(~F.col("_latest"))).collect()  # one row a delivery
+        latest, others = staged.where("_latest").select(*columns), staged.where("NOT _latest").select(*columns)
+        if loses:
+            replace_slice(spark, others, older, partition_by, touched)
+            replace_slice(spark, latest, table, partition_by, touched)
+        else:
+            if any(r[2] for r in counts):
+                _overwrite(spark, rebalanced(others, [partition_by]), older)
+            _overwrite(spark, rebalanced(latest, [partition_by]), table)
+        return {r[0]: r[1] for r in counts if r[1]}
+    finally:
+        # The staged table was created above in this call.
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
+
+
 def selective_upsert(spark: SparkSession, source: DataFrame, table: str, keys: Sequence[str],
                      update_cols: Sequence[str], updated_col: str, created_col: str,
                      partition_by: str, stamp, check: bool = True) -> None:

@@ -22,14 +22,12 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, load_time, race_start
 from paddock.operators import tables
-from paddock.operators.quality import (decide_keyed, decide_results, kept_rows, latest_rows,
-                                       rejected_rows)
+from paddock.operators.quality import decide_keyed, decide_results, kept_rows, latest_rows, rejected_rows
 from paddock.sources.raw import DropSource
 from paddock.sources.schemas import DELIVERED_IN, DIMENSIONS, FACTS, FILE_DATE
 
@@ -227,10 +225,13 @@ def read_processed(spark: SparkSession, layers: Layers, dataset: str) -> DataFra
 
 @dataclass
 class LoadOutcome:
+    """What a load left in a table; ``by_drop`` has rows read, rows applied and new keys of each drop."""
+
     table_name: str
     row_count: int
     quarantined: int = 0
     error: str | None = None
+    by_drop: dict[str, tuple[int, int, int]] = field(default_factory=dict)
 
 
 def load_dimension(spark: SparkSession, layers: Layers, source: DropSource, dataset: str,
@@ -250,54 +251,113 @@ def load_dimension(spark: SparkSession, layers: Layers, source: DropSource, data
 
 def load_fact(spark: SparkSession, layers: Layers, source: DropSource, dataset: str,
               dates: Sequence[str]) -> LoadOutcome:
-    """Upsert the drops ``dates`` of one fact dataset, oldest first in effect."""
-    return load_fact_rows(spark, layers, dataset, source.read(dataset, dates))
+    """Load the drops ``dates`` of one fact dataset; the table then holds the newest version of every key."""
+    return load_fact_rows(spark, layers, dataset, source.read(dataset, dates), dates)
 
 
-def load_fact_rows(spark: SparkSession, layers: Layers, dataset: str, raw: DataFrame) -> LoadOutcome:
-    """Upsert raw fact rows of one or more drops (``file_date`` on each row).
+def load_fact_rows(spark: SparkSession, layers: Layers, dataset: str, raw: DataFrame,
+                   dates: Sequence[str] | None = None) -> LoadOutcome:
+    """Load all raw rows of one or more drops (``file_date`` on each row) in place of what these drops held before.
 
-    The raw rows are read once: the per-drop decisions are kept, and the
-    quarantine, the batch's survivors and the upsert source are all read
-    from them.
+    The per-drop decisions are staged once; the quarantine, the batch's survivors and the versions to merge are all
+    read from them.
     """
     layers.ensure(spark)
-    spec = SPECS[dataset]
-    # Kept for the three reads below; blocks lost with an executor are recomputed.
-    decided = decide(dataset, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    spec, quarantine = SPECS[dataset], layers.processed(f"quarantine_{dataset}")
+    staged = layers.processed(f"_decided_{dataset}")
+    tables.replace_table(decide(dataset, raw), staged)
     try:
+        decided = spark.table(staged)
         rejected = rejected_rows(raw, decided, spec.raw_key).withColumn("quarantined_at", load_time(layers.clock))
-        quarantine = layers.processed(f"quarantine_{dataset}")
-        tables.overwrite_partitions(spark, rejected, quarantine, FILE_DATE)
-        drops = sorted(r[0] for r in decided.select(FILE_DATE).distinct().collect())  # one row per drop
-        n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(drops)).count()
-
-        def processed(rows: DataFrame) -> DataFrame:
-            return with_race_group(to_processed(dataset, rows, layers.data_source, clock=layers.clock),
-                                   layers.race_group_size)
-
+        if dates is None:
+            dates = [r[0] for r in decided.select(FILE_DATE).distinct().collect()]  # one row a drop
+        if tables.table_exists(spark, quarantine):
+            tables.drop_partitions(spark, quarantine, FILE_DATE, sorted(dates))
+            tables.rebalanced(rejected, [FILE_DATE]).select(*spark.table(quarantine).columns).write.insertInto(quarantine)
+        else:
+            tables.replace_table(rejected, quarantine, FILE_DATE)
+        kept = with_race_group(to_processed(dataset, kept_rows(decided), layers.data_source, clock=layers.clock), layers.race_group_size)
         if dataset == "results":
             # Each drop's own survivors, for the presentation steps of this batch.
-            tables.replace_table(processed(kept_rows(decided)), layers.processed("results_batch"))
-        tables.upsert(spark, processed(latest_rows(decided)), layers.processed(dataset), spec.key, RACE_GROUP,
-                      check=False, version=FILE_DATE)
+            tables.replace_table(kept, layers.processed("results_batch"))
+        new = tables.merge_versions(spark, kept, layers.processed(dataset), spec.key, FILE_DATE, dates, RACE_GROUP)
+        judged = (kept_rows(decided).select(FILE_DATE, F.lit(1).alias("applied"))
+                  .union(spark.table(quarantine).where(F.col(FILE_DATE).isin(list(dates))).select(FILE_DATE, F.lit(0))))
+        counts = {r[0]: (r[1], r[2]) for r in judged.groupBy(FILE_DATE).agg(F.count("*"), F.sum("applied")).collect()}  # one row a drop
     finally:
-        decided.unpersist()
-    return LoadOutcome(dataset, spark.table(layers.processed(dataset)).count(), n_rejected)
+        # The staged decisions were written above in this call.
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    by_drop = {d: (*counts.get(d, (0, 0)), new.get(d, 0)) for d in dates}
+    return LoadOutcome(dataset, spark.table(layers.processed(dataset)).count(), sum(read - kept for read, kept, _ in by_drop.values()), by_drop=by_drop)
+
+
+def withdraw_fact(spark: SparkSession, layers: Layers, dataset: str, drop: str) -> None:
+    """Take a drop's rows back out of one fact table; versions that they had replaced return."""
+    table = layers.processed(dataset)
+    if tables.table_exists(spark, table):
+        tables.merge_versions(spark, spark.table(table).limit(0), table, SPECS[dataset].key, FILE_DATE, [drop], RACE_GROUP)
+        tables.drop_partitions(spark, layers.processed(f"quarantine_{dataset}"), FILE_DATE, [drop])
+
+
+def _load(spark: SparkSession, layers: Layers, source: DropSource, dataset: str, dates: Sequence[str]) -> LoadOutcome:
+    if dataset in FACTS:
+        return load_fact(spark, layers, source, dataset, dates)
+    outcome = load_dimension(spark, layers, source, dataset, dates[-1])
+    # Every drop delivers its dimensions whole and leaves them as they are stored.
+    read = source.read(dataset, [dates[-1]]).count()
+    outcome.by_drop = {d: (read, outcome.row_count, outcome.row_count if d == dates[0] else 0) for d in dates}
+    return outcome
 
 
 def load_drops(spark: SparkSession, layers: Layers, source: DropSource, dates: Sequence[str],
                datasets: Sequence[str] = DIMENSIONS + FACTS) -> list[LoadOutcome]:
-    """Load drops into every processed table; one table's failure does not skip the rest."""
-    dates = sorted(dates)
-    out = []
+    """Load drops into every processed table and log how each drop's load into each table went.
+
+    One table's failure does not skip the rest. If several drops together fail to load into a table, they are loaded one
+    by one, so that only those at fault stay out.
+    """
+    dates, out, log = sorted(dates), [], []
     for ds in datasets:
+        exists = tables.table_exists(spark, layers.processed(ds))
+        before = spark.table(layers.processed(ds)).count() if exists and ds in FACTS else 0
         try:
-            if ds in DIMENSIONS:
-                out.append(load_dimension(spark, layers, source, ds, dates[-1]))
-            else:
-                out.append(load_fact(spark, layers, source, ds, dates))
-        except Exception as exc:  # reported per table, never silently skipped
-            out.append(LoadOutcome(ds, -1, error=f"{type(exc).__name__}: {exc}"))
+            done, errors = [_load(spark, layers, source, ds, dates)], {}
+        except Exception:
+            done, errors = [], {}
+            for d in dates:
+                try:
+                    done.append(_load(spark, layers, source, ds, [d]))
+                except Exception as exc:  # logged and reported per drop and table, never silently skipped
+                    errors[d] = f"{type(exc).__name__}: {exc}"
+        by_drop = {d: n for o in done for d, n in o.by_drop.items()}
+        log += _outcome_rows(ds, dates, by_drop, errors, before)
+        told = "; ".join(f"{d}: {e}" for d, e in errors.items()) or None
+        out.append(LoadOutcome(ds, done[-1].row_count if done and not told else -1, sum(o.quarantined for o in done), told, by_drop))
+    (spark.createDataFrame(log, OUTCOMES).coalesce(1).withColumn("loaded_at", F.current_timestamp())
+     .write.mode("append").format("parquet").saveAsTable(layers.processed("load_outcomes")))
     return out
 
+
+OUTCOMES = ("file_date string, table_name string, rows_read long, rows_applied long, rows_set_aside long, rows_stored long, "
+            "outcome string, error string")
+
+
+def _outcome_rows(dataset: str, dates: Sequence[str], by_drop: dict[str, tuple[int, int, int]], errors: dict[str, str],
+                  stored: int) -> list[tuple]:
+    rows = []
+    for d in dates:  # one row a drop
+        read, applied, new = by_drop.get(d, (0, 0, 0))
+        stored = applied if dataset in DIMENSIONS and d not in errors else stored + new
+        rows.append((d, dataset, read, applied, read - applied, stored, "Failed" if d in errors else "Success", errors.get(d)))
+    return rows
+
+
+def load_outcomes(spark: SparkSession, layers: Layers) -> DataFrame:
+    """How the last load of each drop into each processed table went.
+
+    Rows read, applied, set aside, and stored in the table afterwards; ``outcome`` is Success or Failed, with the error.
+    """
+    log = spark.table(layers.processed("load_outcomes"))
+    names = [c for c in log.columns if c not in (FILE_DATE, "table_name", "loaded_at")]
+    last = log.groupBy(FILE_DATE, "table_name").agg(F.max_by(F.struct(*names), "loaded_at").alias("last"))
+    return last.select(FILE_DATE, "table_name", "last.*")

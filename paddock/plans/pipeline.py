@@ -7,6 +7,10 @@ finishes. Every step applies its drops in date order in effect (see
 them one by one would, with one pass over the data instead of one per drop.
 ``batch_size=1`` applies strictly one drop at a time.
 
+Drops may also arrive late, in pieces or twice, and can be withdrawn. Every table keeps the newest
+version of each row and, beside it, the versions that newer drops replaced (see
+``operators.tables.merge_versions``), so each order of arrival ends with the same rows.
+
 Each completed step is recorded in a load log. A refresh that stopped
 part-way resumes at the first drop whose steps are not all recorded; every
 step is safe to repeat, so rerunning a half-applied drop changes nothing but
@@ -25,13 +29,13 @@ from paddock.operators import tables
 from paddock.operators.quality import LATEST, REASON
 from paddock.plans import presentation as pres
 from paddock.plans import reports
-from paddock.plans.ingest import (RACE_GROUP, SPECS, Layers, LoadOutcome, columns_of, delivered, load_drops,
-                                  read_processed, with_race_group)
+from paddock.plans.ingest import (RACE_GROUP, Layers, LoadOutcome, columns_of, delivered, load_drops,
+                                  read_processed, withdraw_fact, with_race_group)
 from paddock.plans.current_sql import (CALCULATED_AFTER_SQL, CURRENT_LAP_TIMES_SQL, CURRENT_PIT_STOPS_SQL,
                                        CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL, DIMENSIONS_SQL, LATEST_DROP_SQL,
                                        RACE_RESULTS_AFTER_SQL, RESULTS_BY_DROP_SQL, sql_with)
 from paddock.sources.raw import DropSource
-from paddock.sources.schemas import DATASETS, FILE_DATE
+from paddock.sources.schemas import DATASETS, FACTS, FILE_DATE
 
 STEPS = ("ingest", "race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
@@ -58,14 +62,8 @@ def read_presentation(spark: SparkSession, layers: Layers, name: str) -> DataFra
 
 
 def _batch_results(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> DataFrame:
-    """The stored results rows of each drop in the batch, before later drops of the batch replaced any.
-
-    Rows that a drop after the whole batch has corrected are left out, so a late batch changes nothing newer.
-    """
-    newer = spark.table(layers.processed("results")).where(F.col(FILE_DATE) > max(dates)).select(*SPECS["results"].key)
-    return (spark.table(layers.processed("results_batch")).where(F.col(FILE_DATE).isin(list(dates)))
-            .select(*columns_of("results")).join(newer, list(SPECS["results"].key), "left_anti")
-            .select(*columns_of("results")))
+    """The stored results rows of each drop in the batch, before any other drop replaced them."""
+    return spark.table(layers.processed("results_batch")).where(F.col(FILE_DATE).isin(list(dates))).select(*columns_of("results"))
 
 
 def _dims(spark: SparkSession, layers: Layers, dates: Sequence[str], source: DropSource | None,
@@ -94,56 +92,81 @@ def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
         tables.overwrite_partitions(spark, flagged.where(F.col(REASON).isNotNull()).drop(LATEST), quarantine,
                                     FILE_DATE)
         n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(list(dates))).count()
-        src = flagged.where(F.col(LATEST)).drop(REASON, LATEST)
-        table = layers.presentation("race_results")
-        if tables.table_exists(spark, table):
-            tables.upsert(spark, src, table, pres.RACE_RESULTS_KEY, RACE_GROUP, check=False)
-        else:
-            tables.replace_table(src, table, RACE_GROUP)
+        accepted = flagged.where(F.col(REASON).isNull()).drop(REASON, LATEST)
+        tables.merge_versions(spark, accepted, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, FILE_DATE, dates, RACE_GROUP)
     finally:
         # The staged rows were written by this step.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
     return LoadOutcome("race_results", spark.table(layers.presentation("race_results")).count(), n_rejected)
 
 
-def touched_seasons(spark: SparkSession, layers: Layers, dates: Sequence[str]) -> list[int]:
-    """Seasons of race_results rows stamped with any of the drops (one value per season)."""
-    rr = spark.table(layers.presentation("race_results"))
-    return [r[0] for r in rr.where(F.col(FILE_DATE).isin(list(dates)) & F.col("race_year").isNotNull())
-            .select("race_year").distinct().collect()]
+def touched_seasons(spark: SparkSession, layers: Layers, dates: Sequence[str], source: DropSource | None = None) -> list[int]:
+    """Seasons of the races that the drops name, as the races or stored race results give them."""
+    named = (source.read("results", dates).select(F.col("raceId").alias("race_id")) if source
+             else _batch_results(spark, layers, dates).select("race_id")).distinct()
+    known = [spark.table(t).select("race_id", "race_year") for t in (layers.processed("races"), layers.presentation("race_results"))]
+    seasons = known[0].union(known[1]).join(named, "race_id").where("race_year IS NOT NULL").select("race_year").distinct()
+    return [r[0] for r in seasons.collect()]  # one value a season
 
 
-def standings_step(spark: SparkSession, layers: Layers, dates: Sequence[str], kind: str) -> LoadOutcome:
-    """Recompute every season the batch touched and upsert it into a standings table."""
+def standings_step(spark: SparkSession, layers: Layers, dates: Sequence[str], kind: str,
+                   source: DropSource | None = None) -> LoadOutcome:
+    """Recompute every season the batch touched and replace it in a standings table."""
     table = layers.presentation(kind)
-    seasons = touched_seasons(spark, layers, dates)
+    seasons = touched_seasons(spark, layers, dates, source)
     rr = read_presentation(spark, layers, "race_results").where(F.col("race_year").isin(seasons))
-    if kind == "driver_standings":
-        df, key = pres.driver_standings(rr), ["race_year", "driver_name"]
+    df = pres.driver_standings(rr) if kind == "driver_standings" else pres.constructor_standings(rr)
+    if tables.table_exists(spark, table):
+        tables.replace_slice(spark, df, table, "race_year", seasons)
     else:
-        df, key = pres.constructor_standings(rr), ["race_year", "team"]
-    if seasons or not tables.table_exists(spark, table):
-        # A name may carry two nationalities in one season; all its rows are replaced together.
-        if tables.table_exists(spark, table):
-            tables.upsert(spark, df, table, key, "race_year", allow_repeated_keys=True)
-        else:
-            tables.replace_table(df, table, "race_year")
+        tables.replace_table(df, table, "race_year")
     return LoadOutcome(kind, spark.table(table).count())
 
 
+def _merge_scores(spark: SparkSession, layers: Layers, staged: DataFrame, dates: Sequence[str]) -> None:
+    """Bring the scored finishes up to date with the scored rows of some drops, in place of what these held before.
+
+    Every drop's scored rows are kept, since a finish takes its names from the first drop that scored it and its
+    place and points from the last.
+    """
+    table, by_drop = layers.presentation("calculated_race_results"), layers.presentation("scored_by_drop")
+    tables.create_table_if_absent(spark, table, pres.CALCULATED_DDL + f", {RACE_GROUP} BIGINT", [RACE_GROUP])
+    if not tables.table_exists(spark, by_drop):
+        tables.replace_table(staged.limit(0), by_drop, RACE_GROUP)
+    stored, own = spark.table(by_drop), F.col(FILE_DATE).isin(list(dates))
+    touched = [r[0] for r in staged.select(RACE_GROUP).union(stored.where(own).select(RACE_GROUP)).distinct().collect()]
+    if not touched:
+        return
+    here = F.col(RACE_GROUP).isin(touched)  # at most one a partition
+    scored, batch = layers.presentation("_scored_batch"), layers.presentation("_calculated_batch")
+    tables.replace_table(stored.where(here & ~own).unionByName(staged), scored)
+    try:
+        versions, stamp = spark.table(scored), load_time(layers.clock)
+        before = spark.table(table).where(here).select(*pres.CALCULATED_KEY, F.col("created_date").alias("_created"), F.col("updated_date").alias("_updated"))
+        came = versions.where(own).select(*pres.CALCULATED_KEY).distinct().withColumn("_came", F.lit(True))
+        now = (with_race_group(pres.calculated_after(versions, layers.clock), layers.race_group_size)
+               .join(before, pres.CALCULATED_KEY, "left").join(came, pres.CALCULATED_KEY, "left"))
+        # Rows of keys that this batch does not hold keep their audit times.
+        matched = F.col("_created").isNotNull() | F.col("updated_date").isNotNull()
+        updated = F.when(F.col("_came"), F.when(matched, stamp)).otherwise(F.col("_updated"))
+        tables.replace_table(now.withColumn("created_date", F.coalesce("_created", "created_date")).withColumn("updated_date", updated)
+                             .drop("_created", "_updated", "_came"), batch)
+        tables.replace_slice(spark, versions, by_drop, RACE_GROUP, touched)
+        tables.replace_slice(spark, spark.table(batch), table, RACE_GROUP, touched)
+    finally:
+        # Both tables were written above in this call.
+        for name in (scored, batch):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def calculated_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
                     source: DropSource | None = None) -> tuple[LoadOutcome, int]:
-    """Selectively upsert the batch's scored top-ten finishes; returns the staged row count too."""
+    """Merge the batch's scored top-ten finishes; returns the staged row count too."""
+    staged = with_race_group(pres.scored_rows(_batch_results(spark, layers, dates), *_dims(
+        spark, layers, dates, source, "races", "drivers", "constructors")), layers.race_group_size)
+    _merge_scores(spark, layers, staged, dates)
     table = layers.presentation("calculated_race_results")
-    tables.create_table_if_absent(spark, table, pres.CALCULATED_DDL + f", {RACE_GROUP} BIGINT", [RACE_GROUP])
-    staged = pres.scored_rows(_batch_results(spark, layers, dates),
-                              *_dims(spark, layers, dates, source, "races", "drivers", "constructors"))
-    n_staged = staged.count()
-    src = with_race_group(pres.calculated_after(staged, layers.clock), layers.race_group_size)
-    if n_staged:
-        tables.selective_upsert(spark, src, table, pres.CALCULATED_KEY, pres.CALCULATED_UPDATES,
-                                "updated_date", "created_date", RACE_GROUP, load_time(layers.clock), check=False)
-    return LoadOutcome("calculated_race_results", spark.table(table).count()), n_staged
+    return LoadOutcome("calculated_race_results", spark.table(table).count()), staged.count()
 
 
 # --------------------------------------------------------------------------
@@ -165,16 +188,53 @@ def record(spark: SparkSession, layers: Layers, dates: Sequence[str], step: str,
     df.write.mode("append").format("parquet").saveAsTable(_log_table(layers))
 
 
+WITHDRAWN = "withdrawn"
+
+
+def _withdrawals(log: DataFrame) -> DataFrame:
+    """When each drop was last withdrawn."""
+    return log.where(F.col("step") == WITHDRAWN).groupBy(FILE_DATE).agg(F.max("completed_at").alias("withdrawn_at"))
+
+
 def applied_drops(spark: SparkSession, layers: Layers, names: Sequence[str] = TABLES) -> set[str]:
-    """Drops that are recorded as applied to every one of the tables."""
+    """Drops that are recorded as applied to every one of the tables, since they were last withdrawn."""
     if not tables.table_exists(spark, _log_table(layers)):
         return set()
-    done = (spark.table(_log_table(layers)).select(FILE_DATE, F.explode("tables").alias("name"))
+    log = spark.table(_log_table(layers))
+    valid = log.join(_withdrawals(log), FILE_DATE, "left").where("withdrawn_at IS NULL OR completed_at > withdrawn_at")
+    done = (valid.select(FILE_DATE, F.explode("tables").alias("name"))
             .where(F.col("name").isin(list(names))).groupBy(FILE_DATE).agg(F.countDistinct("name").alias("n"))
             .where(F.col("n") == len(names)))
     return {r[0] for r in done.collect()}
 
 
+def withdrawn_drops(spark: SparkSession, layers: Layers) -> set[str]:
+    """Drops that were withdrawn and not sent again since."""
+    if not tables.table_exists(spark, _log_table(layers)):
+        return set()
+    log = spark.table(_log_table(layers))
+    last = log.groupBy(FILE_DATE).agg(F.max("completed_at").alias("last")).join(_withdrawals(log), FILE_DATE)
+    return {r[0] for r in last.where("last = withdrawn_at").collect()}
+
+
+def withdraw_drop(spark: SparkSession, layers: Layers, source: DropSource, drop: str) -> None:
+    """Take one drop back out of every table, as though its fact rows had never arrived.
+
+    Values that it had corrected return to their earlier version, values that a later drop corrected stay, and rows
+    that only this drop sent disappear. Later refreshes skip the drop; ``apply_drops`` brings it back. Every step can
+    be repeated, so a withdrawal that stopped is simply run again.
+    """
+    for dataset in FACTS:
+        withdraw_fact(spark, layers, dataset, drop)
+    table = layers.presentation("race_results")
+    tables.merge_versions(spark, spark.table(table).limit(0), table, pres.RACE_RESULTS_KEY, FILE_DATE, [drop], RACE_GROUP)
+    tables.drop_partitions(spark, layers.presentation("quarantine_race_results"), FILE_DATE, [drop])
+    for kind in ("driver_standings", "constructor_standings"):
+        standings_step(spark, layers, [drop], kind, source)
+    _merge_scores(spark, layers, spark.table(layers.presentation("scored_by_drop")).limit(0), [drop])
+    record(spark, layers, [drop], WITHDRAWN, [])
+
+
 def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates: Sequence[str],
                 steps: Sequence[str] = STEPS, datasets: Sequence[str] = DATASETS) -> list[LoadOutcome]:
     """Apply a batch of drops through the chosen steps, recording each completed step.
@@ -197,7 +257,7 @@ def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates:
         record(spark, layers, dates, "race_results", [o])
     for kind in ("driver_standings", "constructor_standings"):
         if kind in steps:
-            o = standings_step(spark, layers, dates, kind)
+            o = standings_step(spark, layers, dates, kind, source)
             outcomes.append(o)
             record(spark, layers, dates, kind, [o])
     if "calculated_race_results" in steps:
@@ -227,7 +287,7 @@ def refresh_all_drops(spark: SparkSession, layers: Layers, source: DropSource,
     out are neither read nor changed; a later refresh brings them up to date.
     """
     all_dates = [d for d in source.drop_dates() if upto is None or d <= upto]
-    done = applied_drops(spark, layers, names)
+    done = applied_drops(spark, layers, names) | withdrawn_drops(spark, layers)
     steps = ["ingest", *(t for t in PRESENTATION if t in names)]
     pending = [d for d in all_dates if d not in done]
     size = batch_size or max(len(pending), 1)

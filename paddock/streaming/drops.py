@@ -99,14 +99,24 @@ def _once(spark: SparkSession, layers: Layers, name: str, step):
     return apply
 
 
+def _load_arrived(spark: SparkSession, layers: Layers, results_path: str, batch: DataFrame) -> tuple[ingest.LoadOutcome, list[str]]:
+    """Load the results drops that a micro-batch names, with all their rows that have arrived, and list them.
+
+    The rows of a drop may be cut into several micro-batches, but its rules look at the whole drop.
+    """
+    dates = sorted(r[0] for r in batch.select(FILE_DATE).distinct().collect())  # one row per drop
+    arrived = spark.read.schema(raw_table_schema("results")).parquet(results_path).where(F.col(FILE_DATE).isin(dates))
+    return ingest.load_fact_rows(spark, layers, "results", arrived, dates), dates
+
+
 def stream_results_upsert(spark: SparkSession, layers: Layers, results_path: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep processed results current from a stream of raw results rows."""
     layers.ensure(spark)
 
     def step(batch: DataFrame) -> str:
-        o = ingest.load_fact_rows(spark, layers, "results", batch)
-        return f"rows={o.row_count} quarantined={o.quarantined}"
+        o, dates = _load_arrived(spark, layers, results_path, batch)
+        return f"drops={','.join(dates)} rows={o.row_count} quarantined={o.quarantined}"
 
     stream = fact_stream(spark, results_path, "results", max_files_per_trigger=max_files_per_trigger)
     return _run(stream, _once(spark, layers, "results_upsert", step), checkpoint, available_now)
@@ -122,10 +132,9 @@ def stream_driver_standings(spark: SparkSession, layers: Layers, source: DropSou
         ingest.load_dimension(spark, layers, source, ds, latest)
 
     def step(batch: DataFrame) -> str:
-        dates = sorted(r[0] for r in batch.select(FILE_DATE).distinct().collect())  # one row per drop
+        dates = _load_arrived(spark, layers, results_path, batch)[1]
         if not dates:
             return "empty"
-        ingest.load_fact_rows(spark, layers, "results", batch)
         pipeline.race_results_step(spark, layers, dates)
         o = pipeline.standings_step(spark, layers, dates, "driver_standings")
         return f"drops={','.join(dates)} standings={o.row_count}"

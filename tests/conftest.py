@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from paddock.operators.tables import session_conf
 from paddock.session import local_session
 
 
@@ -33,3 +34,11 @@ def sf01(data_dir) -> str:
 @pytest.fixture(scope="session")
 def sf001(data_dir) -> str:
     return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="module")
+def tiny_tables(spark):
+    """For tests that run many plans on a few rows: compiling a plan takes longer than running it."""
+    with session_conf(spark, "spark.sql.codegen.wholeStage", "false"), session_conf(spark, "spark.sql.adaptive.enabled", "false"), \
+            session_conf(spark, "spark.sql.codegen.factoryMode", "NO_CODEGEN"):
+        yield

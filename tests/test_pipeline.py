@@ -14,6 +14,8 @@ from paddock.plans.ingest import Layers, read_processed
 from paddock.sources.raw import TableDrops
 from tests.fixtures import DROP_A, DROP_B, season_tables
 
+pytestmark = pytest.mark.usefixtures("tiny_tables")
+
 CLOCK_1 = dt.datetime(2021, 3, 22, 8, 0, 0)
 CLOCK_2 = dt.datetime(2021, 3, 29, 8, 0, 0)
 
