@@ -30,14 +30,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def stage(df: DataFrame) -> DataFrame:
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, free: bool = False) -> DataFrame:
     """Write a table to the shared scratch folder and read it back.
 
-    Later jobs then neither recompute it nor depend on the executors that made it.
+    Later jobs then neither recompute it nor depend on the executors that made it. With ``free``, executors also
+    delete the shuffle files behind it, which nothing needs any more.
     """
-    path = f"{scratch_folder(df.sparkSession)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = f"{scratch_folder(spark)}/stage-{uuid.uuid4().hex}", spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, str(free or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(*columns: str) -> list[Column]:

@@ -62,7 +62,7 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY
                     own.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())], ["word", "n"])
 
-    counted = stage(docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counted = stage(docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), free=True)
     top = sorted(counted.filter(F.col("n") >= _least_count(counted, size)).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     return {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
 
@@ -125,8 +125,8 @@ def learn_models(docs: DataFrame, labels: DataFrame, size: int = VOCABULARY, fre
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], n, target)], ["before", "word", "n", "target"])
 
     counted = mark_trusted(docs, labels).mapInArrow(count, "before long, word long, n long, target long")
-    pairs = stage(counted.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
-    words = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
+    pairs = stage(counted.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), free=True)
+    words = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), free=True)
     distinct, n, target = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
     # Before a document's first word stands no word; its count is never used.
     start = words.sparkSession.createDataFrame([(0, 0, 0)], words.schema)
@@ -138,7 +138,7 @@ def learn_models(docs: DataFrame, labels: DataFrame, size: int = VOCABULARY, fre
         return -F.log(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single)
 
     losses = stage(known.select("before", "word", "n", F.xxhash64("before", "word").alias("pair"),
-                                loss("n", n).alias("background_loss"), loss("target", target).alias("target_loss")))
+                                loss("n", n).alias("background_loss"), loss("target", target).alias("target_loss")), free=True)
     top = losses.filter(F.col("n") >= _least_count(losses, frequent)).select("before", "word", "background_loss", "target_loss").toArrow()
     keys = pair_keys(top["before"].to_numpy(), top["word"].to_numpy())
     order = np.argsort(keys)

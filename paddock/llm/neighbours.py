@@ -112,7 +112,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         # A vector has at most one neighbour of each place in its shard, so these groups are bounded by the shard.
         met = edges.join(lists, [*group, "by"]).groupBy(*group, "place").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("met"))
         met = met.join(graph.select(*group, "place", "near"), [*group, "place"])
-        graph = stage(met.groupBy(*group).cogroup(nodes.select(*group, "place", "vector").groupBy(*group)).applyInArrow(_nearest, _GRAPH))
+        graph = stage(met.groupBy(*group).cogroup(nodes.select(*group, "place", "vector").groupBy(*group)).applyInArrow(_nearest, _GRAPH), free=True)
         if (graph.agg(F.avg("renewed")).first()[0] or 0) < SETTLED * DEGREE:
             break
     return graph.drop("renewed")
