@@ -156,3 +156,16 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
 
     added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
     return docs.mapInArrow(predict, StructType([*docs.schema.fields, *added]))
+
+
+# Text in none of the learned languages scores well below this share of what nearly all labelled documents reach.
+FLOOR_SHARE, NEARLY_ALL = 0.75, 0.999
+
+
+def least_likeness(scored: DataFrame) -> float:
+    """The ``lang_score`` below which a text resembles no learned language.
+
+    ``scored`` are labelled documents that the profiles were not learned from; without any, the result is 0.
+    """
+    reached = scored.filter("lang_score > 0").agg(F.percentile_approx("lang_score", 1 - NEARLY_ALL, 10_000)).first()[0]
+    return FLOOR_SHARE * (reached or 0.0)
