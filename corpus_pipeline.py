@@ -15,9 +15,19 @@ from paddock.llm.common import stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents that read like one of the corpus's languages; those without letters go."""
-    predicted = language.identify(docs, language.learn_profiles(docs))
-    return predicted.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Documents in none of the corpus's languages go; those without a language label get the identified one.
+
+    Profiles are learned from three quarters of the texts, and from the rest how alike a document must be. Texts without
+    letters go too. Rows with equal texts fare alike. Without any labelled text, all documents stay as they are.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 2
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    if not profiles.languages:
+        return docs
+    told = stage(language.identify(docs, profiles))
+    least = language.least_likeness(told.filter(held_out & F.col("lang").isNotNull()))
+    kept = told.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= least))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
