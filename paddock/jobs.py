@@ -218,11 +218,12 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, k: str | None = None
 
 
 def withdraw_drop(spark: SparkSession, tables_dir: str, k: str | None = None) -> DataFrame:
-    """race_results after every drop was applied and drop ``k`` (default: the second) taken back out of all tables."""
+    """race_results after every drop was applied and drop ``k`` (default: the second with results) taken back out of all tables."""
     src = _source(spark, tables_dir)
-    layers, dates = new_layers(spark), src.drop_dates()
+    layers = new_layers(spark)
+    first_two = src.read("results").select("file_date").distinct().orderBy("file_date").limit(2).collect()
     pipeline.refresh_all_drops(spark, layers, src)
-    pipeline.withdraw_drop(spark, layers, src, k or dates[min(1, len(dates) - 1)])
+    pipeline.withdraw_drop(spark, layers, src, k or first_two[-1][0])
     return pipeline.read_presentation(spark, layers, "race_results").select(
         "driver_name", "race_id", "race_year", "team", "position", "points", "file_date")
 
