@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
 from paddock.plans import ingest, pipeline
 from paddock.plans.current import Snapshot
 from paddock.plans.ingest import Layers
@@ -13,6 +15,8 @@ from paddock.sources.schemas import raw_table_schema
 from paddock.streaming import drops
 from tests.fixtures import DROP_A, DROP_B, TABLES, season_tables
 
+pytestmark = pytest.mark.usefixtures("tiny_tables")
+
 
 def _layers(spark):
     root = spark.conf.get("spark.checkpoint.dir") + f"/stream-{uuid.uuid4().hex[:8]}"
