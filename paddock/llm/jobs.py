@@ -85,8 +85,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def likeness_to_trusted(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's loss per token under a model of trusted documents less that under a model of all."""
-    docs = table(spark, folder, "documents")
-    return lm_score.score(docs, lm_score.learn_models(docs, table(spark, folder, "labels")))
+    return lm_score.score(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,191 +1,143 @@
 """Language-model scoring by cross-entropy difference.
 
-Two bigram models share one vocabulary, one smoothing and one table layout: the
-target model is counted over trusted documents, the background model over the
-whole corpus. A document scores the difference of its mean losses per token;
-the lower, the more it reads like the target (Moore and Lewis, 2010).
-
-All counts are exact and cover every document: words and pairs of neighbours
-are counted in tables that grow with the corpus, and each document's pairs are
-joined to them. The most frequent words and pairs are sent to every task, so no
-task gets all the rows of one of them.
+Two bigram models share one vocabulary and one smoothing: the target model is
+counted over trusted documents, the background model over the whole corpus. A
+document scores the difference of its mean losses per token; the lower, the more
+it reads like the target (Moore and Lewis, 2010).
+
+All counts are exact and cover every document. Most word pairs of a corpus occur
+once, so no table of pairs is kept. Instead, blocks of documents send the words
+and pairs they hold to where these are counted, and are told only of those that
+occur more than once. Whatever a block isn't told of occurs once, in that block.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.common import small_batches, stage
 from paddock.llm.trusted import mark_trusted
 
 PAIR_WEIGHT = 0.6
-# Words and pairs sent to every task; the others are joined by shuffle, with the same result.
-VOCABULARY, FREQUENT_PAIRS = 50_000, 500_000
-_WORDS_HELD = 400_000
+BLOCK_DOCS = 512          # documents that ask for counts together
+SHARE_BYTES = 16_000_000  # text whose words and pairs are counted in one group
 
+_COUNTS = "keys array<bigint>, n array<int>, target array<int>"
 
-def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
-    return batch.column(0).cast(pa.binary()).to_pylist()
 
+def token_keys(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's document, the key of its lower-cased word, and that of the pair it forms with the word before it.
 
-def _least_count(counted: DataFrame, size: int) -> int:
-    """The smallest ``n`` that at most ``size`` rows reach."""
-    held = 0
-    for r in sorted(counted.groupBy("n").count().collect(), key=lambda r: -r["n"]):
-        held += r["count"]
-        if held > size:
-            return r["n"] + 1
-    return 1
-
-
-def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> dict[bytes, int]:
-    """The most frequent words of all documents, at most ``size``, numbered from 1.
-
-    Words that are equally frequent are all in or all out, so only the words that stay reach the driver.
+    Keys are 64-bit hashes, odd for words and even for pairs. A text's first word forms no pair: its key is 0.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: Counter = Counter()
-        for batch in small_batches(batches):
-            for t in _texts(batch):
-                own.update((t or b"").lower().split())
-                if len(own) > _WORDS_HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(list(own.values()))], ["word", "n"])
-                    own.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())], ["word", "n"])
-
-    counted = stage(docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), free=True)
-    top = sorted(counted.filter(F.col("n") >= _least_count(counted, size)).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
-    return {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
-
-
-@dataclass(frozen=True)
-class Models:
-    """Losses of all word pairs of a corpus under both models.
-
-    ``losses`` has (pair, background_loss, target_loss) of every pair; ``frequent`` holds the same for the most
-    frequent ones, sorted by ``pair_keys``.
-    """
-
-    vocabulary: dict[bytes, int]
-    losses: DataFrame
-    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def token_numbers(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Numbers of the lower-cased words: positive ones from the vocabulary, negative 63-bit hashes for all others."""
-    words = (text or b"").lower().split()
-    number, digest = vocabulary.get, xxhash.xxh3_64_intdigest
-    return np.fromiter((number(w) or digest(w) | 1 << 63 for w in words), np.uint64, len(words)).view(np.int64)
-
-
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each pair of word numbers."""
-    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ mixed >> np.uint64(32)) + word.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _pairs(batch: pa.RecordBatch, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's document in the batch, the word before it (0 for the first) and its own word."""
-    found = [token_numbers(t, vocabulary) for t in _texts(batch)]
-    before = [np.append(0, ids[:-1]) if len(ids) else ids for ids in found]
-    return np.repeat(np.arange(len(found)), [len(ids) for ids in found]), np.concatenate(before), np.concatenate(found)
-
-
-def _with_counts(pairs: DataFrame, words: DataFrame, column: str) -> DataFrame:
-    """Adds how often the word in ``column`` stands in all documents and in trusted ones."""
-    counts = words.select(F.col("word").alias(column), F.col("n").alias(f"{column}_n"), F.col("target").alias(f"{column}_target"))
-    frequent, rare = F.col(column) >= 0, F.col(column) < 0
-    return (pairs.filter(frequent).join(F.broadcast(counts.filter(frequent)), column)
-            .unionByName(pairs.filter(rare).join(counts.filter(rare), column)))
-
-
-def learn_models(docs: DataFrame, labels: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT_PAIRS) -> Models:
-    """Both models: the background over all documents, the target over all trusted ones among them.
-
-    ``size`` and ``frequent`` bound what is sent to every task and do not change the losses.
+    digest, keys = xxhash.xxh3_64_intdigest, []
+    for text in texts.cast(pa.binary()).to_pylist():
+        found = (text or b"").lower().split()
+        keys.append(np.fromiter(map(digest, found), np.uint64, len(found)) | np.uint64(1))
+    sizes = np.array([len(k) for k in keys], np.int64)
+    words, doc = np.concatenate([np.zeros(0, np.uint64), *keys]), np.repeat(np.arange(len(keys)), sizes)
+    mixed = np.append(np.zeros(1, np.uint64), words[:-1])[:len(words)] * np.uint64(0x9E3779B97F4A7C15)
+    pairs = ((mixed ^ mixed >> np.uint64(32)) + words) * np.uint64(0xD6E8FEB86659FD93)
+    pairs = (pairs ^ pairs >> np.uint64(29)) & ~np.uint64(1)
+    pairs[np.append(True, doc[1:] != doc[:-1])[:len(doc)]] = 0
+    return doc, words.view(np.int64), pairs.view(np.int64)
+
+
+def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in values]
+
+
+def _ask(groups: int):
+    """Turns documents into rows of (group, block, keys, n, target), one for each block and group of keys."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BLOCK_DOCS):
+            blocks, role = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for block in np.unique(blocks):
+                own = np.flatnonzero(blocks == block)
+                doc, words, pairs = token_keys(batch.column(2).take(pa.array(own)))
+                trusted = role[own][doc] > 0
+                all_keys, twice = np.concatenate([words, pairs[pairs != 0]]), np.concatenate([trusted, trusted[pairs != 0]])
+                keys, which, n = np.unique(all_keys, return_inverse=True, return_counts=True)
+                target = np.bincount(which, twice, len(keys))
+                group = (keys.view(np.uint64) >> np.uint64(8)) % np.uint64(groups)
+                order = np.argsort(group, kind="stable")
+                present, first = np.unique(group[order], return_index=True)
+                lists = _lists(np.append(first, len(keys)), keys[order], n[order].astype(np.int32), target[order].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(np.full(len(present), block)), *lists],
+                                                 ["group", "block", "keys", "n", "target"])
+
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Counts one group's keys over all blocks, and tells each block those of its keys that occur more than once.
+
+    The first row also carries the group's number of distinct words, tokens and trusted tokens.
     """
-    vocabulary = learn_vocabulary(docs, "text", size)
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            doc, before, word = _pairs(batch, sent.value)
-            trusted = batch.column(1).to_numpy(zero_copy_only=False)[doc] > 0
-            _, first, which, n = np.unique(pair_keys(before, word), return_index=True, return_inverse=True, return_counts=True)
-            target = np.bincount(which, trusted, len(n)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], n, target)], ["before", "word", "n", "target"])
-
-    counted = mark_trusted(docs, labels).mapInArrow(count, "before long, word long, n long, target long")
-    pairs = stage(counted.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), free=True)
-    words = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), free=True)
-    distinct, n, target = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    # Before a document's first word stands no word; its count is never used.
-    start = words.sparkSession.createDataFrame([(0, 0, 0)], words.schema)
-    known = _with_counts(_with_counts(pairs, words.unionByName(start), "before"), words, "word")
-
-    def loss(count: str, total: int) -> Column:
-        single = (F.col(f"word_{count}") + 1) / F.lit(float(total + distinct + 1))
-        seen = F.when(F.col("before") == 0, single).otherwise(F.col(count) / F.greatest(F.col(f"before_{count}"), F.lit(1)))
-        return -F.log(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single)
-
-    losses = stage(known.select("before", "word", "n", F.xxhash64("before", "word").alias("pair"),
-                                loss("n", n).alias("background_loss"), loss("target", target).alias("target_loss")), free=True)
-    top = losses.filter(F.col("n") >= _least_count(losses, frequent)).select("before", "word", "background_loss", "target_loss").toArrow()
-    keys = pair_keys(top["before"].to_numpy(), top["word"].to_numpy())
-    order = np.argsort(keys)
-    held = keys[order], top["background_loss"].to_numpy()[order], top["target_loss"].to_numpy()[order]
-    return Models(vocabulary, losses.select("pair", "background_loss", "target_loss"), held)
-
-
-def score(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, background_loss, target_loss, score) of every document the models were learned from.
-
-    ``score`` is the target loss less the background loss, per token. Null and empty texts have no tokens
-    and zeros. Repeated rows are scored each. Documents with a word pair that the models do not know get null losses.
+    asked = asked.combine_chunks()
+    sizes = asked["keys"].combine_chunks().value_lengths().to_numpy()
+    flat = [asked[c].combine_chunks().flatten().to_numpy() for c in ("keys", "n", "target")]
+    keys, which = np.unique(flat[0], return_inverse=True)
+    n, target = (np.bincount(which, c, len(keys)).astype(np.int64) for c in flat[1:])
+    word = keys & 1 == 1
+    told = n[which] > 1
+    offsets = np.append(0, np.cumsum(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[told], minlength=len(sizes))))
+    once = [pa.array(np.append(int(x), np.zeros(len(sizes) - 1, np.int64))) for x in (word.sum(), n[word].sum(), target[word].sum())]
+    lists = _lists(offsets, flat[0][told], n[which[told]], target[which[told]])
+    return pa.Table.from_arrays([asked["block"], *lists, *once], ["block", "keys", "n", "target", "words", "tokens", "trusted"])
+
+
+def _judge(distinct: int, tokens: int, trusted: int):
+    """Scores one block's documents by the counts it was told."""
+
+    def judge(docs: pa.Table, told: pa.Table) -> pa.Table:
+        doc, words, pairs = token_keys(docs["text"].combine_chunks())
+        keys, n, target = (told[c].combine_chunks().flatten().to_numpy() for c in ("keys", "n", "target"))
+        order = np.argsort(keys)
+        keys, repeated = keys[order], (n[order], target[order])
+        own = (np.ones(len(doc), np.int64), (docs["role"].to_numpy()[doc] > 0).astype(np.int64))
+
+        def counts(wanted: np.ndarray, model: int) -> np.ndarray:
+            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            return np.where(keys[at] == wanted, repeated[model][at], own[model]) if len(keys) else own[model]
+
+        size = np.bincount(doc, minlength=len(docs))
+        means = []
+        for model, total in enumerate((tokens, trusted)):
+            word = counts(words, model)
+            single = (word + 1) / (total + distinct + 1)
+            before = np.maximum(np.append(1, word[:-1])[:len(word)], 1)
+            seen = np.where(pairs == 0, single, counts(pairs, model) / before)
+            loss = -np.log(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single)
+            means.append(np.bincount(doc, loss, len(docs)) / np.maximum(size, 1))
+        return pa.Table.from_arrays([docs["doc_id"], pa.array(size), *map(pa.array, means), pa.array(means[1] - means[0])],
+                                    ["doc_id", "n_tokens", "background_loss", "target_loss", "score"])
+
+    return judge
+
+
+def score(docs: DataFrame, labels: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
+    """(doc_id, n_tokens, background_loss, target_loss, score) of every document.
+
+    The background model is counted over all of ``docs``, the target model over those that ``labels`` call good and not
+    toxic. ``score`` is the target loss less the background loss, per token. Null and empty texts have no tokens and
+    zeros. Repeated rows are counted and scored each. Without trusted documents, the target model knows no words.
+    ``share_bytes`` bounds what one task counts at a time and doesn't change the result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((models.vocabulary, *models.frequent))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row a document with its tokens and the losses of frequent pairs, and one for each of its other pairs."""
-        vocabulary, keys, *losses = sent.value
-        for batch in small_batches(batches):
-            doc, before, word = _pairs(batch, vocabulary)
-            own = pair_keys(before, word)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            sums = [np.bincount(doc[known], x[at[known]], len(batch)) for x in losses]
-            doc_, before, word = doc[~known], before[~known], word[~known]
-            _, first, times = np.unique(pair_keys(own[~known].view(np.int64), doc_), return_index=True, return_counts=True)
-            first, times = first[order := np.argsort(doc_[first], kind="stable")], times[order]
-            rows = np.concatenate([np.arange(len(batch)), doc_[first]])
-            none = np.zeros(len(first))
-            ids = batch.column(1).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows]), batch.column(2).take(pa.array(rows)),
-                 pa.array(np.concatenate([np.bincount(doc, minlength=len(batch)), none.astype(np.int64)])),
-                 *(pa.array(np.concatenate([x, none])) for x in sums),
-                 pa.array(np.concatenate([ids, before[first]])), pa.array(np.concatenate([ids, word[first]])),
-                 pa.array(np.concatenate([np.zeros(len(batch), np.int64), times]))],
-                ["row", "doc_id", "n_tokens", "background", "target", "before", "word", "times"])
-
-    schema = (f"row long, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, background double, target double, "
-              "before long, word long, times long")
-    parts = docs.select(text, F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id")).mapInArrow(split, schema)
-    parts = parts.select("row", "doc_id", "n_tokens", "background", "target", "times", F.xxhash64("before", "word").alias("pair"))
-    total = lambda known, loss: F.sum(F.col(known) + F.when(F.col("times") == 0, 0.0).otherwise(F.col("times") * F.col(loss)))
-    whole = F.bool_and((F.col("times") == 0) | F.col("target_loss").isNotNull())
-    sums = parts.join(models.losses, "pair", "left").groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), whole.alias("whole"), total("background", "background_loss").alias("background"),
-        total("target", "target_loss").alias("target"))
-    mean = lambda loss: F.when(F.col("whole"), F.col(loss) / F.greatest("n_tokens", F.lit(1)))
-    return (sums.select("doc_id", "n_tokens", mean("background").alias("background_loss"), mean("target").alias("target_loss"))
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    block = F.expr(f"monotonically_increasing_id() DIV {BLOCK_DOCS}")
+    marked = stage(mark_trusted(docs, labels, "doc_id").select(block.alias("block"), "role", "text", "doc_id"))
+    size = marked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    asked = marked.select("block", "role", "text").mapInArrow(_ask(size // share_bytes + 1), f"group int, block long, {_COUNTS}")
+    told = stage(asked.groupBy("group").applyInArrow(
+        _answer, "block long, keys array<bigint>, n array<bigint>, target array<bigint>, words long, tokens long, trusted long"))
+    totals = told.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "trusted"))).first()
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, background_loss double, target_loss double, score double"
+    answers = told.where(F.size("keys") > 0).select("block", "keys", "n", "target")
+    return marked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(*totals), schema)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_IDS = 1_000_000
 
 
-def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, role) of every document: role 1 and 2 are two halves of the trusted ones, -1 toxic ones, 0 all others.
+def mark_trusted(docs: DataFrame, labels: DataFrame, *more: str) -> DataFrame:
+    """(text, role, and ``more`` columns) of every document: role 1 and 2 are two halves of the trusted ones, -1 toxic ones, 0 all others.
 
     Trusted are all documents labelled as good and not toxic. Repeated labels count as one, and of contradictory
     ones the trusted label counts.
@@ -21,5 +21,5 @@ def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .filter("trusted OR toxic").select("labelled", F.when(F.col("trusted"), half).otherwise(-1).alias("role")))
     if told.count() <= BROADCAST_IDS:
         told = F.broadcast(told)
-    joined = docs.select("doc_id", "text").join(told, F.col("doc_id") == F.col("labelled"), "left")
-    return joined.select("text", F.coalesce("role", F.lit(0)).alias("role"))
+    joined = docs.select("doc_id", "text", *(c for c in more if c != "doc_id")).join(told, F.col("doc_id") == F.col("labelled"), "left")
+    return joined.select("text", F.coalesce("role", F.lit(0)).alias("role"), *more)

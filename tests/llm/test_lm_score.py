@@ -14,31 +14,25 @@ def test_target_like_documents_score_lower(spark):
     rows = odd_rows() + [(1000 + i, prose(1000 + i), "en", "s") for i in range(100)] + [(2000 + i, other(i), "en", "s") for i in range(100)]
     docs = spark.createDataFrame(rows, COLUMNS)
     labels = spark.createDataFrame([(1000 + i, 1, 0) for i in range(50)] + [(2000, 0, 0)], "doc_id long, quality int, toxic int")
-    got = lm_score.score(docs, lm_score.learn_models(docs, labels)).collect()
+    got = lm_score.score(docs, labels).collect()
     assert len(got) == len(rows)
     by = {r.doc_id: r for r in got}
     assert max(by[1000 + i].score for i in range(50, 100)) < min(by[2000 + i].score for i in range(100))
     assert (by[41].n_tokens, by[41].score) == (0, 0.0) and by[44].n_tokens == 30_000
 
 
-def test_vocabulary_keeps_whole_frequency_classes(spark, monkeypatch):
-    docs = spark.createDataFrame([("b a B c",), ("c b",), (None,), ("d",)], "text string")
-    monkeypatch.setattr(lm_score, "_WORDS_HELD", 1)
-    assert lm_score.learn_vocabulary(docs, size=3) == {b"b": 1, b"c": 2}
-    assert lm_score.learn_vocabulary(docs, size=4) == {b"b": 1, b"c": 2, b"a": 3, b"d": 4}
-
-
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], COLUMNS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert lm_score.score(docs, lm_score.learn_models(docs, labels)).count() == 0
+    assert lm_score.score(docs, labels).count() == 0
 
 
-@pytest.mark.parametrize("sent", [0, 5, 1000])
-def test_losses_equal_a_plain_count_whatever_is_sent_to_tasks(spark, sent):
+@pytest.mark.parametrize("share, docs_a_block", [(1, 1), (500, 7), (10**9, 512)])
+def test_losses_equal_a_plain_count_however_the_counting_is_shared(spark, monkeypatch, share, docs_a_block):
+    monkeypatch.setattr(lm_score, "BLOCK_DOCS", docs_a_block)
     texts = {i: prose(i) + f" rare{i} rare{i % 7} rare{i}" for i in range(40)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
-    got = lm_score.score(docs, lm_score.learn_models(docs, labels, size=sent, frequent=sent)).collect()
+    got = lm_score.score(docs, labels, share).collect()
     tokens = {i: t.lower().split() for i, t in texts.items()}
     distinct = len({w for t in tokens.values() for w in t})
 
