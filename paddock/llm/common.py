@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage(df: DataFrame, free: bool = False) -> DataFrame:
+def stage(df: DataFrame, free: bool = False, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared scratch folder and read it back.
 
     Later jobs then neither recompute it nor depend on the executors that made it. With ``free``, executors also
@@ -43,7 +43,7 @@ def stage(df: DataFrame, free: bool = False) -> DataFrame:
     path, before = f"{scratch_folder(spark)}/stage-{uuid.uuid4().hex}", spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, str(free or before == "true").lower())
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -21,14 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import small_batches, stage
+from paddock.llm.common import stage
 from paddock.llm.trusted import mark_trusted
 
 PAIR_WEIGHT = 0.6
-BLOCK_DOCS = 512          # documents that ask for counts together
+BLOCK_DOCS = 4096         # documents that ask for counts together
 SHARE_BYTES = 16_000_000  # text whose words and pairs are counted in one group
 
-_COUNTS = "keys array<bigint>, n array<int>, target array<int>"
+KEY_BYTES = 6             # sent of each key; about one key in a hundred million is taken for another
+
+_ASKED, _TOLD = "keys binary, n array<int>, target array<int>", "keys binary, n array<bigint>, target array<bigint>"
 
 
 def token_keys(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,18 +48,30 @@ def token_keys(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     pairs = ((mixed ^ mixed >> np.uint64(32)) + words) * np.uint64(0xD6E8FEB86659FD93)
     pairs = (pairs ^ pairs >> np.uint64(29)) & ~np.uint64(1)
     pairs[np.append(True, doc[1:] != doc[:-1])[:len(doc)]] = 0
-    return doc, words.view(np.int64), pairs.view(np.int64)
+    return doc, words, pairs
+
+
+def _rows(offsets: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> list[pa.Array]:
+    """One row for each stretch between two offsets: its keys, cut to the bytes that are sent, and its counts."""
+    cut = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+    at = pa.py_buffer((offsets * KEY_BYTES).astype(np.int32))
+    return [pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, at, pa.py_buffer(cut)]),
+            *(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(c)) for c in counts)]
 
 
-def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in values]
+def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, n and target of all rows, end to end."""
+    sent = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+    keys = np.zeros((len(sent), 8), np.uint8)
+    keys[:, :KEY_BYTES] = sent
+    return keys.view(np.uint64).reshape(-1), *(rows[c].combine_chunks().flatten().to_numpy() for c in ("n", "target"))
 
 
 def _ask(groups: int):
     """Turns documents into rows of (group, block, keys, n, target), one for each block and group of keys."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BLOCK_DOCS):
+        for batch in batches:
             blocks, role = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for block in np.unique(blocks):
                 own = np.flatnonzero(blocks == block)
@@ -66,11 +80,12 @@ def _ask(groups: int):
                 all_keys, twice = np.concatenate([words, pairs[pairs != 0]]), np.concatenate([trusted, trusted[pairs != 0]])
                 keys, which, n = np.unique(all_keys, return_inverse=True, return_counts=True)
                 target = np.bincount(which, twice, len(keys))
-                group = (keys.view(np.uint64) >> np.uint64(8)) % np.uint64(groups)
-                order = np.argsort(group, kind="stable")
+                # Equal counts side by side take little room when compressed.
+                group = (keys >> np.uint64(8)) % np.uint64(groups)
+                order = np.argsort(group * np.uint64(4) + (n > 1) * np.uint64(2) + (target > 0), kind="stable")
                 present, first = np.unique(group[order], return_index=True)
-                lists = _lists(np.append(first, len(keys)), keys[order], n[order].astype(np.int32), target[order].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(np.full(len(present), block)), *lists],
+                rows = _rows(np.append(first, len(keys)), keys[order], n[order].astype(np.int32), target[order].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(np.full(len(present), block)), *rows],
                                                  ["group", "block", "keys", "n", "target"])
 
     return ask
@@ -81,25 +96,24 @@ def _answer(asked: pa.Table) -> pa.Table:
 
     The first row also carries the group's number of distinct words, tokens and trusted tokens.
     """
-    asked = asked.combine_chunks()
-    sizes = asked["keys"].combine_chunks().value_lengths().to_numpy()
-    flat = [asked[c].combine_chunks().flatten().to_numpy() for c in ("keys", "n", "target")]
-    keys, which = np.unique(flat[0], return_inverse=True)
-    n, target = (np.bincount(which, c, len(keys)).astype(np.int64) for c in flat[1:])
-    word = keys & 1 == 1
-    told = n[which] > 1
+    sizes = asked["n"].combine_chunks().value_lengths().to_numpy()
+    sent, *counts = _received(asked)
+    keys, which = np.unique(sent, return_inverse=True)
+    n, target = (np.bincount(which, c, len(keys)).astype(np.int64) for c in counts)
+    word, told = keys & np.uint64(1) == 1, n[which] > 1
     offsets = np.append(0, np.cumsum(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[told], minlength=len(sizes))))
     once = [pa.array(np.append(int(x), np.zeros(len(sizes) - 1, np.int64))) for x in (word.sum(), n[word].sum(), target[word].sum())]
-    lists = _lists(offsets, flat[0][told], n[which[told]], target[which[told]])
-    return pa.Table.from_arrays([asked["block"], *lists, *once], ["block", "keys", "n", "target", "words", "tokens", "trusted"])
+    return pa.Table.from_arrays([asked["block"], *_rows(offsets, sent[told], n[which[told]], target[which[told]]), *once],
+                                ["block", "keys", "n", "target", "words", "tokens", "trusted"])
 
 
 def _judge(distinct: int, tokens: int, trusted: int):
     """Scores one block's documents by the counts it was told."""
 
     def judge(docs: pa.Table, told: pa.Table) -> pa.Table:
-        doc, words, pairs = token_keys(docs["text"].combine_chunks())
-        keys, n, target = (told[c].combine_chunks().flatten().to_numpy() for c in ("keys", "n", "target"))
+        doc, *own_keys = token_keys(docs["text"].combine_chunks())
+        words, pairs = (k & np.uint64(256**KEY_BYTES - 1) for k in own_keys)
+        keys, n, target = _received(told)
         order = np.argsort(keys)
         keys, repeated = keys[order], (n[order], target[order])
         own = (np.ones(len(doc), np.int64), (docs["role"].to_numpy()[doc] > 0).astype(np.int64))
@@ -132,12 +146,12 @@ def score(docs: DataFrame, labels: DataFrame, share_bytes: int = SHARE_BYTES) ->
     ``share_bytes`` bounds what one task counts at a time and doesn't change the result.
     """
     block = F.expr(f"monotonically_increasing_id() DIV {BLOCK_DOCS}")
-    marked = stage(mark_trusted(docs, labels, "doc_id").select(block.alias("block"), "role", "text", "doc_id"))
+    marked = stage(mark_trusted(docs, labels, "doc_id").select(block.alias("block"), "role", "text", "doc_id"), compression="zstd")
     size = marked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    asked = marked.select("block", "role", "text").mapInArrow(_ask(size // share_bytes + 1), f"group int, block long, {_COUNTS}")
+    asked = marked.select("block", "role", "text").mapInArrow(_ask(size // share_bytes + 1), f"group int, block long, {_ASKED}")
     told = stage(asked.groupBy("group").applyInArrow(
-        _answer, "block long, keys array<bigint>, n array<bigint>, target array<bigint>, words long, tokens long, trusted long"))
+        _answer, f"block long, {_TOLD}, words long, tokens long, trusted long"), free=True, compression="zstd")
     totals = told.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "trusted"))).first()
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, background_loss double, target_loss double, score double"
-    answers = told.where(F.size("keys") > 0).select("block", "keys", "n", "target")
+    answers = told.where(F.size("n") > 0).select("block", "keys", "n", "target")
     return marked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(*totals), schema)
