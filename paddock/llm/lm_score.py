@@ -26,11 +26,11 @@ from paddock.llm.trusted import mark_trusted
 
 PAIR_WEIGHT = 0.6
 BLOCK_DOCS = 4096         # documents that ask for counts together
-SHARE_BYTES = 16_000_000  # text whose words and pairs are counted in one group
+SHARE_BYTES = 8_000_000   # text whose words and pairs are counted in one group
 
 KEY_BYTES = 6             # sent of each key; about one key in a hundred million is taken for another
 
-_ASKED, _TOLD = "keys binary, n array<int>, target array<int>", "keys binary, n array<bigint>, target array<bigint>"
+_COUNTS = "keys binary, n binary, target binary"
 
 
 def token_keys(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,20 +51,32 @@ def token_keys(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return doc, words, pairs
 
 
-def _rows(offsets: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> list[pa.Array]:
-    """One row for each stretch between two offsets: its keys, cut to the bytes that are sent, and its counts."""
-    cut = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-    at = pa.py_buffer((offsets * KEY_BYTES).astype(np.int32))
-    return [pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, at, pa.py_buffer(cut)]),
-            *(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(c)) for c in counts)]
+def _pack(numbers: np.ndarray, width: int = 0) -> bytes:
+    """The numbers' lowest bytes, then their next ones and so on, as many as the greatest number (or ``width``) needs."""
+    width = width or int(numbers.max(initial=1)).bit_length() + 7 >> 3
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
-def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, n and target of all rows, end to end."""
-    sent = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.zeros((len(sent), 8), np.uint8)
-    keys[:, :KEY_BYTES] = sent
-    return keys.view(np.uint64).reshape(-1), *(rows[c].combine_chunks().flatten().to_numpy() for c in ("n", "target"))
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    numbers = np.zeros((size, 8), np.uint8)
+    if size:
+        found = np.frombuffer(packed, np.uint8).reshape(-1, size)
+        numbers[:, :len(found)] = found.T
+    return numbers.view("<u8").reshape(-1)
+
+
+def _rows(first: np.ndarray, keys: np.ndarray, n: np.ndarray, target: np.ndarray) -> list[pa.Array]:
+    """One row of packed keys and counts for each stretch that begins at a place in ``first``."""
+    stretches = [np.split(x, first[1:]) for x in (keys, n, target)]
+    return [pa.array([_pack(x, width) for x in own], pa.binary()) for own, width in zip(stretches, (KEY_BYTES, 0, 0))]
+
+
+def _received(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of keys in each row, and keys, n and target of all rows, end to end."""
+    packed = [rows[c].to_pylist() for c in ("keys", "n", "target")]
+    sizes = np.array([len(k) // KEY_BYTES for k in packed[0]], np.int64)
+    none = np.zeros(0, np.uint64)
+    return sizes, [np.concatenate([none, *map(_unpack, own, sizes)]) for own in packed]
 
 
 def _ask(groups: int):
@@ -78,13 +90,15 @@ def _ask(groups: int):
                 doc, words, pairs = token_keys(batch.column(2).take(pa.array(own)))
                 trusted = role[own][doc] > 0
                 all_keys, twice = np.concatenate([words, pairs[pairs != 0]]), np.concatenate([trusted, trusted[pairs != 0]])
-                keys, which, n = np.unique(all_keys, return_inverse=True, return_counts=True)
-                target = np.bincount(which, twice, len(keys))
+                keys, n = np.unique(all_keys, return_counts=True)
+                target = np.zeros(len(keys), np.int64)
+                known, times = np.unique(all_keys[twice], return_counts=True)
+                target[np.searchsorted(keys, known)] = times
                 # Equal counts side by side take little room when compressed.
                 group = (keys >> np.uint64(8)) % np.uint64(groups)
                 order = np.argsort(group * np.uint64(4) + (n > 1) * np.uint64(2) + (target > 0), kind="stable")
                 present, first = np.unique(group[order], return_index=True)
-                rows = _rows(np.append(first, len(keys)), keys[order], n[order].astype(np.int32), target[order].astype(np.int32))
+                rows = _rows(first, keys[order], n[order], target[order])
                 yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(np.full(len(present), block)), *rows],
                                                  ["group", "block", "keys", "n", "target"])
 
@@ -96,14 +110,13 @@ def _answer(asked: pa.Table) -> pa.Table:
 
     The first row also carries the group's number of distinct words, tokens and trusted tokens.
     """
-    sizes = asked["n"].combine_chunks().value_lengths().to_numpy()
-    sent, *counts = _received(asked)
+    sizes, (sent, *counts) = _received(asked)
     keys, which = np.unique(sent, return_inverse=True)
     n, target = (np.bincount(which, c, len(keys)).astype(np.int64) for c in counts)
     word, told = keys & np.uint64(1) == 1, n[which] > 1
-    offsets = np.append(0, np.cumsum(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[told], minlength=len(sizes))))
+    kept = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[told], minlength=len(sizes))
     once = [pa.array(np.append(int(x), np.zeros(len(sizes) - 1, np.int64))) for x in (word.sum(), n[word].sum(), target[word].sum())]
-    return pa.Table.from_arrays([asked["block"], *_rows(offsets, sent[told], n[which[told]], target[which[told]]), *once],
+    return pa.Table.from_arrays([asked["block"], *_rows(np.cumsum(kept) - kept, sent[told], n[which[told]], target[which[told]]), *once],
                                 ["block", "keys", "n", "target", "words", "tokens", "trusted"])
 
 
@@ -113,9 +126,9 @@ def _judge(distinct: int, tokens: int, trusted: int):
     def judge(docs: pa.Table, told: pa.Table) -> pa.Table:
         doc, *own_keys = token_keys(docs["text"].combine_chunks())
         words, pairs = (k & np.uint64(256**KEY_BYTES - 1) for k in own_keys)
-        keys, n, target = _received(told)
+        _, (keys, n, target) = _received(told)
         order = np.argsort(keys)
-        keys, repeated = keys[order], (n[order], target[order])
+        keys, repeated = keys[order], (n[order].astype(np.int64), target[order].astype(np.int64))
         own = (np.ones(len(doc), np.int64), (docs["role"].to_numpy()[doc] > 0).astype(np.int64))
 
         def counts(wanted: np.ndarray, model: int) -> np.ndarray:
@@ -148,10 +161,10 @@ def score(docs: DataFrame, labels: DataFrame, share_bytes: int = SHARE_BYTES) ->
     block = F.expr(f"monotonically_increasing_id() DIV {BLOCK_DOCS}")
     marked = stage(mark_trusted(docs, labels, "doc_id").select(block.alias("block"), "role", "text", "doc_id"), compression="zstd")
     size = marked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    asked = marked.select("block", "role", "text").mapInArrow(_ask(size // share_bytes + 1), f"group int, block long, {_ASKED}")
+    asked = marked.select("block", "role", "text").mapInArrow(_ask(size // share_bytes + 1), f"group int, block long, {_COUNTS}")
     told = stage(asked.groupBy("group").applyInArrow(
-        _answer, f"block long, {_TOLD}, words long, tokens long, trusted long"), free=True, compression="zstd")
+        _answer, f"block long, {_COUNTS}, words long, tokens long, trusted long"), free=True, compression="zstd")
     totals = told.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "trusted"))).first()
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, background_loss double, target_loss double, score double"
-    answers = told.where(F.size("n") > 0).select("block", "keys", "n", "target")
+    answers = told.where(F.length("keys") > 0).select("block", "keys", "n", "target")
     return marked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(*totals), schema)
