@@ -695,3 +695,11 @@ def driver_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = new_layers(spark)
     layers.ensure(spark)
     return racecraft.driver_strength(snapshot(spark, tables_dir).results, layers.presentation("driver_strength"))
+
+
+def driver_and_car_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each result is owed to the driver and how much to the car."""
+    s = snapshot(spark, tables_dir)
+    layers = new_layers(spark)
+    layers.ensure(spark)
+    return racecraft.driver_and_car_effects(s.results, s.races, layers.presentation("effects"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.tables import replace_table
@@ -91,3 +91,58 @@ def driver_strength(results: DataFrame, table: str, error: float = 2e-4) -> Data
         if (moved or 0.0) * FADE / (1 - FADE) <= error:
             return spark.table(now).select("driver_id", (F.col("wins") + F.col("lost")).alias("duels"), "wins",
                                            (F.col("strength") / F.lit(total or 1.0)).alias("strength"))
+
+
+def driver_and_car_effects(results: DataFrame, races: DataFrame, table: str, error: float = 5e-4) -> DataFrame:
+    """How much of each result is owed to the driver and how much to the car, a team in one season.
+
+    A start scores 10 points for a win down to 1 for tenth place. Scores are split into their mean, a driver's effect and
+    a car's effect so that the squared errors and squared effects sum to the least, which also rates drivers without
+    team-mates. Drivers' effects follow from cars' effects; those are found by conjugate gradients over one row per driver
+    and car, until no effect is off by more than ``error``. Steps are stored in tables whose names begin with ``table``.
+    """
+    spark, car = results.sparkSession, ["constructor_id", "race_year"]
+    score = F.when(F.col("position") <= 10, 11 - F.col("position")).otherwise(0)
+    starts = results.where("driver_id IS NOT NULL AND constructor_id IS NOT NULL").join(races.select("race_id", "race_year"), "race_id")
+    together = starts.groupBy("driver_id", *car).agg(F.count("*").alias("starts"), F.sum(score).alias("scored"))
+    weights = together.groupBy("driver_id").agg((F.sum("starts") + 1).alias("driver_weight"))
+    replace_table(together.join(weights, "driver_id"), f"{table}_pairs")
+    pairs = spark.table(f"{table}_pairs")
+    mean = pairs.agg(F.sum("scored") / F.sum("starts")).first()[0] or 0.0
+    pairs = pairs.withColumn("excess", F.col("scored") - mean * F.col("starts"))
+
+    def per_driver(rows: DataFrame, amount: Column) -> DataFrame:
+        """An amount summed over each driver's cars, relative to the driver's weight."""
+        return rows.groupBy("driver_id").agg((F.sum(amount) / F.first("driver_weight")).alias("part"))
+
+    def per_car(parts: DataFrame, *more: Column) -> DataFrame:
+        return pairs.join(parts, "driver_id").groupBy(*car).agg(F.sum(F.col("starts") * F.col("part")).alias("shared"), *more)
+
+    # What is left to explain, and how strongly a car's effect alone changes it.
+    own = F.sum("starts") + 1
+    begin = per_car(per_driver(pairs, F.col("excess")), own.alias("weight"), F.sum("excess").alias("excess"),
+                    (own - F.sum(F.col("starts") * F.col("starts") / F.col("driver_weight"))).alias("scale"))
+    left = F.col("excess") - F.col("shared")
+    state = begin.select(*car, "weight", "scale", F.lit(0.0).alias("effect"), left.alias("left"), (left / F.col("scale")).alias("step"))
+    turn = 0
+    while True:
+        change = per_car(per_driver(pairs.join(state, car), F.col("starts") * F.col("step")))
+        # Two tables take turns, as none can be replaced while it is read.
+        replace_table(state.join(change, car).withColumn("pull", F.col("weight") * F.col("step") - F.col("shared")).drop("shared"), f"{table}_step{turn}")
+        pulled, turn = spark.table(f"{table}_step{turn}"), 1 - turn
+        total = lambda a, b: F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0))
+        scaled = lambda a, b: F.coalesce(F.sum(F.col(a) * F.col(b) / F.col("scale")), F.lit(0.0))
+        off, along, ll, lp, pp = pulled.agg(total("left", "left"), total("step", "pull"), scaled("left", "left"), scaled("left", "pull"), scaled("pull", "pull")).first()
+        # No effect is off by more than the root of the squares left, since squared effects count with weight 1.
+        if off <= error**2:
+            break
+        length = ll / along
+        following = F.col("left") - length * F.col("pull")
+        turned = max(ll - 2 * length * lp + length**2 * pp, 0.0) / ll
+        state = pulled.select(*car, "weight", "scale", (F.col("effect") + length * F.col("step")).alias("effect"), following.alias("left"),
+                              (following / F.col("scale") + turned * F.col("step")).alias("step"))
+    rated = pairs.join(pulled.select(*car, "effect"), car)
+    drivers = per_driver(rated, F.col("excess") - F.col("starts") * F.col("effect"))
+    return rated.join(drivers, "driver_id").select(
+        "driver_id", *car, "starts", (F.col("scored") / F.col("starts")).alias("mean_score"),
+        (mean + F.col("part")).alias("driver_score"), (mean + F.col("effect")).alias("car_score"))

@@ -71,3 +71,27 @@ def test_driver_strength_equals_a_linear_solution(spark):
     assert sorted(got) == drivers
     for d, s in zip(drivers, want):
         assert (got[d].duels, got[d].wins, got[d].strength) == (wins[d] + losses[d], wins[d], pytest.approx(s, rel=1e-3))
+
+
+def test_driver_and_car_effects_equal_a_direct_solution(spark):
+    """Drivers who change cars, some without a team-mate; starts without driver, team or known race are left out."""
+    r = random.Random(8)
+    rows = [(race, d, (d + race // 9) % 6 if d < 14 else d, r.choice([None, *range(1, 16)])) for race in range(36) for d in range(16)]
+    races = [(race, 2000 + race // 12) for race in range(36)]
+    starts = [(d, (team, 2000 + race // 12), 0 if p is None or p > 10 else 11 - p) for race, d, team, p in rows]
+    rows += [(1, None, 2, 1), (1, 3, None, 1), (99, 3, 2, 1)]
+    drivers, cars = sorted({s[0] for s in starts}), sorted({s[1] for s in starts})
+    design, score = np.zeros((len(starts), len(drivers) + len(cars))), np.array([s[2] for s in starts], float)
+    for i, (d, car, _) in enumerate(starts):
+        design[i, drivers.index(d)] = design[i, len(drivers) + cars.index(car)] = 1
+    want = score.mean() + np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (score - score.mean()))
+    results = spark.createDataFrame(rows, "race_id long, driver_id long, constructor_id long, position int")
+    args = spark.createDataFrame(races, "race_id long, race_year int"), f"effects_{uuid.uuid4().hex[:8]}"
+    got = racecraft.driver_and_car_effects(results, *args).collect()
+    assert {(x.driver_id, (x.constructor_id, x.race_year)): x.starts for x in got} == Counter(s[:2] for s in starts)
+    for x in got:
+        own = [s[2] for s in starts if s[:2] == (x.driver_id, (x.constructor_id, x.race_year))]
+        assert x.mean_score == pytest.approx(sum(own) / len(own))
+        assert x.driver_score == pytest.approx(want[drivers.index(x.driver_id)], abs=1e-3)
+        assert x.car_score == pytest.approx(want[len(drivers) + cars.index((x.constructor_id, x.race_year))], abs=1e-3)
+    assert racecraft.driver_and_car_effects(results.limit(0), args[0], f"{args[1]}_none").count() == 0
