@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,3 +148,36 @@ def driver_and_car_effects(results: DataFrame, races: DataFrame, table: str, err
     return rated.join(drivers, "driver_id").select(
         "driver_id", *car, "starts", (F.col("scored") / F.col("starts")).alias("mean_score"),
         (mean + F.col("part")).alias("driver_score"), (mean + F.col("effect")).alias("car_score"))
+
+
+def slowed_phases(lap_times: DataFrame, run_cost: float = 0.1, least_pace: float = 1.2) -> DataFrame:
+    """Phases of each race in which the whole field was slowed, as behind a safety car: (race_id, first_lap, last_lap, pace).
+
+    A lap's pace is the median time of its cars, relative to the median of these over the race. The laps are divided into
+    runs so that the squared differences from each run's mean pace, plus ``run_cost`` for every run, sum to the least;
+    runs with a mean pace of at least ``least_pace`` are phases. Only one row per lap reaches the search, so a task holds
+    no more than the laps of one race at a time.
+    """
+    laps = (lap_times.where("race_id IS NOT NULL AND lap IS NOT NULL AND milliseconds IS NOT NULL")
+            .groupBy("race_id", "lap").agg(F.median("milliseconds").alias("time")))
+
+    def search(race: pd.DataFrame) -> pd.DataFrame:
+        race = race.sort_values("lap")
+        usual = race["time"].median()
+        pace = race["time"].to_numpy() / usual if usual > 0 else np.zeros(len(race))
+        sums, squares = (np.append(0, np.cumsum(x)) for x in (pace, pace**2))
+        cost, begins = np.zeros(len(pace) + 1), np.zeros(len(pace) + 1, int)
+        for end in range(1, len(pace) + 1):
+            first = np.arange(end)
+            total = cost[:end] + squares[end] - squares[first] - (sums[end] - sums[first]) ** 2 / (end - first) + run_cost
+            begins[end] = total.argmin()
+            cost[end] = total[begins[end]]
+        runs, end = [], len(pace)
+        while end:
+            runs.append((begins[end], end))
+            end = begins[end]
+        lap = race["lap"].to_numpy()
+        found = [(race["race_id"].iloc[0], lap[a], lap[b - 1], pace[a:b].mean()) for a, b in reversed(runs) if pace[a:b].mean() >= least_pace]
+        return pd.DataFrame(found, columns=["race_id", "first_lap", "last_lap", "pace"])
+
+    return laps.groupBy("race_id").applyInPandas(search, "race_id long, first_lap int, last_lap int, pace double")

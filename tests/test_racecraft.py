@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import uuid
 from collections import Counter, defaultdict
+from itertools import combinations
 from math import prod
+from statistics import mean, median
 
 import numpy as np
 import pytest
@@ -95,3 +97,21 @@ def test_driver_and_car_effects_equal_a_direct_solution(spark):
         assert x.driver_score == pytest.approx(want[drivers.index(x.driver_id)], abs=1e-3)
         assert x.car_score == pytest.approx(want[len(drivers) + cars.index((x.constructor_id, x.race_year))], abs=1e-3)
     assert racecraft.driver_and_car_effects(results.limit(0), args[0], f"{args[1]}_none").count() == 0
+
+
+def test_slowed_phases_equal_the_best_of_all_divisions(spark):
+    r = random.Random(2)
+    slow = {1: range(4, 7), 2: range(0), 3: (1, 2, 9, 10)}
+    rows = [(race, car, lap, int(r.gauss(90_000, 2000) * (1.5 if lap in slow[race] else 1))) for race in slow for car in range(4) for lap in range(1, 11)]
+    rows += [(1, 9, 3, None), (1, 9, None, 90_000), (None, 1, 1, 90_000), (4, 1, 1, 0)]
+    want = []
+    for race in slow:
+        times = [median(x[3] for x in rows if x[0] == race and x[2] == lap and x[3]) for lap in range(1, 11)]
+        pace = [t / median(times) for t in times]
+        ways = [[0, *cuts, 10] for n in range(10) for cuts in combinations(range(1, 10), n)]
+        cost = lambda way: sum(0.1 + sum((p - mean(pace[a:b])) ** 2 for p in pace[a:b]) for a, b in zip(way, way[1:]))
+        best = min(ways, key=cost)
+        want += [(race, a + 1, b, pytest.approx(mean(pace[a:b]))) for a, b in zip(best, best[1:]) if mean(pace[a:b]) >= 1.2]
+    found = racecraft.slowed_phases(spark.createDataFrame(rows, "race_id long, driver_id long, lap int, milliseconds int"))
+    assert sorted(tuple(x) for x in found.collect()) == want
+    assert [x[:3] for x in want] == [(1, 4, 6), (3, 1, 2), (3, 9, 10)]
