@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time
 from paddock.operators import tables
-from paddock.operators.quality import LATEST, REASON
+from paddock.operators.quality import FIRST, LATEST, REASON
 from paddock.plans import presentation as pres
 from paddock.plans import reports
 from paddock.plans.ingest import (RACE_GROUP, Layers, LoadOutcome, columns_of, delivered, load_drops,
@@ -85,14 +85,14 @@ def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
     dims = _dims(spark, layers, dates, source, "races", "circuits", "drivers", "constructors")
     rows = pres.race_results_rows(_batch_results(spark, layers, dates), *dims, layers.clock)
     stage = layers.presentation("_race_results_batch")
-    tables.replace_table(with_race_group(pres.race_results_flag(rows), layers.race_group_size), stage)
+    tables.replace_table(with_race_group(pres.race_results_flag(rows, ranges=True), layers.race_group_size), stage)
     try:
         flagged = spark.table(stage)
         quarantine = layers.presentation("quarantine_race_results")
-        tables.overwrite_partitions(spark, flagged.where(F.col(REASON).isNotNull()).drop(LATEST), quarantine,
+        tables.overwrite_partitions(spark, flagged.where(F.col(REASON).isNotNull()).drop(LATEST, FIRST), quarantine,
                                     FILE_DATE)
         n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(list(dates))).count()
-        accepted = flagged.where(F.col(REASON).isNull()).drop(REASON, LATEST)
+        accepted = flagged.where(F.col(REASON).isNull()).drop(REASON)
         tables.merge_versions(spark, accepted, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, FILE_DATE, dates, RACE_GROUP)
     finally:
         # The staged rows were written by this step.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import jobs
+from paddock.plans import ingest
 from paddock.sources.raw import TableDrops
 
 READ_ONLY = [
@@ -39,7 +40,13 @@ def test_lap_scan_reads_only_needed_columns(spark, sf001):
 
 def test_lap_rules_shuffle_twice(spark, sf001):
     plan = _plan(jobs.lap_time_stats(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_loading_laps_shuffles_once(spark, sf001):
+    """By ranges of races, so that the staged rows are written to their partitions without another shuffle."""
+    plan = _plan(ingest.decide("lap_times", TableDrops.in_folder(spark, sf001).read("lap_times"), ranges=True))
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
 
 
 def test_upsert_reads_only_touched_partitions(spark):
