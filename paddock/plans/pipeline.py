@@ -331,7 +331,9 @@ def results_partition_reload(spark: SparkSession, layers: Layers, source: DropSo
     Each drop replaces every stored row of the races it names with its own
     rows for them; no de-duplication. Over several drops, a race therefore
     holds the rows of the latest drop that named it, which one aggregation
-    and one join find in a single pass. Rows without a race id (broken lines)
+    and one join find in a single pass. Races are stored in groups, as a folder
+    for each would take longer to write than its rows; groups without a race of
+    these drops keep their files. Rows without a race id (broken lines)
     are set aside in a quarantine table.
     """
     from paddock.plans.ingest import to_processed
@@ -345,8 +347,8 @@ def results_partition_reload(spark: SparkSession, layers: Layers, source: DropSo
     raw = batch.where(F.col("raceId").isNotNull())
     newest = raw.groupBy("raceId").agg(F.max(FILE_DATE).alias("_newest"))
     rows = (raw.join(newest, "raceId").where(F.col(FILE_DATE) == F.col("_newest")).drop("_newest"))
-    df = to_processed("results", rows, layers.data_source, clock=layers.clock)
-    tables.overwrite_partitions(spark, df, table, "race_id")
+    df = with_race_group(to_processed("results", rows, layers.data_source, clock=layers.clock), layers.race_group_size)
+    tables.upsert(spark, df, table, ["race_id"], RACE_GROUP, allow_repeated_keys=True, check=False)
     return spark.table(table).select(*columns_of("results"))
 
 

@@ -188,6 +188,16 @@ def test_partition_replace_keeps_only_the_latest_drop_of_each_race(spark, folder
     assert sorted(by_race[3]) == [(8, DROP_B), (9, DROP_B), (10, DROP_B), (11, DROP_B)]
 
 
+def test_partition_replace_stores_races_in_groups(spark, folder):
+    """One drop after the other ends with the same rows, in fewer folders than races."""
+    src, at_once, by_drop = TableDrops.in_folder(spark, folder), new_layers(spark), new_layers(spark)
+    want = pipeline.results_partition_reload(spark, at_once, src, [DROP_A, DROP_B])
+    for d in (DROP_A, DROP_B):
+        got = pipeline.results_partition_reload(spark, by_drop, src, [d])
+    assert _rows(got.drop(*AUDIT)) == _rows(want.drop(*AUDIT))
+    assert spark.sql(f"SHOW PARTITIONS {at_once.processed('results_by_race')}").count() < want.select("race_id").distinct().count()
+
+
 def test_a_late_drop_never_undoes_newer_rows(spark, folder):
     """Applying the second drop first ends with the same rows as applying both in order."""
     src = TableDrops.in_folder(spark, folder)
