@@ -117,8 +117,9 @@ def driver_and_car_effects(results: DataFrame, races: DataFrame, table: str, err
         """An amount summed over each driver's cars, relative to the driver's weight."""
         return rows.groupBy("driver_id").agg((F.sum(amount) / F.first("driver_weight")).alias("part"))
 
+    # Drivers are joined by a shuffle: broadcasting them in every step would send them through one machine again and again.
     def per_car(parts: DataFrame, *more: Column) -> DataFrame:
-        return pairs.join(parts, "driver_id").groupBy(*car).agg(F.sum(F.col("starts") * F.col("part")).alias("shared"), *more)
+        return pairs.join(parts.hint("merge"), "driver_id").groupBy(*car).agg(F.sum(F.col("starts") * F.col("part")).alias("shared"), *more)
 
     # What is left to explain, and how strongly a car's effect alone changes it.
     own = F.sum("starts") + 1
@@ -145,7 +146,7 @@ def driver_and_car_effects(results: DataFrame, races: DataFrame, table: str, err
                               (following / F.col("scale") + turned * F.col("step")).alias("step"))
     rated = pairs.join(pulled.select(*car, "effect"), car)
     drivers = per_driver(rated, F.col("excess") - F.col("starts") * F.col("effect"))
-    return rated.join(drivers, "driver_id").select(
+    return rated.join(drivers.hint("merge"), "driver_id").select(
         "driver_id", *car, "starts", (F.col("scored") / F.col("starts")).alias("mean_score"),
         (mean + F.col("part")).alias("driver_score"), (mean + F.col("effect")).alias("car_score"))
 
