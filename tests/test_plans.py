@@ -49,6 +49,10 @@ def test_loading_laps_shuffles_once(spark, sf001):
     assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
 
 
+def test_models_read_stored_features(spark, sf001):
+    assert "Join" not in _plan(jobs.starter_features(spark, sf001))
+
+
 def test_upsert_reads_only_touched_partitions(spark):
     import uuid
 
