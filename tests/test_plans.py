@@ -49,6 +49,12 @@ def test_loading_laps_shuffles_once(spark, sf001):
     assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
 
 
+def test_lap_rules_do_not_compare_all_versions_of_a_key(spark, sf001):
+    """The newest version has no next one, which takes no greatest date over all rows of the key."""
+    plan = _plan(ingest.decide("lap_times", TableDrops.in_folder(spark, sf001).read("lap_times")))
+    assert "max(" not in plan and "min(" not in plan
+
+
 def test_models_read_stored_features(spark, sf001):
     assert "Join" not in _plan(jobs.starter_features(spark, sf001))
 
