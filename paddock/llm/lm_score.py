@@ -120,10 +120,26 @@ def _answer(asked: pa.Table) -> pa.Table:
                                 ["block", "keys", "n", "target", "words", "tokens", "trusted"])
 
 
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses the documents of each block together, which takes far less room in a shuffle than text by text."""
+    for batch in batches:
+        blocks = batch.column(0).to_numpy()
+        for block in np.unique(blocks):
+            own, packed = batch.take(pa.array(np.flatnonzero(blocks == block))), pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(own)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
+
+
+def _unbundle(bundles: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in bundles.to_pylist()])
+
+
 def _judge(distinct: int, tokens: int, trusted: int):
     """Scores one block's documents by the counts it was told."""
 
-    def judge(docs: pa.Table, told: pa.Table) -> pa.Table:
+    def judge(bundles: pa.Table, told: pa.Table) -> pa.Table:
+        docs = _unbundle(bundles["docs"])
         doc, *own_keys = token_keys(docs["text"].combine_chunks())
         words, pairs = (k & np.uint64(256**KEY_BYTES - 1) for k in own_keys)
         _, (keys, n, target) = _received(told)
@@ -167,4 +183,5 @@ def score(docs: DataFrame, labels: DataFrame, share_bytes: int = SHARE_BYTES) ->
     totals = told.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "trusted"))).first()
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, background_loss double, target_loss double, score double"
     answers = told.where(F.length("keys") > 0).select("block", "keys", "n", "target")
-    return marked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(*totals), schema)
+    bundles = marked.mapInArrow(_bundle, "block long, docs binary")
+    return bundles.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(*totals), schema)

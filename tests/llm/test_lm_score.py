@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from paddock.llm import lm_score
@@ -47,3 +48,11 @@ def test_losses_equal_a_plain_count_however_the_counting_is_shared(spark, monkey
     assert len(got) == 40
     for r in got:
         assert (r.background_loss, r.target_loss) == pytest.approx((background[r.doc_id], target[r.doc_id])), r.doc_id
+
+
+def test_documents_travel_compressed_by_block():
+    rows = {"block": [i // 50 for i in range(100)], "role": [1] * 100, "text": [prose(i) if i % 9 else None for i in range(100)], "doc_id": list(range(100))}
+    bundles = pa.Table.from_batches(lm_score._bundle(iter([pa.RecordBatch.from_pydict(rows)])))
+    assert bundles["block"].to_pylist() == [0, 1]
+    assert lm_score._unbundle(bundles["docs"]).to_pydict() == rows
+    assert sum(map(len, bundles["docs"].to_pylist())) < sum(len(t or "") for t in rows["text"]) / 2
