@@ -93,7 +93,8 @@ def race_results_step(spark: SparkSession, layers: Layers, dates: Sequence[str],
                                     FILE_DATE)
         n_rejected = spark.table(quarantine).where(F.col(FILE_DATE).isin(list(dates))).count()
         accepted = flagged.where(F.col(REASON).isNull()).drop(REASON)
-        tables.merge_versions(spark, accepted, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, FILE_DATE, dates, RACE_GROUP)
+        tables.merge_versions(spark, accepted, layers.presentation("race_results"), pres.RACE_RESULTS_KEY, FILE_DATE, dates, RACE_GROUP,
+                              "race_id")
     finally:
         # The staged rows were written by this step.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
@@ -227,7 +228,8 @@ def withdraw_drop(spark: SparkSession, layers: Layers, source: DropSource, drop:
     for dataset in FACTS:
         withdraw_fact(spark, layers, dataset, drop)
     table = layers.presentation("race_results")
-    tables.merge_versions(spark, spark.table(table).limit(0), table, pres.RACE_RESULTS_KEY, FILE_DATE, [drop], RACE_GROUP)
+    tables.merge_versions(spark, spark.table(table).limit(0), table, pres.RACE_RESULTS_KEY, FILE_DATE, [drop], RACE_GROUP,
+                          "race_id")
     tables.drop_partitions(spark, layers.presentation("quarantine_race_results"), FILE_DATE, [drop])
     for kind in ("driver_standings", "constructor_standings"):
         standings_step(spark, layers, [drop], kind, source)

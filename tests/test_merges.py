@@ -33,3 +33,35 @@ def test_a_small_merge_handles_changed_keys_only(spark, monkeypatch, few):
     merge([], "b")
     assert content(table) == first and content(tables.earlier(table)) == []
     assert handled == ([5, 2] if few else [13, 10])
+
+
+def test_many_new_rows_leave_the_files_of_other_rows_alone(spark, monkeypatch):
+    """Partitions that only gain rows keep their files; in others, only rows that share a race with a change are judged anew."""
+    db = f"merge_{uuid.uuid4().hex[:8]}"
+    tables.create_database(spark, db, spark.conf.get("spark.checkpoint.dir") + f"/{db}.db")
+    table, handled, store = f"{db}.laps", [], tables._store_versions
+
+    def merge(rows, *deliveries):
+        rows = spark.createDataFrame([(r, lap, r // 10, v, d) for r, lap, v, d in rows], "race long, lap long, g long, v string, d string")
+        return tables.merge_versions(spark, rows, table, ["race", "lap"], "d", deliveries, "g", "race")
+
+    def content(name):
+        return sorted((r.race, r.lap, r.v, r.d) for r in spark.table(name).collect())
+
+    def files(group):
+        return {r[0] for r in spark.table(table).where(f"g = {group}").select("_metadata.file_path").distinct().collect()}
+
+    first = [(race, lap, "old", "a") for race in (1, 2, 11, 12) for lap in range(5)]
+    merge(first, "a")
+    monkeypatch.setattr(tables, "_store_versions", lambda s, judged, *a, **kw: handled.append(judged.count()) or store(s, judged, *a, **kw))
+    monkeypatch.setattr(tables, "FEW_CHANGES", 4)
+    newer, before = [(2, 3, "new", "b"), *((13, lap, "new", "b") for lap in range(5))], {g: files(g) for g in (0, 1)}
+    for _ in range(2):  # sending a delivery again changes nothing
+        assert merge(newer, "b") == {"b": 5}
+        if len(handled) == 1:
+            assert before[1] < files(1) and not before[0] & files(0)
+        assert content(table) == sorted([r for r in first if r[:2] != (2, 3)] + newer)
+        assert content(tables.earlier(table)) == [(2, 3, "old", "a")]
+    assert handled == [11, 11]
+    merge([], "b")
+    assert content(table) == first and content(tables.earlier(table)) == []
