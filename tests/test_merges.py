@@ -65,3 +65,14 @@ def test_many_new_rows_leave_the_files_of_other_rows_alone(spark, monkeypatch):
     assert handled == [11, 11]
     merge([], "b")
     assert content(table) == first and content(tables.earlier(table)) == []
+
+
+def test_a_write_does_not_end_the_settings_of_others(spark):
+    """Tables are loaded side by side; one that goes back to replacing whole tables would empty those of the others."""
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    with tables.partition_overwrites(spark):
+        with tables.partition_overwrites(spark):
+            pass
+        assert spark.conf.get(mode).lower() == "dynamic"
+    assert spark.conf.get(mode) == before
