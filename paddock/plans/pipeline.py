@@ -246,27 +246,28 @@ def apply_drops(spark: SparkSession, layers: Layers, source: DropSource, dates:
     dates = sorted(dates)
     layers.ensure(spark)
     outcomes: list[LoadOutcome] = []
-    if "ingest" in steps:
-        loaded = load_drops(spark, layers, source, dates, datasets)
-        failed = [o for o in loaded if o.error]
-        outcomes += loaded
-        if failed:
-            raise RuntimeError("ingest failed: " + "; ".join(f"{o.table_name}: {o.error}" for o in failed))
-        record(spark, layers, dates, "ingest", loaded)
-    if "race_results" in steps:
-        o = race_results_step(spark, layers, dates, source)
-        outcomes.append(o)
-        record(spark, layers, dates, "race_results", [o])
-    for kind in ("driver_standings", "constructor_standings"):
-        if kind in steps:
-            o = standings_step(spark, layers, dates, kind, source)
+    with tables.small_tasks(spark):
+        if "ingest" in steps:
+            loaded = load_drops(spark, layers, source, dates, datasets)
+            failed = [o for o in loaded if o.error]
+            outcomes += loaded
+            if failed:
+                raise RuntimeError("ingest failed: " + "; ".join(f"{o.table_name}: {o.error}" for o in failed))
+            record(spark, layers, dates, "ingest", loaded)
+        if "race_results" in steps:
+            o = race_results_step(spark, layers, dates, source)
+            outcomes.append(o)
+            record(spark, layers, dates, "race_results", [o])
+        for kind in ("driver_standings", "constructor_standings"):
+            if kind in steps:
+                o = standings_step(spark, layers, dates, kind, source)
+                outcomes.append(o)
+                record(spark, layers, dates, kind, [o])
+        if "calculated_race_results" in steps:
+            o, staged = calculated_step(spark, layers, dates, source)
             outcomes.append(o)
-            record(spark, layers, dates, kind, [o])
-    if "calculated_race_results" in steps:
-        o, staged = calculated_step(spark, layers, dates, source)
-        outcomes.append(o)
-        record(spark, layers, dates, "calculated_race_results",
-               [LoadOutcome("staged", staged), o])
+            record(spark, layers, dates, "calculated_race_results",
+                   [LoadOutcome("staged", staged), o])
     return outcomes
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators import tables
 
@@ -76,3 +77,11 @@ def test_a_write_does_not_end_the_settings_of_others(spark):
             pass
         assert spark.conf.get(mode).lower() == "dynamic"
     assert spark.conf.get(mode) == before
+
+
+def test_sorts_of_many_rows_are_split_however_few_partitions_shuffles_have(spark, monkeypatch):
+    monkeypatch.setitem(tables.SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    with tables.session_conf(spark, "spark.sql.shuffle.partitions", "1"), \
+            tables.session_conf(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"), tables.small_tasks(spark):
+        rows = spark.range(200_000).repartitionByRange("id").sortWithinPartitions("id")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4

@@ -49,6 +49,11 @@ def test_loading_laps_shuffles_once(spark, sf001):
     assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
 
 
+def test_loading_results_shuffles_once(spark, sf001):
+    plan = _plan(ingest.decide("results", TableDrops.in_folder(spark, sf001).read("results"), ranges=True))
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
+
+
 def test_lap_rules_do_not_compare_all_versions_of_a_key(spark, sf001):
     """The newest version has no next one, which takes no greatest date over all rows of the key."""
     plan = _plan(ingest.decide("lap_times", TableDrops.in_folder(spark, sf001).read("lap_times")))
