@@ -7,13 +7,15 @@ ids in a row. Each task keeps the ids of the words it has met.
 from __future__ import annotations
 
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept per task before it starts afresh; about 50 MB.
 CACHED_WORDS = 350_000
 _LATIN = "ɐ"  # letters below it are the same in every Unicode version
+_MARKS = ".,;:!?*#$%&"  # split from the letters before them
+_MARK_BYTES = _MARKS.encode()
 
 
 def _byte_letters() -> dict[int, int]:
@@ -34,27 +36,40 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = self._ids(word)
+        if word.isalpha():  # of bytes: letters that are the same in the vocabulary
+            lower = word.lower()
+            ids = self._pieces(lower.decode()) if lower == word else self[lower]
+        else:
+            ids = self._ids(word)
+        self[word] = ids
         return ids
 
+    def _pieces(self, spelt: str) -> bytes:
+        """Ids of a word in the vocabulary's letters that it would not split."""
+        ids = [t.id for t in self.model.tokenize(spelt)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _ids(self, word: bytes) -> bytes:
-        lower = word.lower()
-        if b"<|" in lower:  # may be a special token, which is told by its case
+        if b"<|" in word:  # may be a special token, which is told by its case
             return self._encode(word)
+        own = word.rstrip(_MARK_BYTES)
+        if own != word and own[-1:].isalpha():
+            return self[own] + self[word[len(own) :]]
+        lower = word.lower()
         if lower != word:
             return self[lower]
         text = word.decode("utf-8", "replace").lower()
         if text.isalpha() and max(text) < _LATIN:
-            spelt = text.encode().decode("latin-1").translate(self.letters)
-            return np.array([t.id for t in self.model.tokenize(spelt)], "<u4").tobytes()
-        stem = text.rstrip(".,;:!?")
+            return self._pieces(text.encode().decode("latin-1").translate(self.letters))
+        stem = text.rstrip(_MARKS)
         if stem and stem != text and stem[-1].isalpha() and stem[-1] < _LATIN:
             own = stem.encode()
             return self[own] + self[text[len(stem) :].encode()]
         return self._encode(word)
 
     def _encode(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: bytes | None) -> bytes:
         """Ids of a whole text, four bytes each."""
