@@ -83,5 +83,5 @@ def test_sorts_of_many_rows_are_split_however_few_partitions_shuffles_have(spark
     monkeypatch.setitem(tables.SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     with tables.session_conf(spark, "spark.sql.shuffle.partitions", "1"), \
             tables.session_conf(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"), tables.small_tasks(spark):
-        rows = spark.range(200_000).repartitionByRange("id").sortWithinPartitions("id")
+        rows = spark.range(3_000_000).repartitionByRange("id").sortWithinPartitions("id")
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
